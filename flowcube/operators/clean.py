@@ -68,14 +68,14 @@ def standardize(df: DataFrame, aliases: DataFrame, raw: str, out: str) -> DataFr
     return joined.withColumn(out, F.coalesce(F.col("__std"), F.col(raw))).drop("__std")
 
 
-def clean_flows(transactions: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Summed flows keyed by standard recipient and donor names.
+def regroup_flows(groups: DataFrame) -> DataFrame:
+    """Re-sum partial flow sums (for example from several deliveries) by the eight raw keys."""
+    return groups.groupBy(*FLOW_KEYS).agg(money_sum("commit").alias("commit"), money_sum("disb").alias("disb"))
 
-    Columns: recipient_display_short, donor_display_short, year, multilat, private,
-    flow, sectorcode, sectorname, commit, disb. Names are standardised after summing
-    and never re-summed, so two spellings of one country stay two rows.
-    """
-    flows = aggregate_flows(classify_transactions(transactions))
+
+def name_flows(flows: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Drop all-zero groups and attach standard recipient and donor names to summed flows."""
+    flows = flows.filter((F.col("commit") != 0) | (F.col("disb") != 0))
     names = distinct_aliases(aliases)
     flows = standardize(flows, names, "recipient", "recipient_display_short")
     flows = standardize(flows, names, "donor", "donor_display_short")
@@ -91,3 +91,13 @@ def clean_flows(transactions: DataFrame, aliases: DataFrame) -> DataFrame:
         "commit",
         "disb",
     )
+
+
+def clean_flows(transactions: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Summed flows keyed by standard recipient and donor names.
+
+    Columns: recipient_display_short, donor_display_short, year, multilat, private,
+    flow, sectorcode, sectorname, commit, disb. Names are standardised after summing
+    and never re-summed, so two spellings of one country stay two rows.
+    """
+    return name_flows(aggregate_flows(classify_transactions(transactions), drop_zero=False), aliases)
