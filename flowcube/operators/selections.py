@@ -13,10 +13,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowcube import rules
+from flowcube import rules, schemas
 from flowcube.functions import money_label, money_sum
 from flowcube.operators.joins import bounded_broadcast
 from flowcube.operators.maps import code_totals, map_breaks, map_legend, shape_maps
@@ -135,15 +135,66 @@ def _list_conditions() -> Column:
     return out
 
 
+def _wildcard() -> Column:
+    """True when no flow or sector list restricts the selection."""
+    out = F.lit(True)
+    for lst, _ in LIST_FILTERS:
+        out = out & F.array_contains(F.col(lst), rules.ALL)
+    return out
+
+
+# Key standing for "any value" of a flow or sector dimension; it cannot occur in data.
+_ANY = "\u0000any"
+_KEY_COLS = ("__fk", "__tk", "__sk")
+
+
+def _selection_keys(selections: DataFrame) -> DataFrame:
+    """One row per combination of chosen list values; a list containing All becomes the any-key.
+
+    An empty list yields no row, so such a selection matches nothing.
+    """
+    out = selections
+    for (lst, _), key in zip(LIST_FILTERS, _KEY_COLS):
+        values = F.when(F.array_contains(F.col(lst), rules.ALL), F.array(F.lit(_ANY))).otherwise(F.col(lst))
+        out = out.withColumn(key, F.explode(values))
+    return out.drop(*[lst for lst, _ in LIST_FILTERS])
+
+
+def _cell_keys(cells: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Cells summed for each restricted combination of the flow and sector dimensions.
+
+    Every cell is counted once under each of the seven combinations in which at least
+    one of flow, top sector and sub-sector keeps its value and the others become the
+    any-key (the all-any combination is served separately). Real NULL values stay NULL
+    and so never equal a chosen value.
+    """
+    variants = []
+    for mask in range(7):
+        parts = [
+            (F.lit(_ANY) if mask & (1 << i) else F.col(column)).alias(key)
+            for i, ((_, column), key) in enumerate(zip(LIST_FILTERS, _KEY_COLS))
+        ]
+        variants.append(F.struct(*parts))
+    fanned = cells.select(*keys, *measures, F.explode(F.array(*variants)).alias("__v"))
+    return fanned.groupBy(*keys, *[F.col(f"__v.{k}").alias(k) for k in _KEY_COLS]).agg(
+        *[F.sum(m).alias(m) for m in measures]
+    )
+
+
 def request_trends(cube: DataFrame, requests: DataFrame) -> DataFrame:
     """Yearly trend of every logged request: request_id, year, totalaid, amtlbl.
 
-    Requests are collapsed to distinct selections, each answered once against the cube
-    pre-summed to the selection grain, and the answers are joined back to the request ids.
+    Requests are collapsed to distinct selections, each answered once, and the answers
+    are joined back to the request ids. Selections without flow or sector conditions
+    (the common case) meet the cube pre-summed by donor, recipient and year; the others
+    meet it on their chosen flow and sector values as extra equi-join keys. The
+    selection side is broadcast after a size check, so a popular funder never
+    concentrates in one task.
     """
     reqs = normalized_requests(requests).withColumn("selection_id", _selection_id(TREND_KEY))
     targets = (
         reqs.dropDuplicates(["selection_id"])
+        .filter(F.col("funder").isNotNull())
         .select(
             "selection_id",
             "funder",
@@ -153,38 +204,123 @@ def request_trends(cube: DataFrame, requests: DataFrame) -> DataFrame:
             "flows",
             "top_sectors",
             "sectors",
+            _wildcard().alias("wildcard"),
         )
-        .filter(F.col("funder").isNotNull())
     )
-    cells = cube.groupBy(
-        "donor_display_short", "recipient_display_short", "year", "flow", "topsec", "sectorname"
-    ).agg(money_sum("commit").alias("commit"))
-    t = bounded_broadcast(targets)
-    joined = cells.join(
-        t,
-        (cells["donor_display_short"] == t["funder"])
-        & (cells["recipient_display_short"] == t["recipient"])
-        & cells["year"].between(t["year_from"], t["year_to"]),
-    ).filter(_list_conditions())
-    answers = joined.groupBy("selection_id", "year").agg(money_sum("commit").alias("totalaid"))
+
+    keys = ["donor_display_short", "recipient_display_short", "year"]
+    coarse = cube.groupBy(*keys).agg(money_sum("commit").alias("commit"))
+    wild = bounded_broadcast(targets.filter("wildcard"))
+    wild_answers = coarse.join(
+        wild,
+        (coarse["donor_display_short"] == wild["funder"])
+        & (coarse["recipient_display_short"] == wild["recipient"])
+        & coarse["year"].between(wild["year_from"], wild["year_to"]),
+    ).groupBy("selection_id", "year").agg(money_sum("commit").alias("totalaid"))
+    fine = _cell_keys(cube, keys, ["commit"])
+    picked = bounded_broadcast(_selection_keys(targets.filter(~F.col("wildcard"))))
+    cond = (
+        (fine["donor_display_short"] == picked["funder"])
+        & (fine["recipient_display_short"] == picked["recipient"])
+        & fine["year"].between(picked["year_from"], picked["year_to"])
+    )
+    for k in _KEY_COLS:
+        cond = cond & (fine[k] == picked[k])
+    listed_answers = (
+        fine.join(picked, cond).groupBy("selection_id", "year").agg(money_sum("commit").alias("totalaid"))
+    )
+    answers = wild_answers.unionByName(listed_answers)
     out = reqs.select("request_id", "selection_id").join(bounded_broadcast(answers), "selection_id")
     return out.select("request_id", "year", "totalaid", money_label("totalaid").alias("amtlbl"))
 
 
+def _range_totals(cells: DataFrame, selections: DataFrame) -> DataFrame:
+    """Per selection and map code, the sum over the selection's year range, from running sums.
+
+    `cells` holds (donor_display_short, recipient_isocc, year, commit, rows); a dense
+    year grid per (donor, code) carries running sums, so a range [from, to] is the
+    running sum at `to` minus the one at `from - 1`: two equi-join lookups per code
+    instead of a scan of every year. A code without rows in the range is left out.
+    """
+    bounds = cells.agg(F.min("year").alias("lo"), F.max("year").alias("hi")).first()
+    if bounds is None or bounds.lo is None:
+        return cells.sparkSession.createDataFrame([], "map_id string, recipient_isocc string, totalaid decimal(24,2)")
+    lo, hi = int(bounds.lo), int(bounds.hi)
+    pairs = cells.select("donor_display_short", "recipient_isocc").distinct()
+    grid = pairs.select("*", F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("year"))
+    g, c = grid.alias("g"), cells.alias("c")
+    dense = g.join(
+        c,
+        F.col("g.donor_display_short").eqNullSafe(F.col("c.donor_display_short"))
+        & F.col("g.recipient_isocc").eqNullSafe(F.col("c.recipient_isocc"))
+        & (F.col("g.year") == F.col("c.year")),
+        "left",
+    ).select(
+        F.col("g.donor_display_short").alias("donor_display_short"),
+        F.col("g.recipient_isocc").alias("recipient_isocc"),
+        F.col("g.year").alias("year"),
+        F.coalesce(F.col("c.commit"), F.lit(0).cast(schemas.MONEY)).alias("commit"),
+        F.coalesce(F.col("c.rows"), F.lit(0)).alias("rows"),
+    )
+    running = Window.partitionBy("donor_display_short", "recipient_isocc").orderBy("year")
+    cum = dense.select(
+        "donor_display_short",
+        "recipient_isocc",
+        "year",
+        F.sum("commit").over(running).alias("cum"),
+        F.sum("rows").over(running).alias("n"),
+    )
+    ranges = selections.select(
+        "map_id",
+        "funder",
+        F.greatest(F.col("year_from"), F.lit(lo)).alias("a"),
+        F.least(F.col("year_to"), F.lit(hi)).alias("b"),
+    ).filter(F.col("a") <= F.col("b"))
+    # Each range becomes two signed lookups: +running sum at its last year, -running sum
+    # just before its first year (absent before the first data year, i.e. zero).
+    lookups = ranges.select(
+        "map_id",
+        "funder",
+        F.explode(
+            F.array(
+                F.struct(F.col("b").alias("at"), F.lit(1).alias("sign")),
+                F.struct((F.col("a") - 1).alias("at"), F.lit(-1).alias("sign")),
+            )
+        ).alias("l"),
+    ).select("map_id", "funder", "l.at", "l.sign")
+    lk = bounded_broadcast(lookups)
+    hits = cum.join(lk, (cum["donor_display_short"] == lk["funder"]) & (cum["year"] == lk["at"]))
+    summed = hits.groupBy("map_id", "recipient_isocc").agg(
+        F.sum(F.col("cum") * F.col("sign")).alias("total"), F.sum(F.col("n") * F.col("sign")).alias("n")
+    )
+    return summed.filter(F.col("n") > 0).select(
+        "map_id", "recipient_isocc", F.col("total").cast(schemas.MONEY).alias("totalaid")
+    )
+
+
 def _map_selections(cube: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Normalised requests, distinct map selections and per-selection code totals.
+
+    Wildcard selections (the common case) are answered from running sums over years;
+    the others by an equi-join on their chosen flow and sector values.
+    """
     reqs = normalized_requests(requests).withColumn("map_id", _selection_id(MAP_KEY))
     selections = reqs.dropDuplicates(["map_id"]).select("map_id", *MAP_KEY)
-    cells = (
-        cube.filter(F.col("recipientagg") == 0)
-        .groupBy("donor_display_short", "recipient_isocc", "year", "flow", "topsec", "sectorname")
-        .agg(money_sum("commit").alias("commit"))
+    known = selections.filter(F.col("funder").isNotNull()).withColumn("wildcard", _wildcard())
+    countries = cube.filter(F.col("recipientagg") == 0)
+    coarse = countries.groupBy("donor_display_short", "recipient_isocc", "year").agg(
+        money_sum("commit").alias("commit"), F.count(F.lit(1)).alias("rows")
+    )
+    wild_totals = _range_totals(coarse, known.filter("wildcard"))
+    fine = _cell_keys(countries, ["donor_display_short", "recipient_isocc", "year"], ["commit"])
+    picked = bounded_broadcast(_selection_keys(known.filter(~F.col("wildcard"))))
+    cond = (fine["donor_display_short"] == picked["funder"]) & fine["year"].between(
+        picked["year_from"], picked["year_to"]
     )
-    s = bounded_broadcast(selections.filter(F.col("funder").isNotNull()))
-    joined = cells.join(
-        s,
-        (cells["donor_display_short"] == s["funder"]) & cells["year"].between(s["year_from"], s["year_to"]),
-    ).filter(_list_conditions())
-    totals = code_totals(joined, ["map_id"])
+    for k in _KEY_COLS:
+        cond = cond & (fine[k] == picked[k])
+    joined = fine.join(picked, cond)
+    totals = wild_totals.unionByName(code_totals(joined, ["map_id"]))
     return reqs, selections, totals
 
 

@@ -394,6 +394,38 @@ DEFAULT_MAP_BREAKS_SQL = with_cube(
 )
 
 
+def _keyed_map(keys_sql: str, totals_sql: str) -> str:
+    """Per-key map over every shape: totals, labels and quantile classes, keyed by `k`."""
+    return with_cube(
+        f", keys AS ({keys_sql}), totals AS ({totals_sql}), "
+        "shapes AS (SELECT k.k, s.iso_a2, s.name_long, t.totalaid FROM keys k CROSS JOIN map_shapes s "
+        "LEFT JOIN totals t ON t.k = k.k AND s.iso_a2 IS NOT DISTINCT FROM t.recipient_isocc), "
+        "brk AS (SELECT k, list_transform(quantile_cont(CAST(totalaid AS DOUBLE), [0.0, 0.2, 0.4, 0.6, 0.8, 1.0]), "
+        "lambda x: round(x, 3)) AS b FROM shapes WHERE totalaid IS NOT NULL GROUP BY k) "
+        f"SELECT k, iso_a2, name_long, totalaid, {_label('totalaid')} AS amtlbl, bin, "
+        f"coalesce({_PALETTE}[bin], {_quote(rules.NO_DATA_COLOR)}) AS color FROM ("
+        "SELECT s.*, CASE WHEN s.totalaid IS NOT NULL THEN CAST(1 + "
+        "CAST(s.totalaid >= CAST(b[2] AS DECIMAL(27,3)) AS INTEGER) + CAST(s.totalaid >= CAST(b[3] AS DECIMAL(27,3)) AS INTEGER) + "
+        "CAST(s.totalaid >= CAST(b[4] AS DECIMAL(27,3)) AS INTEGER) + CAST(s.totalaid >= CAST(b[5] AS DECIMAL(27,3)) AS INTEGER)"
+        " AS INTEGER) END AS bin FROM shapes s LEFT JOIN brk ON brk.k = s.k)"
+    )
+
+
+_REQUESTS = "SELECT * FROM view_requests QUALIFY row_number() OVER (PARTITION BY request_id) = 1"
+REQUEST_COUNTRY_MAPS_SQL = _keyed_map(
+    f"SELECT request_id AS k, * FROM ({_REQUESTS})",
+    f"SELECT r.request_id AS k, c.recipient_isocc, {_sum('c.commit')} AS totalaid FROM ({_REQUESTS}) r JOIN cube c "
+    "ON c.recipientagg = 0 AND c.donor_display_short = r.funder AND c.year BETWEEN r.year_from AND r.year_to "
+    f"AND {_list_match('r.flows', 'c.flow')} AND {_list_match('r.top_sectors', 'c.topsec')} "
+    f"AND {_list_match('r.sectors', 'c.sectorname')} GROUP BY r.request_id, c.recipient_isocc",
+).replace("SELECT k, iso_a2", "SELECT k AS request_id, iso_a2")
+ALL_FUNDER_MAPS_SQL = _keyed_map(
+    "SELECT DISTINCT donor_display_short AS k FROM cube WHERE donor_display_short IS NOT NULL",
+    f"SELECT donor_display_short AS k, recipient_isocc, {_sum('commit')} AS totalaid FROM cube "
+    "WHERE recipientagg = 0 AND donor_display_short IS NOT NULL GROUP BY donor_display_short, recipient_isocc",
+).replace("SELECT k, iso_a2", "SELECT k AS funder, iso_a2")
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL per query name."""
     return {
@@ -444,4 +476,6 @@ def reference_sql() -> dict[str, str]:
         "streaming_request_answers": REQUEST_YEARLY_TRENDS_SQL,
         "default_country_map": DEFAULT_COUNTRY_MAP_SQL,
         "default_map_breaks": DEFAULT_MAP_BREAKS_SQL,
+        "request_country_maps": REQUEST_COUNTRY_MAPS_SQL,
+        "all_funder_maps": ALL_FUNDER_MAPS_SQL,
     }
