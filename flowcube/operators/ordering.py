@@ -70,6 +70,30 @@ def donor_order(
     )
 
 
+def cube_donor_labels(enriched: DataFrame) -> DataFrame:
+    """The donor labels a cube built from `enriched` carries, without building it.
+
+    Every single donor of the flows appears (through its World row), World appears
+    when there is any flow, and each donor group appears when some flow has its flag
+    set to 1. Column: donor_display_short.
+    """
+    groups = [
+        ("donor_multilat", rules.MULTILATERAL_GROUP),
+        ("donor_eu", rules.EU_GROUP),
+        ("donor_private", rules.PRIVATE_GROUP),
+        ("donor_bilat", rules.BILATERAL_GROUP),
+    ]
+    labels = F.array(
+        F.col("donor_display_short"),
+        F.lit(rules.WORLD),
+        *[F.when(F.col(flag) == 1, F.lit(label)) for flag, label in groups],
+    )
+    present = enriched.select(F.explode(labels).alias("donor_display_short"))
+    single = enriched.select("donor_display_short").distinct()
+    grouped = present.filter(F.col("donor_display_short").isNotNull()).distinct()
+    return single.unionByName(grouped).distinct()
+
+
 def with_donor_rank(cube: DataFrame, order: DataFrame, name: str = "donor_rank") -> DataFrame:
     """Every cube row with the display rank of its donor (a NULL donor matches the NULL label)."""
     ranks = bounded_broadcast(

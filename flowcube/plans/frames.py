@@ -11,7 +11,7 @@ from flowcube import rules
 from flowcube.operators.clean import clean_flows
 from flowcube.operators.cube import assemble_cube, geo_crosswalk
 from flowcube.operators.enrich import enrich_flows
-from flowcube.operators.ordering import donor_order
+from flowcube.operators.ordering import cube_donor_labels, donor_order
 from flowcube.sources.tables import Inputs
 
 
@@ -28,13 +28,18 @@ class CubeFrames:
     enriched: DataFrame
     cube: DataFrame
     crosswalk: DataFrame
+    year_floor: int | None = rules.YEAR_FLOOR
 
     def donor_flags(self) -> DataFrame:
         """Distinct (donor, multilat, private) triples of the flows, all years."""
         return self.flows.select("donor_display_short", "multilat", "private", "year").distinct()
 
     def donor_order(self) -> DataFrame:
-        return donor_order(self.donor_flags(), self.cube)
+        """Display ranks of the cube's donor labels (read from the flows, not the cube)."""
+        recent = self.enriched
+        if self.year_floor is not None:
+            recent = recent.filter(F.col("year") > self.year_floor)
+        return donor_order(self.donor_flags(), cube_donor_labels(recent))
 
 
 def cube_frames(inputs: Inputs, year_floor: int | None = rules.YEAR_FLOOR) -> CubeFrames:
@@ -47,4 +52,4 @@ def cube_frames(inputs: Inputs, year_floor: int | None = rules.YEAR_FLOOR) -> Cu
         recent = recent.filter(F.col("year") > year_floor)
     recent_enriched = enrich_flows(clean_flows(recent, inputs.aliases), inputs.country_years)
     cube = assemble_cube(recent_enriched, crosswalk, year_floor)
-    return CubeFrames(flows=flows, enriched=enriched, cube=cube, crosswalk=crosswalk)
+    return CubeFrames(flows=flows, enriched=enriched, cube=cube, crosswalk=crosswalk, year_floor=year_floor)

@@ -426,6 +426,17 @@ ALL_FUNDER_MAPS_SQL = _keyed_map(
 ).replace("SELECT k, iso_a2", "SELECT k AS funder, iso_a2")
 
 
+AGGREGATE_FLOWS_SQL = with_cube(
+    "SELECT year, recipient, donor, multilat, private, flow, sectorcode, sectorname, "
+    f"{_sum('amtcommit')} AS commit, {_sum('amtdisb')} AS disb FROM classified "
+    "GROUP BY year, recipient, donor, multilat, private, flow, sectorcode, sectorname"
+)
+TOTAL_BY_COUNTRY_SQL = with_cube(
+    f"SELECT recipient_isocc, {_sum('commit')} AS totalaid FROM cube "
+    "WHERE recipientagg = 0 AND donor_display_short = 'World' GROUP BY recipient_isocc"
+)
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL per query name."""
     return {
@@ -478,4 +489,6 @@ def reference_sql() -> dict[str, str]:
         "default_map_breaks": DEFAULT_MAP_BREAKS_SQL,
         "request_country_maps": REQUEST_COUNTRY_MAPS_SQL,
         "all_funder_maps": ALL_FUNDER_MAPS_SQL,
+        "aggregate_flows": AGGREGATE_FLOWS_SQL,
+        "total_by_country": TOTAL_BY_COUNTRY_SQL,
     }

@@ -188,3 +188,15 @@ def test_sector_model_held_out_accuracy(spark, sf001):
     tx = spark.read.parquet(f"{sf001}/aid_transactions.parquet").filter("sector_code IS NULL")
     assert predicted.count() == tx.select("record_id", "reported_at").distinct().count()
     assert predicted.filter(F.col("predicted_topsec").isNull()).count() == 0
+
+
+def test_donor_order_from_flows_equals_order_from_cube(spark, sf001):
+    from flowcube.operators.ordering import donor_order
+    from flowcube.plans.frames import cube_frames
+    from flowcube.sources.tables import load_inputs
+
+    frames = cube_frames(load_inputs(spark, sf001))
+    from_cube = donor_order(frames.donor_flags(), frames.cube)
+    assert rows_of_spark(frames.donor_order()) == rows_of_spark(from_cube)
+    ranks = [r["rank"] for r in from_cube.collect()]
+    assert sorted(r for r in ranks if r > 0) == sorted(set(r for r in ranks if r > 0))

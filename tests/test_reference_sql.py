@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import diff, rows_of_duckdb, rows_of_spark
-from flowcube.plans import build, dashboard, feed, names, reports
+from flowcube.plans import build, dashboard, feed, names, reports, stages
 from flowcube.plans.oracle import reference_sql
 
 QUERIES = {
@@ -55,6 +55,8 @@ QUERIES = {
     "reporting_lag_profile": feed.reporting_lag_profile,
     "vintage_trends": feed.vintage_trends,
     "upsert_transactions": feed.upsert_transactions,
+    "aggregate_flows": stages.aggregate_flows,
+    "total_by_country": stages.total_by_country,
 }
 
 
