@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,7 +21,24 @@ def scale_amount(amount: Column | str, scale: int = rules.AMOUNT_SCALE) -> Colum
     return F.round(known * F.lit(float(scale)), 2).cast(MONEY)
 
 
-def money_sum(amount: Column | str) -> Column:
-    """Sum of a money column that skips NULLs, is 0 when all are NULL, and stays decimal(24,2)."""
+def to_cents(amount: Column | str) -> Column:
+    """A decimal(24,2) money value as a whole number of cents (exact)."""
     c = F.col(amount) if isinstance(amount, str) else amount
-    return F.coalesce(F.sum(c), F.lit(0)).cast(MONEY)
+    return (c.cast(MONEY) * F.lit(100)).cast("long")
+
+
+def from_cents(cents: Column | str) -> Column:
+    """A whole number of cents as decimal(24,2) money (exact)."""
+    c = F.col(cents) if isinstance(cents, str) else cents
+    return (c.cast("decimal(22,0)") * F.lit(Decimal("0.01"))).cast(MONEY)
+
+
+def money_sum(amount: Column | str) -> Column:
+    """Sum of a money column that skips NULLs, is 0 when all are NULL, and stays decimal(24,2).
+
+    The sum runs over whole cents in a 64-bit integer buffer, which keeps the
+    aggregation in generated code (a decimal(24,2) buffer needs arbitrary-precision
+    objects); it is exact, and overflow (above 92 quadrillion dollars) raises an error
+    under ANSI mode instead of wrapping.
+    """
+    return F.coalesce(from_cents(F.sum(to_cents(amount))), F.lit(0).cast(MONEY))
