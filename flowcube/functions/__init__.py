@@ -4,7 +4,7 @@ Each function returns a native Spark `Column`, so it runs inside whole-stage cod
 generation on any table it is applied to.
 """
 
-from flowcube.functions.amounts import money_sum, scale_amount
+from flowcube.functions.amounts import cents_sum, money_sum, scale_amount, scaled_cents
 from flowcube.functions.classes import (
     bilateral_flag,
     class_flag,
@@ -18,6 +18,8 @@ from flowcube.functions.timing import cast_year, utc_year
 
 __all__ = [
     "bilateral_flag",
+    "cents_sum",
+    "scaled_cents",
     "cast_year",
     "class_flag",
     "eu_flag",

@@ -33,6 +33,22 @@ def from_cents(cents: Column | str) -> Column:
     return (c.cast("decimal(22,0)") * F.lit(Decimal("0.01"))).cast(MONEY)
 
 
+def scaled_cents(amount: Column | str, scale: int = rules.AMOUNT_SCALE) -> Column:
+    """The whole cents of `scale_amount(amount)` as a 64-bit integer, computed without decimals.
+
+    The amount rounded to cents as a double is the double nearest to k/100, so
+    multiplying by 100 and rounding gives exactly k, the same cents as the decimal form.
+    """
+    c = F.col(amount) if isinstance(amount, str) else amount
+    known = F.when(~F.isnan(c), c)
+    return F.round(F.round(known * F.lit(float(scale)), 2) * F.lit(100.0)).cast("long")
+
+
+def cents_sum(cents: Column | str) -> Column:
+    """Sum of whole cents as decimal(24,2) money, 0 when all are NULL."""
+    return F.coalesce(from_cents(F.sum(cents)), F.lit(0).cast(MONEY))
+
+
 def money_sum(amount: Column | str) -> Column:
     """Sum of a money column that skips NULLs, is 0 when all are NULL, and stays decimal(24,2).
 

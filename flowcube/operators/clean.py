@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowcube import rules
-from flowcube.functions import class_flag, money_sum, private_flag, scale_amount
+from flowcube.functions import cents_sum, class_flag, money_sum, private_flag, scale_amount, scaled_cents
 from flowcube.operators.joins import lookup
 
 FLOW_KEYS = ("year", "recipient", "donor", "multilat", "private", "flow", "sectorcode", "sectorname")
 
 
-def classify_transactions(transactions: DataFrame) -> DataFrame:
+def classify_transactions(transactions: DataFrame, cents: bool = False) -> DataFrame:
     """One row per transaction: dollar amounts and donor class flags.
 
     Amounts are scaled from millions to cents (NaN is missing). `multilat` and `private`
@@ -34,9 +34,28 @@ def classify_transactions(transactions: DataFrame) -> DataFrame:
         scale_amount("usd_disbursement_defl").alias("amtdisb"),
         class_flag("bi_multi", rules.MULTILATERAL_CODE).alias("multilat"),
         private_flag("bi_multi", "donor_name").alias("private"),
+        *(
+            [
+                scaled_cents("usd_commitment_defl").alias("__commit_cents"),
+                scaled_cents("usd_disbursement_defl").alias("__disb_cents"),
+            ]
+            if cents
+            else []
+        ),
     )
 
 
+def _flow_sums(classified: DataFrame) -> list:
+    if "__commit_cents" in classified.columns:
+        return [cents_sum("__commit_cents").alias("commit"), cents_sum("__disb_cents").alias("disb")]
+    return [money_sum("amtcommit").alias("commit"), money_sum("amtdisb").alias("disb")]
+
+
+def with_cents(transactions: DataFrame) -> DataFrame:
+    """Classified transactions carrying whole-cent amounts for fast, exact summing."""
+    return classify_transactions(transactions, cents=True)
+
+
 def aggregate_flows(classified: DataFrame, drop_zero: bool = True) -> DataFrame:
     """Sum both amounts by the eight raw flow keys (NULL is a key value of its own).
 
@@ -44,9 +63,7 @@ def aggregate_flows(classified: DataFrame, drop_zero: bool = True) -> DataFrame:
     dropped; negative sums stay. The aggregation is partial per task before the
     shuffle, so a hot donor or recipient is combined map-side.
     """
-    agg = classified.groupBy(*FLOW_KEYS).agg(
-        money_sum("amtcommit").alias("commit"), money_sum("amtdisb").alias("disb")
-    )
+    agg = classified.groupBy(*FLOW_KEYS).agg(*_flow_sums(classified))
     if drop_zero:
         agg = agg.filter((F.col("commit") != 0) | (F.col("disb") != 0))
     return agg
@@ -100,4 +117,4 @@ def clean_flows(transactions: DataFrame, aliases: DataFrame) -> DataFrame:
     flow, sectorcode, sectorname, commit, disb. Names are standardised after summing
     and never re-summed, so two spellings of one country stay two rows.
     """
-    return name_flows(aggregate_flows(classify_transactions(transactions), drop_zero=False), aliases)
+    return name_flows(aggregate_flows(with_cents(transactions), drop_zero=False), aliases)

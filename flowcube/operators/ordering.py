@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowcube import rules
-from flowcube.operators.joins import bounded_broadcast
 
 
 def _override(name, label: str, value: int, flag):
@@ -32,7 +31,8 @@ def donor_order(
     negative ranks. Columns: donor_display_short, donor_multilat, donor_private, rank.
 
     The ranking window has no partition: its input is one row per donor label, a
-    dimension-sized table.
+    dimension-sized table. The flag and label tables are derived, so adaptive execution
+    picks the join strategy from their measured size.
     """
     triples = donor_flags.select(
         F.col("donor_display_short").alias("__donor"),
@@ -40,11 +40,7 @@ def donor_order(
         F.col("private").alias("donor_private"),
     ).distinct()
     labels = cube_donors.select("donor_display_short").distinct()
-    joined = labels.join(
-        bounded_broadcast(triples),
-        labels["donor_display_short"].eqNullSafe(triples["__donor"]),
-        "left",
-    )
+    joined = labels.join(triples, labels["donor_display_short"].eqNullSafe(triples["__donor"]), "left")
     name = F.col("donor_display_short")
     flagged = joined.select(
         name,
@@ -95,10 +91,12 @@ def cube_donor_labels(enriched: DataFrame) -> DataFrame:
 
 
 def with_donor_rank(cube: DataFrame, order: DataFrame, name: str = "donor_rank") -> DataFrame:
-    """Every cube row with the display rank of its donor (a NULL donor matches the NULL label)."""
-    ranks = bounded_broadcast(
-        order.select(F.col("donor_display_short").alias("__donor"), F.col("rank").alias(name))
-    )
+    """Every cube row with the display rank of its donor (a NULL donor matches the NULL label).
+
+    The donor order has one row per donor label; adaptive execution broadcasts it once
+    its size is measured.
+    """
+    ranks = order.select(F.col("donor_display_short").alias("__donor"), F.col("rank").alias(name))
     joined = cube.join(ranks, cube["donor_display_short"].eqNullSafe(ranks["__donor"]), "left")
     return joined.drop("__donor")
 

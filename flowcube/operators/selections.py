@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from flowcube import rules, schemas
 from flowcube.functions import money_label, money_sum
-from flowcube.operators.joins import bounded_broadcast
 from flowcube.operators.maps import code_totals, map_breaks, map_legend, shape_maps
 
 LIST_FILTERS = (("flows", "flow"), ("top_sectors", "topsec"), ("sectors", "sectorname"))
@@ -160,16 +159,25 @@ def _selection_keys(selections: DataFrame) -> DataFrame:
     return out.drop(*[lst for lst, _ in LIST_FILTERS])
 
 
-def _cell_keys(cells: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """Cells summed for each restricted combination of the flow and sector dimensions.
+def _masks_in_use(picked: DataFrame) -> list[int]:
+    """Which dimensions the selections leave open, as bit masks (at most seven values)."""
+    bits = sum(
+        (F.col(k) == _ANY).cast("int") * F.lit(1 << i) for i, k in enumerate(_KEY_COLS)
+    )
+    return sorted(r[0] for r in picked.select(bits.alias("m")).distinct().collect())
+
+
+def _cell_keys(
+    cells: DataFrame, keys: Sequence[str], measures: Sequence[str], masks: Sequence[int] = tuple(range(7))
+) -> DataFrame:
+    """Cells summed for the restricted combinations of the flow and sector dimensions.
 
-    Every cell is counted once under each of the seven combinations in which at least
-    one of flow, top sector and sub-sector keeps its value and the others become the
-    any-key (the all-any combination is served separately). Real NULL values stay NULL
-    and so never equal a chosen value.
+    Every cell is counted once under each combination in `masks` (bit i set: dimension
+    i becomes the any-key, the others keep their value); the all-any combination is
+    served separately. Real NULL values stay NULL and so never equal a chosen value.
     """
     variants = []
-    for mask in range(7):
+    for mask in masks:
         parts = [
             (F.lit(_ANY) if mask & (1 << i) else F.col(column)).alias(key)
             for i, ((_, column), key) in enumerate(zip(LIST_FILTERS, _KEY_COLS))
@@ -210,15 +218,17 @@ def request_trends(cube: DataFrame, requests: DataFrame) -> DataFrame:
 
     keys = ["donor_display_short", "recipient_display_short", "year"]
     coarse = cube.groupBy(*keys).agg(money_sum("commit").alias("commit"))
-    wild = bounded_broadcast(targets.filter("wildcard"))
+    wild = targets.filter("wildcard")
     wild_answers = coarse.join(
         wild,
         (coarse["donor_display_short"] == wild["funder"])
         & (coarse["recipient_display_short"] == wild["recipient"])
         & coarse["year"].between(wild["year_from"], wild["year_to"]),
     ).groupBy("selection_id", "year").agg(money_sum("commit").alias("totalaid"))
-    fine = _cell_keys(cube, keys, ["commit"])
-    picked = bounded_broadcast(_selection_keys(targets.filter(~F.col("wildcard"))))
+    listed = _selection_keys(targets.filter(~F.col("wildcard")))
+    masks = _masks_in_use(listed) or [0]
+    fine = _cell_keys(cube, keys, ["commit"], masks)
+    picked = listed
     cond = (
         (fine["donor_display_short"] == picked["funder"])
         & (fine["recipient_display_short"] == picked["recipient"])
@@ -230,7 +240,7 @@ def request_trends(cube: DataFrame, requests: DataFrame) -> DataFrame:
         fine.join(picked, cond).groupBy("selection_id", "year").agg(money_sum("commit").alias("totalaid"))
     )
     answers = wild_answers.unionByName(listed_answers)
-    out = reqs.select("request_id", "selection_id").join(bounded_broadcast(answers), "selection_id")
+    out = reqs.select("request_id", "selection_id").join(answers, "selection_id")
     return out.select("request_id", "year", "totalaid", money_label("totalaid").alias("amtlbl"))
 
 
@@ -288,7 +298,7 @@ def _range_totals(cells: DataFrame, selections: DataFrame) -> DataFrame:
             )
         ).alias("l"),
     ).select("map_id", "funder", "l.at", "l.sign")
-    lk = bounded_broadcast(lookups)
+    lk = lookups
     hits = cum.join(lk, (cum["donor_display_short"] == lk["funder"]) & (cum["year"] == lk["at"]))
     summed = hits.groupBy("map_id", "recipient_isocc").agg(
         F.sum(F.col("cum") * F.col("sign")).alias("total"), F.sum(F.col("n") * F.col("sign")).alias("n")
@@ -312,8 +322,10 @@ def _map_selections(cube: DataFrame, requests: DataFrame) -> tuple[DataFrame, Da
         money_sum("commit").alias("commit"), F.count(F.lit(1)).alias("rows")
     )
     wild_totals = _range_totals(coarse, known.filter("wildcard"))
-    fine = _cell_keys(countries, ["donor_display_short", "recipient_isocc", "year"], ["commit"])
-    picked = bounded_broadcast(_selection_keys(known.filter(~F.col("wildcard"))))
+    listed = _selection_keys(known.filter(~F.col("wildcard")))
+    masks = _masks_in_use(listed) or [0]
+    fine = _cell_keys(countries, ["donor_display_short", "recipient_isocc", "year"], ["commit"], masks)
+    picked = listed
     cond = (fine["donor_display_short"] == picked["funder"]) & fine["year"].between(
         picked["year_from"], picked["year_to"]
     )

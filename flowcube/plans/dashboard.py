@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from flowcube import rules
 from flowcube.operators import maps as map_ops
 from flowcube.operators import selections as sel
-from flowcube.operators.joins import bounded_broadcast
 from flowcube.plans.frames import CubeFrames, cube_frames
 from flowcube.sources.tables import load_inputs, load_requests
 
@@ -64,9 +63,7 @@ def facet_values(cube: DataFrame, donor_order: DataFrame) -> DataFrame:
     order with a NULL value listed once, last. One window per facet, each holding a
     facet's distinct values (dimension-sized).
     """
-    ranks = bounded_broadcast(
-        donor_order.select(F.col("donor_display_short").alias("__d"), F.col("rank").alias("__rank"))
-    )
+    ranks = donor_order.select(F.col("donor_display_short").alias("__d"), F.col("rank").alias("__rank"))
     funders = cube.select(F.col("donor_display_short").alias("value")).distinct()
     funders = funders.join(ranks, funders["value"].eqNullSafe(ranks["__d"]), "left").select(
         F.lit("funder").alias("facet"), "value", F.lit(1).alias("__tier"), F.col("__rank").alias("__key")
@@ -136,10 +133,8 @@ def unknown_choices(requests: DataFrame, offered: DataFrame) -> DataFrame:
             )
         ).alias("p"),
     ).select("request_id", "p.facet", "p.value").distinct()
-    known = bounded_broadcast(
-        offered.filter(~((F.col("facet") == "funder") & F.col("value").isNull())).select(
-            F.col("facet").alias("__f"), F.col("value").alias("__v")
-        )
+    known = offered.filter(~((F.col("facet") == "funder") & F.col("value").isNull())).select(
+        F.col("facet").alias("__f"), F.col("value").alias("__v")
     )
     cond = (picked["facet"] == known["__f"]) & picked["value"].eqNullSafe(known["__v"])
     return picked.join(known, cond, "left_anti")

@@ -22,7 +22,7 @@ def scan_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def aggregate_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both amounts summed by the eight raw flow keys, zero groups included, before names."""
     tx = load_inputs(spark, tables_dir).transactions
-    return clean.aggregate_flows(clean.classify_transactions(tx), drop_zero=False)
+    return clean.aggregate_flows(clean.with_cents(tx), drop_zero=False)
 
 
 def total_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flowcube import schemas
-from flowcube.operators.clean import FLOW_KEYS, aggregate_flows, classify_transactions, regroup_flows
+from flowcube.operators.clean import FLOW_KEYS, aggregate_flows, regroup_flows, with_cents
 
 DELTA_SCHEMA = T.StructType(
     [
@@ -34,7 +34,7 @@ DELTA_SCHEMA = T.StructType(
 
 def write_batch(transactions: DataFrame, batch_id: int, path: str) -> list[int | None]:
     """Sum one delivery batch by flow keys and save it as slice `batch_id`; returns its years."""
-    sums = aggregate_flows(classify_transactions(transactions), drop_zero=False).withColumn(
+    sums = aggregate_flows(with_cents(transactions), drop_zero=False).withColumn(
         "batch", F.lit(batch_id).cast("long")
     )
     sums = sums.select(*[f.name for f in DELTA_SCHEMA.fields]).persist()
