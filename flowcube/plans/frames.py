@@ -21,7 +21,7 @@ class CubeFrames:
 
     `flows` and `enriched` cover every year (the donor order reads class flags from
     years before the cube starts); `cube` holds years after the floor only, with the
-    year filter applied to the transaction scan so Parquet skips older row groups.
+    year filter pushed down to the transaction scan so Parquet skips older row groups.
     """
 
     flows: DataFrame
@@ -47,9 +47,7 @@ def cube_frames(inputs: Inputs, year_floor: int | None = rules.YEAR_FLOOR) -> Cu
     flows = clean_flows(inputs.transactions, inputs.aliases)
     enriched = enrich_flows(flows, inputs.country_years)
     crosswalk = geo_crosswalk(inputs.map_shapes, inputs.aliases)
-    recent = inputs.transactions
-    if year_floor is not None:
-        recent = recent.filter(F.col("year") > year_floor)
-    recent_enriched = enrich_flows(clean_flows(recent, inputs.aliases), inputs.country_years)
-    cube = assemble_cube(recent_enriched, crosswalk, year_floor)
+    # The year floor applied to the enriched flows is pushed by the optimizer through
+    # the lookups and the flow aggregation (year is a key of both) down to the scan.
+    cube = assemble_cube(enriched, crosswalk, year_floor)
     return CubeFrames(flows=flows, enriched=enriched, cube=cube, crosswalk=crosswalk, year_floor=year_floor)

@@ -1,4 +1,4 @@
-"""Every query with reference SQL equals it, as a multiset of rows, at sf0.01."""
+"""Every query with reference SQL equals it, as a multiset of rows, at sf0.01 and on odd rows."""
 
 from __future__ import annotations
 
@@ -60,10 +60,14 @@ QUERIES = {
 }
 
 
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_query_equals_reference_sql(spark, sf001, name):
+def test_query_equals_reference_sql(spark, data_root, tables, name):
+    folder = data_root / tables
+    if not folder.exists():
+        pytest.skip(f"no {tables} tables")
     sql = reference_sql()[name]
-    df = QUERIES[name](spark, sf001)
+    df = QUERIES[name](spark, str(folder))
     got = rows_of_spark(df)
-    want = rows_of_duckdb(sql, sf001, df.columns)
+    want = rows_of_duckdb(sql, str(folder), df.columns)
     assert got == want, diff(got, want)
