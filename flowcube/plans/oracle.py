@@ -436,6 +436,13 @@ TOTAL_BY_COUNTRY_SQL = with_cube(
     "WHERE recipientagg = 0 AND donor_display_short = 'World' GROUP BY recipient_isocc"
 )
 
+TOTAL_BY_YEAR_SQL = with_cube(
+    f"SELECT year, {_sum('commit')} AS totalaid FROM cube "
+    "WHERE donor_display_short = 'World' AND recipient_display_short = 'World' GROUP BY year"
+)
+ROLLUP_RECIPIENTS_SQL = with_cube("SELECT * FROM cube WHERE recipientagg = 1 AND donoragg = 0")
+ROLLUP_DONORS_SQL = with_cube("SELECT * FROM cube WHERE donoragg = 1")
+
 
 def reference_sql() -> dict[str, str]:
     """Reference SQL per query name."""
@@ -491,4 +498,11 @@ def reference_sql() -> dict[str, str]:
         "all_funder_maps": ALL_FUNDER_MAPS_SQL,
         "aggregate_flows": AGGREGATE_FLOWS_SQL,
         "total_by_country": TOTAL_BY_COUNTRY_SQL,
+        "total_by_year": TOTAL_BY_YEAR_SQL,
+        "rollup_recipients": ROLLUP_RECIPIENTS_SQL,
+        "rollup_donors": ROLLUP_DONORS_SQL,
+        "scan_cube": BUILD_CUBE_SQL,
+        "country_map": DEFAULT_COUNTRY_MAP_SQL,
+        "quantile_breaks": DEFAULT_MAP_BREAKS_SQL,
+        "yearly_trend": DEFAULT_YEARLY_TREND_SQL,
     }

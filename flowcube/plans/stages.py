@@ -30,3 +30,24 @@ def total_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     cube = cube_frames(load_inputs(spark, tables_dir)).cube
     rows = cube.filter((F.col("recipientagg") == 0) & (F.col("donor_display_short") == rules.WORLD))
     return code_totals(rows)
+
+
+def total_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Commitments from all donors to all recipients per year (the default trend's totals)."""
+    from flowcube.functions import money_sum
+
+    cube = cube_frames(load_inputs(spark, tables_dir)).cube
+    rows = cube.filter((F.col("donor_display_short") == rules.WORLD) & (F.col("recipient_display_short") == rules.WORLD))
+    return rows.groupBy("year").agg(money_sum("commit").alias("totalaid"))
+
+
+def rollup_recipients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Region and World subtotals per single donor, as the cube stores them (quadrant 1, 0)."""
+    cube = cube_frames(load_inputs(spark, tables_dir)).cube
+    return cube.filter((F.col("recipientagg") == 1) & (F.col("donoragg") == 0))
+
+
+def rollup_donors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Donor-group subtotals for countries, regions and World, as the cube stores them."""
+    cube = cube_frames(load_inputs(spark, tables_dir)).cube
+    return cube.filter(F.col("donoragg") == 1)

@@ -57,6 +57,9 @@ QUERIES = {
     "upsert_transactions": feed.upsert_transactions,
     "aggregate_flows": stages.aggregate_flows,
     "total_by_country": stages.total_by_country,
+    "total_by_year": stages.total_by_year,
+    "rollup_recipients": stages.rollup_recipients,
+    "rollup_donors": stages.rollup_donors,
 }
 
 
