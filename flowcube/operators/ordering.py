@@ -11,8 +11,8 @@ from flowcube import rules
 
 
 def _override(name, label: str, value: int, flag):
-    hit = name == F.lit(label)
-    return F.when(hit, F.lit(value)).when(~hit, flag)
+    """`value` for the label `label`, the flag itself for every other label (NULL included)."""
+    return F.when(name.eqNullSafe(F.lit(label)), F.lit(value)).otherwise(flag)
 
 
 def donor_order(
@@ -23,9 +23,10 @@ def donor_order(
     """Rank every donor label of the cube for display.
 
     `donor_flags` has (donor_display_short, multilat, private) rows of the enriched
-    flows over all years; `cube_donors` has the cube's donor labels. Labels without
-    flags (the groups) get NULL flags, the EU group gets both flags 0, and a NULL donor
-    label keeps NULL flags. Labels are sorted by private flag, multilateral flag, then
+    flows over all years; `cube_donors` has the cube's donor labels. Labels are matched
+    to their flags with NULL equal to NULL (a NULL donor label takes the flags of the
+    flows without a donor name); labels without flags (the groups) get NULL flags, and
+    the EU group gets both flags 0. Labels are sorted by private flag, multilateral flag, then
     name (binary order, NULLs last); a donor with several flag pairs keeps its first row.
     The rank is the position in that order, then the pinned groups take their fixed
     negative ranks. Columns: donor_display_short, donor_multilat, donor_private, rank.
