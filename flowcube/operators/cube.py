@@ -9,10 +9,9 @@ The cube has four quadrants, told apart by `recipientagg` and `donoragg`:
 
 Groups overlap (an EU member is counted in Bilateral Donors, EU Members and
 Institutions and World), so the same dollar appears in several rows: never sum the
-whole cube. The three subtotal quadrants are one aggregation: every enriched flow is
-fanned out to each recipient level it belongs to and each donor level, then summed
-in a single shuffle with map-side partial aggregation, which also absorbs the hot
-World keys.
+whole cube. All four quadrants come from one pass: every enriched flow is fanned out
+to each recipient level it belongs to and each donor level, then summed in a single
+shuffle with map-side partial aggregation, which also absorbs the hot World keys.
 """
 
 from __future__ import annotations
@@ -133,6 +132,47 @@ def subtotal_rows(enriched: DataFrame, excluded: Sequence[str] = rules.NON_COUNT
     )
 
 
+def cube_rows(enriched: DataFrame, excluded: Sequence[str] = rules.NON_COUNTRY_RECIPIENTS) -> DataFrame:
+    """All four quadrants in one pass over the enriched flows and one shuffle.
+
+    Each flow is fanned out to its recipient levels and donor levels; its own country
+    and donor pair (quadrant 0, 0) is keyed by a row id so it is never merged with an
+    equal row, while every other combination is summed. The id is unique within a
+    run (partition index and position), which is all a key needs; it is dropped
+    from the output.
+    """
+    fanned = enriched.select(
+        *_DETAIL_KEYS,
+        "commit",
+        "disb",
+        "donor_display_short",
+        *_FLAG_COLUMNS,
+        F.monotonically_increasing_id().alias("__row"),
+        F.explode(_recipient_levels(excluded)).alias("r"),
+    ).select(*_DETAIL_KEYS, "commit", "disb", "__row", "r", F.explode(_donor_levels()).alias("d"))
+    detail = (F.col("r.agg") == 0) & (F.col("d.agg") == 0)
+    summed = fanned.groupBy(
+        F.col("r.name").alias("recipient_display_short"),
+        F.col("r.iso").alias("recipient_iso"),
+        F.col("r.agg").alias("recipientagg"),
+        F.col("d.name").alias("donor_display_short"),
+        F.col("d.agg").alias("donoragg"),
+        *[F.when(~detail, F.col(f"d.{c}")).alias(c) for c in _FLAG_COLUMNS],
+        *_DETAIL_KEYS,
+        F.when(detail, F.col("__row")).alias("__row"),
+    ).agg(money_sum("commit").alias("commit"), money_sum("disb").alias("disb"))
+    return summed.select(
+        "recipient_display_short",
+        "recipient_iso",
+        "donor_display_short",
+        *_DETAIL_KEYS,
+        "recipientagg",
+        "donoragg",
+        "commit",
+        "disb",
+    )
+
+
 def geo_crosswalk(map_shapes: DataFrame, aliases: DataFrame) -> DataFrame:
     """Each map shape with the standard name its colour comes from.
 
@@ -160,7 +200,7 @@ def assemble_cube(
     """
     if year_floor is not None:
         enriched = enriched.filter(F.col("year") > year_floor)
-    stacked = country_rows(enriched, excluded).unionByName(subtotal_rows(enriched, excluded))
+    stacked = cube_rows(enriched, excluded)
     coded = lookup(
         stacked,
         crosswalk,
