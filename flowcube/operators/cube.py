@@ -36,20 +36,6 @@ def is_country(recipient: Column, excluded: Sequence[str] = rules.NON_COUNTRY_RE
     return recipient.isNotNull() & ~recipient.isin(list(excluded))
 
 
-def country_rows(enriched: DataFrame, excluded: Sequence[str] = rules.NON_COUNTRY_RECIPIENTS) -> DataFrame:
-    """Quadrant (0, 0): the enriched flows to countries, one row each."""
-    return enriched.filter(is_country(F.col("recipient_display_short"), excluded)).select(
-        "recipient_display_short",
-        "recipient_iso",
-        "donor_display_short",
-        *_DETAIL_KEYS,
-        F.lit(0).alias("recipientagg"),
-        F.lit(0).alias("donoragg"),
-        "commit",
-        "disb",
-    )
-
-
 def _recipient_levels(excluded: Sequence[str]) -> Column:
     """Recipient levels of a flow: its country (if any), its region (if known), World."""
     rec = F.col("recipient_display_short")
@@ -95,43 +81,6 @@ def _donor_levels() -> Column:
     return F.filter(F.array(own, *members, world), lambda x: x.isNotNull())
 
 
-def subtotal_rows(enriched: DataFrame, excluded: Sequence[str] = rules.NON_COUNTRY_RECIPIENTS) -> DataFrame:
-    """Quadrants (1, 0), (0, 1) and (1, 1) in one aggregation.
-
-    Region-level rows per single donor are kept apart by the donor's four class flags,
-    as the rollup over regions groups by them; group-level rows are keyed by the
-    recipient's code as well. Zero sums are kept.
-    """
-    fanned = enriched.select(
-        *_DETAIL_KEYS,
-        "commit",
-        "disb",
-        "donor_display_short",
-        *_FLAG_COLUMNS,
-        F.explode(_recipient_levels(excluded)).alias("r"),
-    ).select(*_DETAIL_KEYS, "commit", "disb", "r", F.explode(_donor_levels()).alias("d"))
-    fanned = fanned.filter((F.col("r.agg") == 1) | (F.col("d.agg") == 1))
-    summed = fanned.groupBy(
-        F.col("r.name").alias("recipient_display_short"),
-        F.col("r.iso").alias("recipient_iso"),
-        F.col("r.agg").alias("recipientagg"),
-        F.col("d.name").alias("donor_display_short"),
-        F.col("d.agg").alias("donoragg"),
-        *[F.col(f"d.{c}").alias(c) for c in _FLAG_COLUMNS],
-        *_DETAIL_KEYS,
-    ).agg(money_sum("commit").alias("commit"), money_sum("disb").alias("disb"))
-    return summed.select(
-        "recipient_display_short",
-        "recipient_iso",
-        "donor_display_short",
-        *_DETAIL_KEYS,
-        "recipientagg",
-        "donoragg",
-        "commit",
-        "disb",
-    )
-
-
 def cube_rows(enriched: DataFrame, excluded: Sequence[str] = rules.NON_COUNTRY_RECIPIENTS) -> DataFrame:
     """All four quadrants in one pass over the enriched flows and one shuffle.
 

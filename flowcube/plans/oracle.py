@@ -440,6 +440,7 @@ TOTAL_BY_YEAR_SQL = with_cube(
     f"SELECT year, {_sum('commit')} AS totalaid FROM cube "
     "WHERE donor_display_short = 'World' AND recipient_display_short = 'World' GROUP BY year"
 )
+SCAN_ALIASES_SQL = "SELECT cname_merge, country_display_short FROM name_aliases"
 ROLLUP_RECIPIENTS_SQL = with_cube("SELECT * FROM cube WHERE recipientagg = 1 AND donoragg = 0")
 ROLLUP_DONORS_SQL = with_cube("SELECT * FROM cube WHERE donoragg = 1")
 
@@ -518,6 +519,7 @@ def reference_sql() -> dict[str, str]:
         "aggregate_flows": AGGREGATE_FLOWS_SQL,
         "total_by_country": TOTAL_BY_COUNTRY_SQL,
         "total_by_year": TOTAL_BY_YEAR_SQL,
+        "scan_aliases": SCAN_ALIASES_SQL,
         "rollup_recipients": ROLLUP_RECIPIENTS_SQL,
         "rollup_donors": ROLLUP_DONORS_SQL,
         "scan_cube": BUILD_CUBE_SQL,

@@ -51,3 +51,10 @@ def rollup_donors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Donor-group subtotals for countries, regions and World, as the cube stores them."""
     cube = cube_frames(load_inputs(spark, tables_dir)).cube
     return cube.filter(F.col("donoragg") == 1)
+
+
+def scan_aliases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The alias sheet as the cube build reads it (an export of the sheet, repeats kept)."""
+    from flowcube.sources.tables import read_aliases
+
+    return read_aliases(spark, table_path(tables_dir, "name_aliases"))

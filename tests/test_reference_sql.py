@@ -60,6 +60,7 @@ QUERIES = {
     "aggregate_flows": stages.aggregate_flows,
     "total_by_country": stages.total_by_country,
     "total_by_year": stages.total_by_year,
+    "scan_aliases": stages.scan_aliases,
     "rollup_recipients": stages.rollup_recipients,
     "rollup_donors": stages.rollup_donors,
 }
