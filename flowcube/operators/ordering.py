@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowcube import rules
@@ -48,6 +48,12 @@ def donor_order(
         _override(name, rules.EU_GROUP, 0, F.col("donor_multilat")).alias("donor_multilat"),
         _override(name, rules.EU_GROUP, 0, F.col("donor_private")).alias("donor_private"),
     )
+    return _rank_labels(flagged, pinned)
+
+
+def _rank_labels(flagged: DataFrame, pinned: Mapping[str, int]) -> DataFrame:
+    """Keep each label's first flag pair in display order, number the labels, pin the groups."""
+    name = F.col("donor_display_short")
     order = [
         F.col("donor_private").asc_nulls_last(),
         F.col("donor_multilat").asc_nulls_last(),
@@ -67,28 +73,69 @@ def donor_order(
     )
 
 
-def cube_donor_labels(enriched: DataFrame) -> DataFrame:
-    """The donor labels a cube built from `enriched` carries, without building it.
-
-    Every single donor of the flows appears (through its World row), World appears
-    when there is any flow, and each donor group appears when some flow has its flag
-    set to 1. Column: donor_display_short.
+def donor_order_from_enriched(
+    enriched: DataFrame,
+    year_floor: int | None = rules.YEAR_FLOOR,
+    pinned: Mapping[str, int] = rules.PINNED_DONOR_RANKS,
+) -> DataFrame:
+    """The donor order of the cube built from `enriched`, from one pass over the flows.
+
+    One aggregation by (donor, multilat, private) over all years is turned into one
+    stream of records: a flag record per donor and flag pair (a cube label when the
+    donor has a flow after the year floor), and a label record for World and for each
+    group whose flag is 1 on such a flow. Windows per name then keep the labels, give
+    each label its flag records (or NULL flags when it has none), settle a donor with
+    several flag pairs, and number the labels; there is no self-join, so the flows are
+    scanned once.
     """
-    groups = [
-        ("donor_multilat", rules.MULTILATERAL_GROUP),
-        ("donor_eu", rules.EU_GROUP),
-        ("donor_private", rules.PRIVATE_GROUP),
-        ("donor_bilat", rules.BILATERAL_GROUP),
-    ]
-    labels = F.array(
-        F.col("donor_display_short"),
-        F.lit(rules.WORLD),
-        *[F.when(F.col(flag) == 1, F.lit(label)) for flag, label in groups],
+    recent = F.col("year") > year_floor if year_floor is not None else F.lit(True)
+    recent = F.coalesce(recent, F.lit(False))
+    summary = enriched.groupBy("donor_display_short", "donor_multilat", "donor_private").agg(
+        F.max(recent).alias("__recent"),
+        F.max(recent & F.coalesce(F.col("donor_eu") == 1, F.lit(False))).alias("__eu"),
     )
-    present = enriched.select(F.explode(labels).alias("donor_display_short"))
-    single = enriched.select("donor_display_short").distinct()
-    grouped = present.filter(F.col("donor_display_short").isNotNull()).distinct()
-    return single.unionByName(grouped).distinct()
+    rec = F.col("__recent")
+    no_flag = F.lit(None).cast("int")
+
+    def record(name, m, p, is_label, has_flags) -> Column:
+        return F.struct(
+            name.cast("string").alias("name"),
+            m.cast("int").alias("m"),
+            p.cast("int").alias("p"),
+            is_label.alias("is_label"),
+            F.lit(has_flags).alias("has_flags"),
+        )
+
+    def group(cond, label: str) -> Column:
+        return F.when(cond, record(F.lit(label), no_flag, no_flag, F.lit(True), False))
+
+    m, p = F.col("donor_multilat"), F.col("donor_private")
+    records = summary.select(
+        F.explode(
+            F.filter(
+                F.array(
+                    record(F.col("donor_display_short"), m, p, rec, True),
+                    group(rec, rules.WORLD),
+                    group(rec & (m == 1), rules.MULTILATERAL_GROUP),
+                    group(rec & (p == 1), rules.PRIVATE_GROUP),
+                    group(rec & (m == 0) & (p == 0), rules.BILATERAL_GROUP),
+                    group(F.col("__eu"), rules.EU_GROUP),
+                ),
+                lambda x: x.isNotNull(),
+            )
+        ).alias("r")
+    ).select("r.*")
+    by_name = Window.partitionBy("name")
+    kept = records.withColumn("__label", F.max("is_label").over(by_name)).withColumn(
+        "__flagged", F.max("has_flags").over(by_name)
+    ).filter(F.col("__label") & (F.col("has_flags") | ~F.col("__flagged")))
+    name = F.col("name")
+    flagged = kept.select(
+        name.alias("donor_display_short"),
+        _override(name, rules.EU_GROUP, 0, F.col("m")).alias("donor_multilat"),
+        _override(name, rules.EU_GROUP, 0, F.col("p")).alias("donor_private"),
+    ).distinct()
+    return _rank_labels(flagged, pinned)
 
 
 def with_donor_rank(cube: DataFrame, order: DataFrame, name: str = "donor_rank") -> DataFrame:

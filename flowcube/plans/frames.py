@@ -11,7 +11,7 @@ from flowcube import rules
 from flowcube.operators.clean import clean_flows
 from flowcube.operators.cube import assemble_cube, geo_crosswalk
 from flowcube.operators.enrich import enrich_flows
-from flowcube.operators.ordering import cube_donor_labels, donor_order
+from flowcube.operators.ordering import donor_order_from_enriched
 from flowcube.sources.tables import Inputs
 
 
@@ -35,11 +35,8 @@ class CubeFrames:
         return self.flows.select("donor_display_short", "multilat", "private", "year").distinct()
 
     def donor_order(self) -> DataFrame:
-        """Display ranks of the cube's donor labels (read from the flows, not the cube)."""
-        recent = self.enriched
-        if self.year_floor is not None:
-            recent = recent.filter(F.col("year") > self.year_floor)
-        return donor_order(self.donor_flags(), cube_donor_labels(recent))
+        """Display ranks of the cube's donor labels, from one pass over the enriched flows."""
+        return donor_order_from_enriched(self.enriched, self.year_floor)
 
 
 def cube_frames(inputs: Inputs, year_floor: int | None = rules.YEAR_FLOOR) -> CubeFrames:
