@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flowcube import schemas
 from flowcube.functions import utc_year
@@ -41,25 +42,40 @@ def approx_commitment_quantiles(spark: SparkSession, tables_dir: str) -> DataFra
 def merge_deliveries(spark: SparkSession, deliveries: DataFrame, folder: str) -> DataFrame:
     """Merge deliveries into a current-state table, one reporting year (UTC) at a time.
 
-    Batches are merged in ascending order of reporting year; each merge writes a new
-    version of the table (`v00001`, ...) under `folder`, so a stop between merges leaves
-    the last complete version readable, and the lineage is cut at every version.
-    Returns the final version.
+    The table is merged on read. Merging a batch writes only that batch, reduced to
+    its newest version per record, as the slice `delivery_year=Y` of the Parquet folder
+    (dynamic partition overwrite), so a merge costs the size of its batch, not the size
+    of the table, and re-merging a batch replaces its own slice and changes nothing.
+    The current state is the newest version per record_id across all slices (one
+    aggregation that combines partially before its shuffle), so a batch that arrives
+    late never replaces a newer version. Batches are merged in ascending order of
+    reporting year, and every merge leaves a readable table.
     """
+    year = utc_year("reported_at")
     years = [
-        r[0]
-        for r in deliveries.select(utc_year("reported_at").alias("y"))
-        .distinct()
-        .orderBy(F.col("y").asc_nulls_first())
-        .collect()
+        r[0] for r in deliveries.select(year.alias("y")).distinct().orderBy(F.col("y").asc_nulls_first()).collect()
     ]
-    current = spark.createDataFrame([], schemas.TRANSACTIONS)
-    for n, year in enumerate(years, start=1):
-        batch = deliveries.filter(utc_year("reported_at").eqNullSafe(F.lit(year)))
-        path = f"{folder.rstrip('/')}/v{n:05d}"
-        feed_ops.merge_batch(current, batch).write.mode("overwrite").parquet(path)
-        current = spark.read.schema(schemas.TRANSACTIONS).parquet(path)
-    return current
+    for batch_year in years:
+        batch = deliveries.filter(year.eqNullSafe(F.lit(batch_year)))
+        merge_batch_into(feed_ops.latest_versions(batch).withColumn("delivery_year", F.lit(batch_year).cast("int")), folder)
+    return current_state(spark, folder)
+
+
+def merge_batch_into(batch: DataFrame, folder: str) -> None:
+    """Write one delivery batch (with its `delivery_year`) as its slice of the state table."""
+    (
+        batch.write.option("partitionOverwriteMode", "dynamic")
+        .mode("overwrite")
+        .partitionBy("delivery_year")
+        .parquet(folder)
+    )
+
+
+def current_state(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per record_id: its newest version across every merged batch."""
+    layout = T.StructType([*schemas.TRANSACTIONS.fields, T.StructField("delivery_year", T.IntegerType())])
+    slices = spark.read.schema(layout).parquet(folder)
+    return feed_ops.latest_versions(slices.drop("delivery_year"))
 
 
 def upsert_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -200,3 +200,16 @@ def test_donor_order_from_flows_equals_order_from_cube(spark, sf001):
     assert rows_of_spark(frames.donor_order()) == rows_of_spark(from_cube)
     ranks = [r["rank"] for r in from_cube.collect()]
     assert sorted(r for r in ranks if r > 0) == sorted(set(r for r in ranks if r > 0))
+
+
+def test_upsert_merges_on_read_and_remerging_is_a_no_op(spark, sf0001):
+    from flowcube.functions import utc_year
+
+    tx = read_transactions(spark, f"{sf0001}/aid_transactions.parquet", ())
+    folder = _folder(spark, "state")
+    state = feed_plans.merge_deliveries(spark, tx, folder)
+    assert rows_of_spark(state) == rows_of_spark(feed.latest_versions(tx))
+    # Merging an old batch again (a late re-delivery) leaves the state as it was.
+    old = tx.filter(utc_year("reported_at") == 2005)
+    feed_plans.merge_batch_into(feed.latest_versions(old).withColumn("delivery_year", F.lit(2005)), folder)
+    assert rows_of_spark(feed_plans.current_state(spark, folder)) == rows_of_spark(state)
