@@ -411,6 +411,27 @@ def _keyed_map(keys_sql: str, totals_sql: str) -> str:
     )
 
 
+def _plain(e: str) -> str:
+    s = f"CAST({e} AS VARCHAR)"
+    return f"(CASE WHEN contains({s}, '.') THEN rtrim(rtrim({s}, '0'), '.') ELSE {s} END)"
+
+
+def _keyed_legend(keys_sql: str, totals_sql: str) -> str:
+    """Per-key legend: five classes with bounds, a range label and a colour."""
+    lo, hi = "b[bin]", "b[bin + 1]"
+    return with_cube(
+        f", keys AS ({keys_sql}), totals AS ({totals_sql}), "
+        "shapes AS (SELECT k.k, s.iso_a2, s.name_long, t.totalaid FROM keys k CROSS JOIN map_shapes s "
+        "LEFT JOIN totals t ON t.k = k.k AND s.iso_a2 IS NOT DISTINCT FROM t.recipient_isocc), "
+        "brk AS (SELECT k, list_transform(quantile_cont(CAST(totalaid AS DOUBLE), [0.0, 0.2, 0.4, 0.6, 0.8, 1.0]), "
+        "lambda x: round(x, 3)) AS b FROM shapes WHERE totalaid IS NOT NULL GROUP BY k) "
+        f"SELECT k, CAST(bin AS INTEGER) AS bin, {lo} AS lo, {hi} AS hi, "
+        f"{_plain(f'round_even(CAST({lo} AS DECIMAL(27,3)), 2)')} || ' - ' || "
+        f"{_plain(f'round_even(CAST({hi} AS DECIMAL(27,3)), 2)')} AS label, {_PALETTE}[bin] AS color "
+        "FROM brk, range(1, 6) t(bin)"
+    )
+
+
 _REQUESTS = "SELECT * FROM view_requests QUALIFY row_number() OVER (PARTITION BY request_id) = 1"
 REQUEST_COUNTRY_MAPS_SQL = _keyed_map(
     f"SELECT request_id AS k, * FROM ({_REQUESTS})",
@@ -463,6 +484,25 @@ CUBE_BY_DONOR_RANK_SQL = with_cube(
     "LEFT JOIN donor_order o ON c.donor_display_short IS NOT DISTINCT FROM o.donor_display_short"
 )
 
+_REQUEST_TOTALS = (
+    f"SELECT r.request_id AS k, c.recipient_isocc, {_sum('c.commit')} AS totalaid FROM ({_REQUESTS}) r JOIN cube c "
+    "ON c.recipientagg = 0 AND c.donor_display_short = r.funder AND c.year BETWEEN r.year_from AND r.year_to "
+    f"AND {_list_match('r.flows', 'c.flow')} AND {_list_match('r.top_sectors', 'c.topsec')} "
+    f"AND {_list_match('r.sectors', 'c.sectorname')} GROUP BY r.request_id, c.recipient_isocc"
+)
+REQUEST_MAP_LEGENDS_SQL = _keyed_legend(
+    f"SELECT request_id AS k FROM ({_REQUESTS})", _REQUEST_TOTALS
+).replace("SELECT k, CAST(bin", "SELECT k AS request_id, CAST(bin")
+ALL_FUNDER_LEGENDS_SQL = _keyed_legend(
+    "SELECT DISTINCT donor_display_short AS k FROM cube WHERE donor_display_short IS NOT NULL",
+    f"SELECT donor_display_short AS k, recipient_isocc, {_sum('commit')} AS totalaid FROM cube "
+    "WHERE recipientagg = 0 AND donor_display_short IS NOT NULL GROUP BY donor_display_short, recipient_isocc",
+).replace("SELECT k, CAST(bin", "SELECT k AS funder, CAST(bin")
+DEFAULT_MAP_LEGEND_SQL = _keyed_legend(
+    "SELECT 1 AS k",
+    f"SELECT 1 AS k, recipient_isocc, {_sum('commit')} AS totalaid FROM cube "
+    "WHERE recipientagg = 0 AND donor_display_short = 'World' GROUP BY recipient_isocc",
+).replace("SELECT k, CAST(bin", "SELECT CAST(bin")
 
 def reference_sql() -> dict[str, str]:
     """Reference SQL per query name."""
@@ -529,4 +569,8 @@ def reference_sql() -> dict[str, str]:
         "donor_order": DONOR_ORDER_SQL,
         "cube_by_donor_rank": CUBE_BY_DONOR_RANK_SQL,
         "sort_cube_by_donor": CUBE_BY_DONOR_RANK_SQL,
+        "request_map_legends": REQUEST_MAP_LEGENDS_SQL,
+        "all_funder_legends": ALL_FUNDER_LEGENDS_SQL,
+        "default_map_legend": DEFAULT_MAP_LEGEND_SQL,
+        "map_legend": DEFAULT_MAP_LEGEND_SQL,
     }
