@@ -14,7 +14,9 @@ from functools import cached_property
 
 import ahocorasick
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,6 +91,26 @@ def _spans(text: str, hit: np.ndarray) -> list[dict[str, int]]:
     return [{"start": int(chars[starts[r[0]]]), "end": int(chars[ends[r[-1]]])} for r in runs]
 
 
+def _shared_patterns(benchmark: DataFrame, window: int, max_benchmark_chars: int) -> Broadcast[Patterns]:
+    size = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
+    if size > max_benchmark_chars:
+        raise ValueError(f"the benchmark has {size} characters; the automaton may take {max_benchmark_chars}")
+    items = [tuple(r) for r in benchmark.select(F.col("item_id").cast("string"), "text").distinct().collect()]
+    return benchmark.sparkSession.sparkContext.broadcast(Patterns(items, window))
+
+
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, max_benchmark_chars: int = MAX_BENCHMARK_CHARS
+) -> DataFrame:
+    """The rows of `docs`, with all their columns, that hold no passage of `benchmark`. See find_benchmark_passages."""
+    shared = _shared_patterns(benchmark, window, max_benchmark_chars)
+
+    def clean(text: pd.Series) -> pd.Series:
+        return pd.Series([not len(shared.value.find(normal_words(t))[0]) for t in text], dtype=bool)
+
+    return docs.filter(F.pandas_udf(clean, "boolean")("text"))
+
+
 def find_benchmark_passages(
     docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, max_benchmark_chars: int = MAX_BENCHMARK_CHARS
 ) -> DataFrame:
@@ -103,12 +125,7 @@ def find_benchmark_passages(
     each for itself, and further columns of either table are ignored. The test items go to every
     task, so a benchmark of more than `max_benchmark_chars` characters is refused.
     """
-    spark = docs.sparkSession
-    size = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
-    if size > max_benchmark_chars:
-        raise ValueError(f"the benchmark has {size} characters; the automaton may take {max_benchmark_chars}")
-    items = [tuple(r) for r in benchmark.select(F.col("item_id").cast("string"), "text").distinct().collect()]
-    shared = spark.sparkContext.broadcast(Patterns(items, window))
+    shared = _shared_patterns(benchmark, window, max_benchmark_chars)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         patterns = shared.value

@@ -227,6 +227,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     return found.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
+def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of `docs`, with all their columns, without those that near_duplicates doesn't keep."""
+    dropped = near_duplicates(docs, width, percent).filter(~F.col("kept")).select("doc_id").distinct()
+    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+
+
 def duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     """The group of every document whose sets of three-word shingles overlap by 85%."""
     return near_duplicates(table(spark, tables, "documents"), width=3, percent=85)

@@ -14,7 +14,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowcube.llm.store import saved, table
@@ -200,6 +200,22 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return measured.mapInPandas(score, "doc_id long, score double, predicted int")
 
 
+def keep_good(docs: DataFrame, labels: DataFrame, learn: Column) -> DataFrame:
+    """The rows of `docs`, with all their columns, that score 0.5 or more after learning as in score_quality.
+
+    `learn` is a condition on the columns of `docs`.
+    """
+    known = labels.select(F.col("doc_id").cast("long"), F.col("label").cast("double")).filter("label in (0, 1)")
+    model = train_quality(saved(measure(docs.filter(learn)).join(known, "doc_id"), "quality-statistics"))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def good(text: pd.Series) -> pd.Series:
+        rows = pa.RecordBatch.from_arrays([pa.array(text, pa.string())], ["text"])
+        return pd.Series(np.concatenate([shared.value.score(text_statistics(t)) >= 0.5 for t in chunks(iter([rows]))] or [np.zeros(0, bool)]))
+
+    return docs.filter(F.pandas_udf(good, "boolean")("text"))
+
+
 def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Quality of every document. A third of them, by a checksum of the id, never teaches the model."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
