@@ -26,6 +26,7 @@ TOKENS = 64
 TREES = 8
 DEPTH = 5
 NODE_ROWS = 400
+ALIKE_SHARE = 0.6
 BLOCK_ROWS = 1_000
 
 _EDGES = np.arange(TOKENS, dtype=np.uint64) << np.uint64(64 - TOKENS.bit_length() + 1)
@@ -108,22 +109,24 @@ def _families(sets: DataFrame, percent: int) -> DataFrame:
     token = lambda seed: F.conv(F.hex(F.substring("tokens", F.pmod(seed, F.lit(TOKENS)).cast("int") * 4 + 1, 4)), 16, 10)
     child = lambda node, salt: F.xxhash64(node, F.lit(salt), token(F.xxhash64(node, F.lit(salt)))).alias("node")
     rows = sets.select(F.explode(F.sequence(F.lit(1), F.lit(TREES))).alias("parent"), "doc_id", "tokens")
-    rows = rows.select(child(F.col("parent"), 0), "doc_id")
+    rows = rows.select(child(F.col("parent"), 0), "doc_id", F.lit(0).cast("long").alias("before"))
     ready = []
     for depth in range(1, DEPTH + 1):
-        sizes = rows.groupBy("node").agg(F.count("*").alias("size")).filter("size > 1")
-        rows = saved(rows.join(sizes, "node"), "tree-nodes")
-        last = depth == DEPTH
-        ready.append(rows if last else rows.filter(F.col("size") <= NODE_ROWS))
-        large = rows.filter(F.col("size") > NODE_ROWS)
-        if last or large.isEmpty():
+        sizes = rows.groupBy("node").agg(F.count("*").alias("size"), F.max("before").alias("before")).filter("size > 1")
+        rows = saved(rows.select("node", "doc_id").join(sizes, "node"), "tree-nodes")
+        # Sets that a branch hardly parts are alike.
+        settled = (F.col("size") <= NODE_ROWS) | (F.col("size") > ALIKE_SHARE * F.col("before")) & (F.col("before") > 0)
+        ready.append(rows if depth == DEPTH else rows.filter(settled))
+        large = rows.filter(~settled)
+        if depth == DEPTH or large.isEmpty():
             break
         branches = large.join(sets.select("doc_id", "tokens"), "doc_id")
-        rows = branches.select("doc_id", F.explode(F.array(child(F.col("node"), 1), child(F.col("node"), 2))).alias("node")).select("node", "doc_id")
+        further = F.explode(F.array(child(F.col("node"), 1), child(F.col("node"), 2))).alias("node")
+        rows = branches.select("doc_id", F.col("size").alias("before"), further)
     nodes = ready[0]
     for more in ready[1:]:
         nodes = nodes.union(more)
-    # A set that has followed DEPTH common tokens into a large node is taken for similar to all others there.
+    # What is still large by now is taken for one family; its full sets are compared all the same.
     crowded = nodes.filter(F.col("size") > NODE_ROWS)
     stars = crowded.join(crowded.groupBy("node").agg(F.min("doc_id").alias("b")), "node").select(F.col("doc_id").alias("a"), "b")
 
@@ -154,7 +157,8 @@ def _confirmed(docs: DataFrame, families: DataFrame, width: int, percent: int) -
     """
     blocks = families.groupBy("root").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
     members = families.join(blocks, "root").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    texts = docs.select("doc_id", "text").join(members.withColumnRenamed("node", "doc_id"), "doc_id")
+    # The members grow with the corpus, so they are never broadcast.
+    texts = docs.select("doc_id", "text").join(members.withColumnRenamed("node", "doc_id").hint("merge"), "doc_id")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunks(batches):

@@ -180,7 +180,7 @@ def _resolve(docs: DataFrame, compared: DataFrame, span: int, core: int) -> Data
     asked = compared.filter(F.col("kind") != _REPEATED).groupBy("doc", tag.alias("tag")).agg(
         F.collect_list("anchor").alias("anchors"), F.collect_list(F.col("place") * 4 + F.col("kind")).alias("places")
     )
-    texts = docs.join(asked, ["doc", "tag"])
+    texts = docs.join(asked.hint("merge"), ["doc", "tag"])  # grows with the corpus: never broadcast
     kinds = pa.schema([("anchor", pa.int64()), ("doc", pa.int64()), ("place", pa.int64()), ("around", pa.binary())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -264,7 +264,7 @@ def remove_repeats(docs: DataFrame, span: int = SPAN, core: int = CORE) -> DataF
     spans = whole.filter(F.col("end") - F.col("start") >= span).union(_resolve(texts, compared, span, core))
     listed = spans.groupBy("doc", "tag").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
     kinds = "n_bytes long, n_removed long, n_spans long, kept_sha256 string, text string"
-    return own.join(listed, ["doc", "tag"], "left").select("row", F.pandas_udf(_cut, kinds)("text", "starts", "ends").alias("cut"))
+    return own.join(listed.hint("merge"), ["doc", "tag"], "left").select("row", F.pandas_udf(_cut, kinds)("text", "starts", "ends").alias("cut"))
 
 
 def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
