@@ -21,12 +21,6 @@ def scale_amount(amount: Column | str, scale: int = rules.AMOUNT_SCALE) -> Colum
     return F.round(known * F.lit(float(scale)), 2).cast(MONEY)
 
 
-def to_cents(amount: Column | str) -> Column:
-    """A decimal(24,2) money value as a whole number of cents (exact)."""
-    c = F.col(amount) if isinstance(amount, str) else amount
-    return (c.cast(MONEY) * F.lit(100)).cast("long")
-
-
 def from_cents(cents: Column | str) -> Column:
     """A whole number of cents as decimal(24,2) money (exact)."""
     c = F.col(cents) if isinstance(cents, str) else cents
@@ -44,17 +38,25 @@ def scaled_cents(amount: Column | str, scale: int = rules.AMOUNT_SCALE) -> Colum
     return F.round(F.round(known * F.lit(float(scale)), 2) * F.lit(100.0)).cast("long")
 
 
+def _parts_sum(high: Column, low: Column) -> Column:
+    """Money from the sums of 10**9 cents and of the cents beyond; 0 when all are NULL."""
+    whole = F.sum(high).cast("decimal(22,0)") * F.lit(Decimal(10**7))
+    return F.coalesce((whole + from_cents(F.sum(low))).cast(MONEY), F.lit(0).cast(MONEY))
+
+
 def cents_sum(cents: Column | str) -> Column:
-    """Sum of whole cents as decimal(24,2) money, 0 when all are NULL."""
-    return F.coalesce(from_cents(F.sum(cents)), F.lit(0).cast(MONEY))
+    """Sum of whole cents as decimal(24,2) money, 0 when all are NULL. See `money_sum`."""
+    c = F.col(cents) if isinstance(cents, str) else cents
+    return _parts_sum(F.call_function("div", c, F.lit(10**9)), c % F.lit(10**9))
 
 
 def money_sum(amount: Column | str) -> Column:
     """Sum of a money column that skips NULLs, is 0 when all are NULL, and stays decimal(24,2).
 
-    The sum runs over whole cents in a 64-bit integer buffer, which keeps the
-    aggregation in generated code (a decimal(24,2) buffer needs arbitrary-precision
-    objects); it is exact, and overflow (above 92 quadrillion dollars) raises an error
-    under ANSI mode instead of wrapping.
+    The sum runs over two 64-bit integers, units of 10**9 cents and the cents beyond, which
+    keeps the aggregation in generated code (a decimal(24,2) buffer needs arbitrary-precision
+    objects). It is exact for all that the result type holds.
     """
-    return F.coalesce(from_cents(F.sum(to_cents(amount))), F.lit(0).cast(MONEY))
+    c = (F.col(amount) if isinstance(amount, str) else amount).cast(MONEY)
+    unit = F.lit(Decimal(10**7))
+    return _parts_sum(F.call_function("div", c, unit), ((c % unit) * F.lit(100)).cast("long"))

@@ -25,7 +25,7 @@ from flowcube import rules
 from flowcube.functions import money_sum, recode_region, sector_band
 from flowcube.operators.clean import distinct_aliases
 from flowcube.operators.joins import lookup
-from flowcube.schemas import CUBE_COLUMNS
+from flowcube.schemas import CUBE_COLUMNS, MONEY
 
 _FLAG_COLUMNS = ("donor_multilat", "donor_private", "donor_eu", "donor_bilat")
 _DETAIL_KEYS = ("year", "flow", "sectorcode", "sectorname")
@@ -85,10 +85,9 @@ def cube_rows(enriched: DataFrame, excluded: Sequence[str] = rules.NON_COUNTRY_R
     """All four quadrants in one pass over the enriched flows and one shuffle.
 
     Each flow is fanned out to its recipient levels and donor levels; its own country
-    and donor pair (quadrant 0, 0) is keyed by a row id so it is never merged with an
-    equal row, while every other combination is summed. The id is unique within a
-    run (partition index and position), which is all a key needs; it is dropped
-    from the output.
+    and donor pair (quadrant 0, 0) keeps its amounts as part of the key, so that only equal
+    rows meet there. They are counted and repeated afterwards, which gives the same rows
+    however often and in whatever order a task runs. Every other combination is summed.
     """
     fanned = enriched.select(
         *_DETAIL_KEYS,
@@ -96,9 +95,8 @@ def cube_rows(enriched: DataFrame, excluded: Sequence[str] = rules.NON_COUNTRY_R
         "disb",
         "donor_display_short",
         *_FLAG_COLUMNS,
-        F.monotonically_increasing_id().alias("__row"),
         F.explode(_recipient_levels(excluded)).alias("r"),
-    ).select(*_DETAIL_KEYS, "commit", "disb", "__row", "r", F.explode(_donor_levels()).alias("d"))
+    ).select(*_DETAIL_KEYS, "commit", "disb", "r", F.explode(_donor_levels()).alias("d"))
     detail = (F.col("r.agg") == 0) & (F.col("d.agg") == 0)
     summed = fanned.groupBy(
         F.col("r.name").alias("recipient_display_short"),
@@ -108,17 +106,19 @@ def cube_rows(enriched: DataFrame, excluded: Sequence[str] = rules.NON_COUNTRY_R
         F.col("d.agg").alias("donoragg"),
         *[F.when(~detail, F.col(f"d.{c}")).alias(c) for c in _FLAG_COLUMNS],
         *_DETAIL_KEYS,
-        F.when(detail, F.col("__row")).alias("__row"),
-    ).agg(money_sum("commit").alias("commit"), money_sum("disb").alias("disb"))
-    return summed.select(
+        F.when(detail, F.struct("commit", "disb")).alias("own"),
+    ).agg(money_sum("commit").alias("commit"), money_sum("disb").alias("disb"), F.count(F.lit(1)).alias("times"))
+    amount = lambda name: F.when(F.col("own").isNotNull(), F.coalesce(F.col(f"own.{name}"), F.lit(0))).otherwise(F.col(name))
+    copies = F.when(F.col("own").isNotNull(), F.col("times").cast("int")).otherwise(1)
+    return summed.withColumn("copy", F.explode(F.sequence(F.lit(1), copies))).select(
         "recipient_display_short",
         "recipient_iso",
         "donor_display_short",
         *_DETAIL_KEYS,
         "recipientagg",
         "donoragg",
-        "commit",
-        "disb",
+        amount("commit").cast(MONEY).alias("commit"),
+        amount("disb").cast(MONEY).alias("disb"),
     )
 
 

@@ -18,12 +18,12 @@ _TX_COLUMNS = tuple(f.name for f in schemas.TRANSACTIONS.fields)
 def latest_versions(transactions: DataFrame) -> DataFrame:
     """One row per record_id: its version with the greatest reported_at, columns unchanged.
 
-    An aggregation (max_by) rather than a sort per record, so it combines partially
-    before the shuffle.
+    The rows are dealt out by record first, so that both steps of the aggregation use one sort.
     """
     payload = F.struct(*[F.col(c) for c in _TX_COLUMNS])
     return (
-        transactions.groupBy("record_id")
+        transactions.repartition("record_id")
+        .groupBy("record_id")
         .agg(F.max_by(payload, F.col("reported_at")).alias("__v"))
         .select(*[F.col(f"__v.{c}").alias(c) for c in _TX_COLUMNS])
     )

@@ -21,12 +21,12 @@ def alias_links(aliases: DataFrame) -> DataFrame:
     )
 
 
-def reachable(links: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def reachable(links: DataFrame) -> DataFrame:
     """Every (spelling, node, hops) with node reachable from spelling in `hops` >= 1 links, fewest hops."""
     reach = links.select(F.col("src").alias("spelling"), F.col("dst").alias("node"), F.lit(1).alias("hops"))
     reach = reach.checkpoint()
     frontier = reach
-    for _ in range(max_rounds):
+    while True:
         step = frontier.join(links, frontier["node"] == links["src"]).select(
             "spelling", F.col("dst").alias("node"), (F.col("hops") + 1).alias("hops")
         )
@@ -40,7 +40,6 @@ def reachable(links: DataFrame, max_rounds: int = 10_000) -> DataFrame:
             return reach
         reach = reach.unionByName(fresh).checkpoint()
         frontier = fresh
-    raise RuntimeError(f"alias chains did not settle within {max_rounds} rounds")
 
 
 def resolve_chains(aliases: DataFrame) -> DataFrame:

@@ -152,6 +152,7 @@ def with_donor_rank(cube: DataFrame, order: DataFrame, name: str = "donor_rank")
 def sort_cube_by_donor(cube: DataFrame, order: DataFrame) -> DataFrame:
     """The cube as the dashboard loads it: rows with their donor rank, sorted by that rank.
 
-    The sort is a range-partitioned global sort, so it scales with the cube.
+    The global sort is range-partitioned. Year, recipient and the rest of the key after the rank
+    let it split the rows of a large donor such as World.
     """
-    return with_donor_rank(cube, order).orderBy("donor_rank")
+    return with_donor_rank(cube, order).orderBy("donor_rank", "year", "recipient_display_short", "flow", "sectorname")

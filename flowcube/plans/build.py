@@ -3,8 +3,8 @@
 `run_build` writes every output of one build into a folder (see
 `flowcube.sources.cube_store` for the layout). Stages are handed on through written
 tables: the cube is built from the saved flows, and the donor order from the saved
-flags and cube, so a lost executor only recomputes the stage it was in and a rerun
-after a stop replaces every output.
+flags and cube, so a lost executor only recomputes the stage it was in. Readers see a
+build or refresh when all of it is saved; a stopped one changes nothing.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowcube import rules
+from flowcube import rules, schemas
 from flowcube.functions import money_sum
 from flowcube.operators import clean as clean_ops
 from flowcube.operators.cube import assemble_cube
@@ -23,7 +23,6 @@ from flowcube.operators.ordering import sort_cube_by_donor
 from flowcube.operators.quality import dimension_problems, require_clean_dimensions
 from flowcube.plans.frames import cube_frames
 from flowcube.sources import cube_store as store
-from flowcube.sources.exchange import export_cube_csv as export_csv
 from flowcube.sources.tables import Inputs, load_inputs
 from flowcube.workspace import run_folder
 
@@ -50,22 +49,28 @@ def _flag_rows(flows: DataFrame) -> DataFrame:
     return flows.select("donor_display_short", "multilat", "private", "year").distinct()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def _rebuilt(
+    spark: SparkSession, inputs: Inputs, folder: str, flows: dict, year_floor: int | None
+) -> store.Manifest:
+    """Save the cube rows and donor flags that the saved `flows` (year to version) give."""
+    saved = store.read_years(spark, folder, store.FLOWS, flows, schemas.FLOWS)
+    recent = saved.filter(F.col("year") > year_floor) if year_floor is not None else saved
+    return {
+        store.FLOWS: flows,
+        store.CUBE: store.save_years(cube_from_flows(recent, inputs, year_floor), folder, store.CUBE),
+        store.DONOR_FLAGS: store.save_years(_flag_rows(saved), folder, store.DONOR_FLAGS),
+    }
 
 
-def _finish(spark: SparkSession, inputs: Inputs, folder: str, export: bool = True) -> None:
-    """Rebuild the donor order, the report and the CSV export from the saved tables."""
-    if not _exists(spark, store.part(folder, store.CUBE)):
-        return
-    cube = store.read_cube(spark, folder)
-    order = donor_order_op(store.read_donor_flags(spark, folder), cube)
-    store.write_table(order, store.part(folder, store.DONOR_ORDER))
-    store.write_table(build_report(cube), store.part(folder, store.REPORT))
-    if export:
-        export_csv(cube, store.part(folder, store.CSV))
+def _finish(spark: SparkSession, folder: str, state: store.Manifest) -> None:
+    """Rebuild the donor order and the report for the new state, then switch to it."""
+    cube = store.read_years(spark, folder, store.CUBE, state[store.CUBE], schemas.CUBE)
+    flags = store.read_years(spark, folder, store.DONOR_FLAGS, state[store.DONOR_FLAGS], schemas.DONOR_FLAGS)
+    state = state | {
+        store.DONOR_ORDER: store.save_table(donor_order_op(flags, cube), folder, store.DONOR_ORDER),
+        store.REPORT: store.save_table(build_report(cube), folder, store.REPORT),
+    }
+    store.switch(spark, folder, state)
 
 
 def run_build(
@@ -84,16 +89,8 @@ def run_build(
         require_clean_dimensions(
             dimension_problems(inputs.aliases, inputs.country_years, crosswalk_op(inputs.map_shapes, inputs.aliases))
         )
-    flows = clean_ops.clean_flows(inputs.transactions, inputs.aliases)
-    store.write_partitioned(flows, store.part(folder, store.FLOWS))
-    saved = store.read_flows(spark, folder)
-    if year_floor is not None:
-        saved_recent = saved.filter(F.col("year") > year_floor)
-    else:
-        saved_recent = saved
-    store.write_partitioned(cube_from_flows(saved_recent, inputs, year_floor), store.part(folder, store.CUBE))
-    store.write_partitioned(_flag_rows(saved), store.part(folder, store.DONOR_FLAGS))
-    _finish(spark, inputs, folder)
+    flows = store.save_years(clean_ops.clean_flows(inputs.transactions, inputs.aliases), folder, store.FLOWS)
+    _finish(spark, folder, _rebuilt(spark, inputs, folder, flows, year_floor))
     return folder
 
 
@@ -112,22 +109,16 @@ def rewrite_years(
     years: list[int | None],
     folder: str,
     year_floor: int | None = rules.YEAR_FLOOR,
-    export: bool = True,
 ) -> None:
-    """Replace the flows, flags and cube partitions of `years` from their new `flows`.
+    """Replace everything saved for `years` by what their new `flows` give.
 
-    Only those year partitions are rewritten (each swapped in at job commit); the
-    donor order, report and CSV export are then rebuilt over the whole saved cube.
-    A year whose flows all sum to zero writes no rows and keeps its old partitions.
+    Other years keep their files. A year that has no flows left, because all of them cancel
+    out, disappears.
     """
-    store.write_partitioned(flows, store.part(folder, store.FLOWS), only_written_years=True)
-    saved = store.read_flows(spark, folder).filter(_in_years(years))
-    recent = saved.filter(F.col("year") > year_floor) if year_floor is not None else saved
-    store.write_partitioned(
-        cube_from_flows(recent, inputs, year_floor), store.part(folder, store.CUBE), only_written_years=True
-    )
-    store.write_partitioned(_flag_rows(saved), store.part(folder, store.DONOR_FLAGS), only_written_years=True)
-    _finish(spark, inputs, folder, export)
+    new = _rebuilt(spark, inputs, folder, store.save_years(flows, folder, store.FLOWS), year_floor)
+    old = store.current(spark, folder)
+    kept = {table: {y: v for y, v in old.get(table, {}).items() if y not in years} for table in new}
+    _finish(spark, folder, {table: kept[table] | new[table] for table in new})
 
 
 def refresh_years(
@@ -142,8 +133,8 @@ def refresh_years(
     `inputs.transactions` must hold every delivery so far, the new ones included. Cube
     rows of a year depend only on transactions of that year, so only the years that
     occur among the new rows are recomputed, from all transactions of those years, and
-    only their partitions are replaced; other partitions are left as they were.
-    Rerunning after a stop gives the same folder. Returns the refreshed years.
+    only they are replaced; the files of other years are left as they were.
+    Rerunning after a stop gives the same cube. Returns the refreshed years.
     """
     years = store.year_list(new_transactions)
     if not years:
@@ -219,7 +210,7 @@ def cube_by_donor_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cube_build_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and money per quadrant and year of a build, as saved beside the cube."""
     folder = run_build(spark, load_inputs(spark, tables_dir), run_folder(spark, "cube-build"))
-    return spark.read.parquet(store.part(folder, store.REPORT)).select(
+    return store.read_table(spark, folder, store.REPORT).select(
         "recipientagg", "donoragg", "year", "rows", "commit", "disb"
     )
 

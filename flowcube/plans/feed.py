@@ -39,45 +39,38 @@ def approx_commitment_quantiles(spark: SparkSession, tables_dir: str) -> DataFra
     return feed_ops.commitment_quantiles(_transactions(spark, tables_dir))
 
 
-def merge_deliveries(spark: SparkSession, deliveries: DataFrame, folder: str) -> DataFrame:
-    """Merge deliveries into a current-state table, one reporting year (UTC) at a time.
-
-    The table is merged on read. Merging a batch writes only that batch, reduced to
-    its newest version per record, as the slice `delivery_year=Y` of the Parquet folder
-    (dynamic partition overwrite), so a merge costs the size of its batch, not the size
-    of the table, and re-merging a batch replaces its own slice and changes nothing.
-    The current state is the newest version per record_id across all slices (one
-    aggregation that combines partially before its shuffle), so a batch that arrives
-    late never replaces a newer version. Batches are merged in ascending order of
-    reporting year, and every merge leaves a readable table.
-    """
-    year = utc_year("reported_at")
-    years = [
-        r[0] for r in deliveries.select(year.alias("y")).distinct().orderBy(F.col("y").asc_nulls_first()).collect()
-    ]
-    for batch_year in years:
-        batch = deliveries.filter(year.eqNullSafe(F.lit(batch_year)))
-        merge_batch_into(feed_ops.latest_versions(batch).withColumn("delivery_year", F.lit(batch_year).cast("int")), folder)
-    return current_state(spark, folder)
+def merge_deliveries(deliveries: DataFrame, folder: str) -> None:
+    """Merge deliveries, whole or in parts, into the current-state table in `folder`.
 
-
-def merge_batch_into(batch: DataFrame, folder: str) -> None:
-    """Write one delivery batch (with its `delivery_year`) as its slice of the state table."""
-    (
-        batch.write.option("partitionOverwriteMode", "dynamic")
-        .mode("overwrite")
-        .partitionBy("delivery_year")
-        .parquet(folder)
+    The table is merged on read. A merge reads its deliveries once and adds them, reduced to
+    the newest version of each record and reporting year (UTC), as new files beside the
+    earlier ones. Nothing is replaced, so parts of one year may arrive in any order, and what
+    arrives twice or late never wins over a newer version (see `current_state`).
+    """
+    year = utc_year("reported_at").alias("delivery_year")
+    payload = F.struct(*_ALL_COLUMNS)
+    newest = (
+        deliveries.repartition("record_id")
+        .groupBy("record_id", year)
+        .agg(F.max_by(payload, F.col("reported_at")).alias("newest"))
+        .select("newest.*", "delivery_year")
     )
+    newest.write.mode("append").partitionBy("delivery_year").parquet(folder)
 
 
 def current_state(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per record_id: its newest version across every merged batch."""
+    """One row per record_id: its newest version across all merged deliveries."""
     layout = T.StructType([*schemas.TRANSACTIONS.fields, T.StructField("delivery_year", T.IntegerType())])
-    slices = spark.read.schema(layout).parquet(folder)
-    return feed_ops.latest_versions(slices.drop("delivery_year"))
+    return feed_ops.latest_versions(spark.read.schema(layout).parquet(folder).drop("delivery_year"))
+
+
+def compact_state(spark: SparkSession, folder: str, target: str) -> None:
+    """Write the current state of `folder` to the new folder `target`, with one row per record, to merge into from now on."""
+    merge_deliveries(current_state(spark, folder), target)
 
 
 def upsert_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current state of every record after merging all deliveries in arrival order."""
-    return merge_deliveries(spark, _transactions(spark, tables_dir), run_folder(spark, "transactions-state"))
+    """The current state of every record after merging all deliveries."""
+    folder = run_folder(spark, "transactions-state")
+    merge_deliveries(_transactions(spark, tables_dir), folder)
+    return current_state(spark, folder)

@@ -94,6 +94,43 @@ def commitment_vs_disbursement(spark: SparkSession, tables_dir: str) -> DataFram
     )
 
 
+def payout_ratio(totals: DataFrame) -> DataFrame:
+    """Disbursements over commitments of `totals` (funder, year, commit, disb); NULL where nothing was committed."""
+    ratio = F.when(F.col("commit") != 0, F.col("disb").cast("double") / F.col("commit").cast("double"))
+    return totals.select("funder", "year", ratio.alias("ratio"))
+
+
+def disbursement_ratio_by_funder(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of its yearly commitments each funder paid out."""
+    return payout_ratio(commitment_vs_disbursement(spark, tables_dir))
+
+
+def concentration(cube: DataFrame) -> DataFrame:
+    """Per recipient and year, the largest single donor's share of commitments and the sum of all squared shares.
+
+    Only donors with a positive sum count. Without any, the three results are NULL. On ties the
+    first donor by name is the largest.
+    """
+    keys = ["recipient_display_short", "year"]
+    single = cube.filter((F.col("donoragg") == 0) & F.col("donor_display_short").isNotNull())
+    donors = single.groupBy(*keys, "donor_display_short").agg(money_sum("commit").alias("amount"))
+    positive = F.when(F.col("amount") > 0, F.col("amount"))
+    totals = donors.select(*keys, "donor_display_short", positive.alias("amount")).withColumn(
+        "share", F.col("amount").cast("double") / F.sum("amount").over(Window.partitionBy(*keys)).cast("double")
+    )
+    by_amount = F.when(F.col("amount").isNotNull(), F.struct((-F.col("amount")).alias("a"), F.col("donor_display_short").alias("d")))
+    return totals.groupBy(*keys).agg(
+        F.min_by("donor_display_short", by_amount).alias("top_donor"),
+        F.max("share").alias("top_share"),
+        F.sum(F.col("share") * F.col("share")).alias("hhi"),
+    )
+
+
+def donor_concentration_by_recipient(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each recipient depends on one donor, year by year."""
+    return concentration(_frames(spark, tables_dir).cube)
+
+
 def funder_total_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total commitments of every funder over all cube years, with the money label."""
     return (

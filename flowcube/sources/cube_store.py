@@ -1,17 +1,24 @@
-"""The saved cube: Parquet partitioned by year, with its companion tables.
+"""The saved cube: Parquet by year, with its companion tables, switched from one state to the next as a whole.
 
-Layout of a cube folder:
+Every write goes to a new version folder `<table>/<version>/`, and nothing that a reader may
+be using is changed. A manifest then says which version holds each year of each table. It is one
+file, so a reader sees all of a build or refresh or nothing of it, and a stopped job leaves
+the last state as it was.
 
-* `cube/`        cube rows, partitioned by `year`, sorted by year and donor in each file
-* `flows/`       summed flows of every year (the incremental state), partitioned by `year`
-* `donor_flags/` distinct donor class flags per year, partitioned by `year`
+Tables of a cube folder:
+
+* `cube/`        cube rows by `year`, sorted by year and donor in each file
+* `flows/`       summed flows of every year (the incremental state), by `year`
+* `donor_flags/` distinct donor class flags per year, by `year`
 * `donor_order/` display rank of every donor label
 * `report/`      rows and money per quadrant and year of the last build
-* `csv/`         the CSV export of the cube
 """
 
 from __future__ import annotations
 
+import uuid
+from collections import defaultdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,60 +30,99 @@ FLOWS = "flows"
 DONOR_FLAGS = "donor_flags"
 DONOR_ORDER = "donor_order"
 REPORT = "report"
-CSV = "csv"
+
+MANIFESTS = "manifests"
+MANIFEST_SCHEMA = "table string, year int, version string, number int"
+
+# For each table, the version that holds each year; a table that isn't split by year has one entry, None.
+Manifest = dict[str, dict[int | None, str]]
 
 
 def part(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}"
 
 
-def write_partitioned(df: DataFrame, path: str, only_written_years: bool = False) -> None:
-    """Write `df` partitioned by year.
+def exists(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
-    By default the whole folder is replaced. With `only_written_years`, only the year
-    partitions present in `df` are replaced (dynamic partition overwrite): Spark stages
-    the new files and swaps each written partition in at job commit, and every other
-    partition is left untouched. Rerunning either form gives the same folder, never appended duplicates.
-    """
-    order = [c for c in ("year", "donor_display_short", "recipient_display_short") if c in df.columns]
-    writer = (
-        # Range partitioning on (year, donor, recipient) keeps each file to a contiguous,
-        # sampled-to-equal-size slice of one or two years, so a big year is written by
-        # many tasks and a hot donor such as World is split across files.
-        df.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .write.option("partitionOverwriteMode", "dynamic" if only_written_years else "static")
-        .mode("overwrite")
-        .partitionBy("year")
-    )
-    writer.parquet(path)
+
+def _manifests(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(MANIFEST_SCHEMA).parquet(part(folder, MANIFESTS))
+
+
+def _last_number(spark: SparkSession, folder: str) -> int:
+    if not exists(spark, part(folder, MANIFESTS)):
+        return -1
+    last = _manifests(spark, folder).agg(F.max("number")).first()[0]
+    return -1 if last is None else last
 
 
-def read_partitioned(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a year-partitioned folder back with its declared schema and column order."""
-    return conform(spark.read.schema(schema).parquet(path), schema)
+def current(spark: SparkSession, folder: str) -> Manifest:
+    """The versions that make up the saved state; empty before the first build."""
+    number, out = _last_number(spark, folder), defaultdict(dict)
+    if number >= 0:
+        for r in _manifests(spark, folder).filter(F.col("number") == number).collect():
+            out[r.table][r.year] = r.version
+    return dict(out)
+
+
+def switch(spark: SparkSession, folder: str, manifest: Manifest) -> None:
+    """Make `manifest` the saved state, by adding one file."""
+    number = _last_number(spark, folder) + 1
+    rows = [(table, year, version, number) for table, years in manifest.items() for year, version in years.items()]
+    state = spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1)
+    state.write.mode("append").partitionBy("number").parquet(part(folder, MANIFESTS))
+
+
+def save_years(df: DataFrame, folder: str, table: str) -> dict[int | None, str]:
+    """Write `df` by year as a new version of `table`; returns the years that have rows."""
+    version = uuid.uuid4().hex[:12]
+    path = part(folder, f"{table}/{version}")
+    order = [c for c in ("year", "donor_display_short", "recipient_display_short") if c in df.columns]
+    # Range partitioning on (year, donor, recipient) keeps each file to a contiguous,
+    # sampled-to-equal-size slice of one or two years, so a big year is written by
+    # many tasks and a hot donor such as World is split across files.
+    df.repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy("year").parquet(path)
+    return {year: version for year in year_list(df.sparkSession.read.schema(df.schema).parquet(path))}
+
+
+def save_table(df: DataFrame, folder: str, table: str) -> dict[int | None, str]:
+    """Write a small table that isn't split by year as a new version."""
+    version = uuid.uuid4().hex[:12]
+    df.write.parquet(part(folder, f"{table}/{version}"))
+    return {None: version}
+
+
+def read_years(spark: SparkSession, folder: str, table: str, years: dict[int | None, str], schema) -> DataFrame:
+    """The rows of the given years, each from its version, with the declared schema and column order."""
+    by_version = defaultdict(list)
+    for year, version in years.items():
+        name = "__HIVE_DEFAULT_PARTITION__" if year is None else year
+        by_version[part(folder, f"{table}/{version}")].append(f"year={name}")
+    out = None
+    for base, names in by_version.items():
+        own = spark.read.schema(schema).option("basePath", base).parquet(*(f"{base}/{n}" for n in names))
+        own = conform(own, schema)
+        out = own if out is None else out.union(own)
+    return spark.createDataFrame([], schema) if out is None else out
 
 
 def read_cube(spark: SparkSession, folder: str) -> DataFrame:
-    """The saved cube; a filter on `year` reads only those year partitions."""
-    return read_partitioned(spark, part(folder, CUBE), schemas.CUBE)
+    """The saved cube; a filter on `year` reads only that year's files."""
+    return read_years(spark, folder, CUBE, current(spark, folder).get(CUBE, {}), schemas.CUBE)
 
 
 def read_flows(spark: SparkSession, folder: str) -> DataFrame:
-    return read_partitioned(spark, part(folder, FLOWS), schemas.FLOWS)
+    return read_years(spark, folder, FLOWS, current(spark, folder).get(FLOWS, {}), schemas.FLOWS)
 
 
-def read_donor_flags(spark: SparkSession, folder: str) -> DataFrame:
-    return read_partitioned(spark, part(folder, DONOR_FLAGS), schemas.DONOR_FLAGS)
+def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    return spark.read.parquet(part(folder, f"{table}/{current(spark, folder)[table][None]}"))
 
 
 def read_donor_order(spark: SparkSession, folder: str) -> DataFrame:
-    return conform(spark.read.schema(schemas.DONOR_ORDER).parquet(part(folder, DONOR_ORDER)), schemas.DONOR_ORDER)
-
-
-def write_table(df: DataFrame, path: str) -> None:
-    """Replace a small unpartitioned table."""
-    df.write.mode("overwrite").parquet(path)
+    return conform(read_table(spark, folder, DONOR_ORDER), schemas.DONOR_ORDER)
 
 
 def year_list(df: DataFrame) -> list[int | None]:

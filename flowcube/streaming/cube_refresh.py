@@ -1,7 +1,7 @@
 """Streaming cube maintenance: keep a saved cube current as transactions arrive.
 
-Each micro-batch saves its delivery sums, then rewrites only the flows, donor flags
-and cube partitions of the years it touched (from all deliveries of those years) and
+Each micro-batch saves its delivery sums, then replaces only the flows, donor flags
+and cube rows of the years it touched (from all deliveries of those years) and
 rebuilds the donor order over the saved tables. After every delivery has arrived,
 the saved cube equals a full batch build over the same transactions.
 """
@@ -38,7 +38,7 @@ def start(
         if not years:
             return
         flows = name_flows(deltas.flows_of_years(spark, delta_path, years), inputs.aliases)
-        rewrite_years(spark, inputs, flows, years, folder, year_floor, export=False)
+        rewrite_years(spark, inputs, flows, years, folder, year_floor)
 
     writer = transactions.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 minutes")

@@ -1,10 +1,8 @@
 """Streaming answers to dashboard requests against the saved cube.
 
-Requests are de-duplicated by request_id within an event-time watermark on
-`requested_at` (a client retry repeats the whole row, so its copy falls inside the
-watermark and is dropped while the de-duplication state stays bounded). Each
-micro-batch's answers are written as their own slice `batch=N` of the answers table,
-replaced on a replay, so a restart never answers a request twice.
+Every request is answered once, however late it or a retry of it arrives: each micro-batch
+leaves out the request ids that earlier ones have answered. A micro-batch's ids and answers are
+slices `batch=N` of two tables, replaced on a replay, so a restart never answers a request twice.
 """
 
 from __future__ import annotations
@@ -15,25 +13,27 @@ from pyspark.sql import functions as F
 from flowcube.operators.selections import request_trends
 
 ANSWER_SCHEMA = "request_id bigint, year int, totalaid decimal(24,2), amtlbl string, batch bigint"
+ANSWERED_SCHEMA = "request_id bigint, batch bigint"
 
 
-def start(
-    requests: DataFrame,
-    cube: DataFrame,
-    folder: str,
-    checkpoint: str,
-    watermark: str = "1 day",
-    available_now: bool = True,
-):
+def start(requests: DataFrame, cube: DataFrame, folder: str, checkpoint: str, available_now: bool = True):
     """Start answering a stream of requests with yearly trends; returns the StreamingQuery."""
-    answers = f"{folder.rstrip('/')}/answers"
-    unique = requests.withWatermark("requested_at", watermark).dropDuplicatesWithinWatermark(["request_id"])
+    answers, answered = (f"{folder.rstrip('/')}/{name}" for name in ("answers", "answered"))
 
-    def answer(batch: DataFrame, batch_id: int) -> None:
-        out = request_trends(cube, batch).withColumn("batch", F.lit(batch_id).cast("long"))
-        out.write.option("partitionOverwriteMode", "dynamic").mode("overwrite").partitionBy("batch").parquet(answers)
+    def save(rows: DataFrame, batch_id: int, path: str) -> None:
+        rows = rows.withColumn("batch", F.lit(batch_id).cast("long"))
+        rows.write.option("partitionOverwriteMode", "dynamic").mode("overwrite").partitionBy("batch").parquet(path)
 
-    writer = unique.writeStream.foreachBatch(answer).option("checkpointLocation", checkpoint)
+    def answer(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        new = batch.dropDuplicates(["request_id"])
+        if batch_id > 0:
+            before = spark.read.schema(ANSWERED_SCHEMA).parquet(answered).filter(F.col("batch") < batch_id)
+            new = new.join(before.select("request_id"), "request_id", "left_anti")
+        save(request_trends(cube, new), batch_id, answers)
+        save(new.select("request_id"), batch_id, answered)
+
+    writer = requests.writeStream.foreachBatch(answer).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 

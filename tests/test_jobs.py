@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 import golden
 from compare import rows_of_spark
 from flowcube import schemas
-from flowcube.operators import feed, graph
+from flowcube.functions import amounts
+from flowcube.operators import clean, feed, graph
 from flowcube.operators.quality import DimensionError
 from flowcube.plans import build, exchange, feed as feed_plans, model, names, reports
+from flowcube.sources import cube_store as store
 from flowcube.sources import exchange as csv_io
 from flowcube.sources.tables import MissingColumnsError, conform, read_transactions
 
@@ -202,14 +204,84 @@ def test_donor_order_from_flows_equals_order_from_cube(spark, sf001):
     assert sorted(r for r in ranks if r > 0) == sorted(set(r for r in ranks if r > 0))
 
 
-def test_upsert_merges_on_read_and_remerging_is_a_no_op(spark, sf0001):
-    from flowcube.functions import utc_year
-
+def test_upsert_keeps_every_part_of_a_year(spark, sf0001):
     tx = read_transactions(spark, f"{sf0001}/aid_transactions.parquet", ())
-    folder = _folder(spark, "state")
-    state = feed_plans.merge_deliveries(spark, tx, folder)
-    assert rows_of_spark(state) == rows_of_spark(feed.latest_versions(tx))
-    # Merging an old batch again (a late re-delivery) leaves the state as it was.
-    old = tx.filter(utc_year("reported_at") == 2005)
-    feed_plans.merge_batch_into(feed.latest_versions(old).withColumn("delivery_year", F.lit(2005)), folder)
-    assert rows_of_spark(feed_plans.current_state(spark, folder)) == rows_of_spark(state)
+    want = rows_of_spark(feed.latest_versions(tx))
+    half = F.col("record_id") % 2 == 0
+    for parts in ([half, ~half], [~half, half, half]):
+        folder = _folder(spark, "state")
+        for part in parts:
+            feed_plans.merge_deliveries(tx.filter(part), folder)
+        assert rows_of_spark(feed_plans.current_state(spark, folder)) == want
+    feed_plans.compact_state(spark, folder, f"{folder}-compact")
+    assert spark.read.parquet(f"{folder}-compact").count() == sum(want.values())
+
+
+def _golden_with(spark, more):
+    """The golden inputs, and the same with further transactions."""
+    first = golden.inputs(spark)
+    rows = first.transactions.unionByName(more(first.transactions))
+    return first, type(first)(rows, first.aliases, first.country_years, first.map_shapes)
+
+
+def test_a_year_that_cancels_out_disappears(spark):
+    year = golden.inputs(spark).transactions.filter("year > 1999").agg(F.max("year")).first()[0]
+
+    def against(tx):
+        amounts = {c: -F.col(c) for c in ("usd_commitment_defl", "usd_disbursement_defl")}
+        return tx.filter(F.col("year") == year).withColumns(amounts)
+
+    first, after = _golden_with(spark, against)
+    folder = build.run_build(spark, first, _folder(spark, "cancelled"))
+    before = store.current(spark, folder)
+    assert year in before[store.CUBE]
+    build.refresh_years(spark, after, against(first.transactions), folder)
+    state = store.current(spark, folder)
+    assert year not in state[store.CUBE] and year not in state[store.FLOWS]
+    assert {y: v for y, v in before[store.CUBE].items() if y != year} == state[store.CUBE]
+    full = build.run_build(spark, after, _folder(spark, "full"))
+    assert rows_of_spark(store.read_cube(spark, folder)) == rows_of_spark(store.read_cube(spark, full))
+
+
+def test_a_stopped_refresh_leaves_the_cube_as_it_was(spark, monkeypatch):
+    first, after = _golden_with(spark, lambda tx: tx)
+    folder = build.run_build(spark, first, _folder(spark, "stopped"))
+    want = rows_of_spark(store.read_cube(spark, folder))
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(store, "switch", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            build.refresh_years(spark, after, first.transactions, folder)
+    assert rows_of_spark(store.read_cube(spark, folder)) == want
+
+
+def test_large_sums_are_exact(spark):
+    df = spark.sql("select cast(60000000000000000.01 as decimal(24,2)) x from range(300)")
+    total = df.agg(amounts.money_sum("x"), amounts.cents_sum((F.col("x") * 100).cast("long"))).first()
+    assert list(total) == [Decimal("18000000000000000003.00")] * 2
+    small = spark.sql("select cast(x as decimal(24,2)) x from values (-12345678.90), (0.05), (null) t(x)")
+    assert small.agg(amounts.money_sum("x")).first()[0] == Decimal("-12345678.85")
+
+
+def test_equal_country_rows_stay_apart_in_any_order(spark):
+    inputs = golden.inputs(spark)
+    flows = clean.clean_flows(inputs.transactions, inputs.aliases)
+    doubled = flows.union(flows)
+    want = rows_of_spark(build.cube_from_flows(doubled, inputs))
+    assert rows_of_spark(build.cube_from_flows(doubled.orderBy(F.rand(3)).repartition(5), inputs)) == want
+    once = build.cube_from_flows(flows, inputs).filter("recipientagg = 0 and donoragg = 0").count()
+    assert build.cube_from_flows(doubled, inputs).filter("recipientagg = 0 and donoragg = 0").count() == 2 * once
+
+
+def test_concentration_and_payout_by_hand(spark):
+    # Invented amounts: two donors of 3 and 1, one that took money back, and a recipient without positive sums.
+    rows = [("A", 2001, "x", 0, 3), ("A", 2001, "y", 0, 1), ("A", 2001, "z", 0, -2), ("B", 2001, "x", 0, 0), ("A", 2001, "World", 1, 2),
+            ("C", 2001, "y", 0, 1), ("C", 2001, "x", 0, 1)]
+    cube = spark.createDataFrame(rows, "recipient_display_short string, year int, donor_display_short string, donoragg int, commit int")
+    got = {r[0]: tuple(r[2:]) for r in reports.concentration(cube).collect()}
+    assert got == {"A": ("x", 0.75, 0.625), "B": (None, None, None), "C": ("x", 0.5, 0.5)}
+    totals = spark.createDataFrame([("x", 2001, 4, 5), ("y", 2001, 0, 5)], "funder string, year int, commit int, disb int")
+    assert {r[0]: r[2] for r in reports.payout_ratio(totals).collect()} == {"x": 1.25, "y": None}
