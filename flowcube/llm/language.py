@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowcube.llm.store import table
+from flowcube.llm.store import saved, table
 from flowcube.llm.textbytes import chunks
 
 DIMENSIONS = 1024
@@ -84,7 +84,8 @@ def train_prototypes(labelled: DataFrame, max_sample: int = MAX_SAMPLE) -> dict[
     text, or all where there are fewer.
     """
     rows = labelled.select("text", "lang").filter("lang is not null and text is not null")
-    share = rows.groupBy("lang").agg((F.lit(max_sample * 1e6) / F.count("*")).alias("share"))
+    # Saved, so that Spark knows it is small and doesn't deal out the texts by language.
+    share = saved(rows.groupBy("lang").agg((F.lit(max_sample * 1e6) / F.count("*")).alias("share")), "language-shares")
     chosen = rows.join(share, "lang").filter(F.pmod(F.xxhash64("text", F.lit(5)), F.lit(1_000_000)) < F.col("share"))
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
