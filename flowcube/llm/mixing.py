@@ -8,9 +8,8 @@ within about one document of the target.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -55,49 +54,28 @@ def mix_sources(
     NULL, empty and blank texts have size 0; a source that has no others has target 0. NULL is a
     source of its own, and repeated rows count each. The same rows and seed give the same mix.
 
-    Ranks within a source come from sorted partitions: each numbers its own rows, and the sizes
-    of the partitions before it are added, so no source needs to fit one task.
+    Ranks within a source come from sorted partitions: rows are numbered within their partition,
+    and the sizes of the partitions before it are added, so no source needs to fit one task.
     """
-    sized = docs.select("doc_id", "source", word_count().alias("size"))
-    order = ["source", "size", F.xxhash64("doc_id", F.lit(seed)).alias("tie"), "doc_id"]
-    dealt = sized.repartitionByRange(*(F.col(c) if isinstance(c, str) else c for c in order)).sortWithinPartitions(
-        "source", "size", F.xxhash64("doc_id", F.lit(seed)), "doc_id"
+    order = ("source", "size", "tie", "doc_id")
+    sized = docs.select("doc_id", "source", word_count().alias("size"), F.xxhash64("doc_id", F.lit(seed)).alias("tie"))
+    numbered = sized.repartitionByRange(*order).sortWithinPartitions(*order).select(
+        "doc_id", "source", "size", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("place")
     )
-
-    def numbered(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last, n = None, 0
-        for frame in frames:
-            names = frame["source"].astype(object).where(frame["source"].notna(), None)
-            change = (names != names.shift()) & ~(names.isna() & names.shift().isna())
-            if len(frame):
-                change.iloc[0] = False
-                if names.iloc[0] != last:
-                    last, n = names.iloc[0], 0
-            run = change.cumsum()
-            place = frame.groupby(run).cumcount() + 1
-            place[run == 0] += n
-            n, last = int(place.iloc[-1]) if len(frame) else n, names.iloc[-1] if len(frame) else last
-            yield frame.assign(place=place)
-
-    ranked = saved(
-        dealt.withColumn("part", F.spark_partition_id()).mapInPandas(
-            numbered, f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in sized.schema)}, part int, place long"
-        ),
-        "mix-ranks",
-    )
-    parts = ranked.groupBy("source", "part").agg(F.count("*").alias("n"), F.sum("size").alias("words"))
+    ranked = saved(numbered, "mix-ranks")
+    parts = ranked.groupBy("source", "part").agg(F.min("place").alias("start"), F.count("*").alias("n"), F.sum("size").alias("words"))
     earlier = W.partitionBy("source").orderBy("part").rowsBetween(W.unboundedPreceding, -1)
     parts = parts.withColumn("earlier", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
     targets = source_targets(parts.groupBy("source").agg(F.sum("words").alias("source_size")), weights, max_repeats)
     plan = saved(
         parts.alias("p")
         .join(targets.alias("t"), F.col("p.source").eqNullSafe(F.col("t.source")))
-        .select(F.col("p.source").alias("owner"), F.col("part").alias("in_part"), "earlier", "source_size", "target"),
+        .select(F.col("p.source").alias("owner"), F.col("part").alias("in_part"), "start", "earlier", "source_size", "target"),
         "mix-plan",
     )
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     offset = (F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(4096)) + 0.5) / 4096
-    rank = F.col("place") + F.col("earlier")
+    rank = F.col("place") - F.col("start") + F.col("earlier") + 1
     passed = F.floor(rank * rate + offset) - F.floor((rank - 1) * rate + offset)
     return (
         ranked.join(plan, (F.col("part") == F.col("in_part")) & F.col("source").eqNullSafe(F.col("owner")))
