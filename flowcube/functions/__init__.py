@@ -9,7 +9,6 @@ from flowcube.functions.classes import (
     bilateral_flag,
     class_flag,
     eu_flag,
-    flag_label,
     private_flag,
 )
 from flowcube.functions.geo import override_region, recode_region, sector_band
@@ -23,7 +22,6 @@ __all__ = [
     "cast_year",
     "class_flag",
     "eu_flag",
-    "flag_label",
     "interval_label",
     "money_label",
     "money_sum",

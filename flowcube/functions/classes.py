@@ -53,9 +53,3 @@ def eu_flag(
 def bilateral_flag(multilat: Column | str, private: Column | str) -> Column:
     """1 when neither multilateral nor private, 0 when either is 1 (even if the other is NULL)."""
     return ((_col(multilat) == 0) & (_col(private) == 0)).cast("int")
-
-
-def flag_label(flag: Column | str, label: str) -> Column:
-    """The group label for flag 1, an empty string for any other value, NULL for NULL."""
-    f = _col(flag)
-    return F.when(f == 1, F.lit(label)).when(f != 1, F.lit(""))

@@ -6,26 +6,30 @@ and reported_at, identical rows) and revisions (a later reported_at).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowcube import schemas
+from flowcube import rules, schemas
 from flowcube.functions import money_sum, scale_amount, utc_year
+from flowcube.operators.cube import is_country
+from flowcube.operators.names import resolve_names
 
 _TX_COLUMNS = tuple(f.name for f in schemas.TRANSACTIONS.fields)
 
 
-def latest_versions(transactions: DataFrame) -> DataFrame:
-    """One row per record_id: its version with the greatest reported_at, columns unchanged.
+def latest_versions(transactions: DataFrame, columns: Sequence[str] = _TX_COLUMNS) -> DataFrame:
+    """One row per record_id: `columns` of its version with the greatest reported_at, unchanged.
 
     The rows are dealt out by record first, so that both steps of the aggregation use one sort.
     """
-    payload = F.struct(*[F.col(c) for c in _TX_COLUMNS])
+    payload = F.struct(*[F.col(c) for c in columns])
     return (
         transactions.repartition("record_id")
         .groupBy("record_id")
         .agg(F.max_by(payload, F.col("reported_at")).alias("__v"))
-        .select(*[F.col(f"__v.{c}").alias(c) for c in _TX_COLUMNS])
+        .select(*[F.col(f"__v.{c}").alias(c) for c in columns])
     )
 
 
@@ -143,3 +147,25 @@ def commitment_quantiles(transactions: DataFrame, accuracy: int = 10_000) -> Dat
             F.col("q")[2].alias("p99"),
         )
     )
+
+
+def largest_commitments(transactions: DataFrame, aliases: DataFrame, n: int = 10) -> DataFrame:
+    """The `n` largest single commitments to every country after the year floor, by current record.
+
+    Columns: recipient_display_short, rank, record_id, year, donor_name, project_title, commit.
+    Ties go to the smaller record_id. A spelling with several standard names puts its records
+    in each country's list. Tasks keep their own top `n` before the shuffle.
+    """
+    shown = ("record_id", "year", "donor_name", "project_title")
+    records = latest_versions(transactions, (*shown, "recipient_name", "usd_commitment_defl"))
+    records = records.select(*shown, F.col("recipient_name").alias("raw_name"), scale_amount("usd_commitment_defl").alias("commit"))
+    named = resolve_names(records.filter((F.col("year") > rules.YEAR_FLOOR) & F.col("commit").isNotNull()), aliases)
+    country = F.col("standard_name").alias("recipient_display_short")
+    by_size = Window.partitionBy("recipient_display_short").orderBy(F.col("commit").desc(), "record_id")
+    return (
+        named.filter(is_country(F.col("standard_name")))
+        .select(country, *shown, "commit")
+        .withColumn("rank", F.row_number().over(by_size))
+        .filter(F.col("rank") <= n)
+        .select("recipient_display_short", "rank", *shown, "commit")
+    )

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest number of rows of a lookup side that is broadcast to every task. Lookup
@@ -19,33 +19,9 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-# Checked row counts of lookup sides, keyed by application, semantic plan and input
-# files: a lookup read again from the same files is not counted again, and new or
-# changed files give a new key. A count only ever chooses the join strategy, so it
-# cannot change a result.
-_CHECKED: dict[tuple, int] = {}
-
-
-def checked_rows(df: DataFrame, max_rows: int) -> int:
-    """Row count of `df`, capped at `max_rows + 1`, counted once per plan and input files."""
-    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
-    if key not in _CHECKED:
-        _CHECKED[key] = df.limit(max_rows + 1).count()
-    return _CHECKED[key]
-
-
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """`df` with a broadcast hint if it has at most `max_rows` rows, else unchanged."""
-    return F.broadcast(df) if checked_rows(df, max_rows) <= max_rows else df
-
-
-def null_safe_keys(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]]) -> Column:
-    """Equality of key pairs where NULL equals NULL, as the lookups of the cube define it."""
-    cond = None
-    for lcol, rcol in pairs:
-        c = left[lcol].eqNullSafe(right[rcol])
-        cond = c if cond is None else cond & c
-    return cond
+    """`df` with a broadcast hint if it has at most `max_rows` rows now, else unchanged."""
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
 def lookup(

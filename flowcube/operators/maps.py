@@ -59,9 +59,13 @@ def shape_maps(
     key_cols: Sequence[str] = (),
     colors: Sequence[str] = rules.MAP_COLORS,
     probabilities: Sequence[float] = rules.BREAK_PROBABILITIES,
+    match_null_codes: bool = True,
 ) -> DataFrame:
     """One map row per key and shape: iso_a2, name_long, totalaid, amtlbl, bin, color.
 
+    With `match_null_codes`, shapes without a code show the pooled money of all recipients
+    without one; otherwise they show no data.
+
     `totals` has key columns, recipient_isocc and totalaid; `keys` lists every key that
     needs a map (a key without totals gets all shapes with NULL totals). The shape table
     is a bounded lookup, checked before it is broadcast to every key; the map itself is
@@ -78,21 +82,31 @@ def shape_maps(
     cond = grid["iso_a2"].eqNullSafe(t["recipient_isocc"])
     for i, k in enumerate(key_cols):
         cond = cond & grid[k].eqNullSafe(t[f"__t{i}"])
-    m = grid.join(t, cond, "left").select(*key_cols, "iso_a2", "name_long", "totalaid")
-    window = Window.partitionBy(*key_cols)
-    m = m.withColumn("__brk", _rounded(_break_array(F.col("totalaid"), probabilities).over(window)))
+    total = F.col("totalaid") if match_null_codes else F.when(F.col("iso_a2").isNotNull(), F.col("totalaid"))
+    m = grid.join(t, cond, "left").select(*key_cols, "iso_a2", "name_long", total.alias("totalaid"))
+    return colour_shapes(m, key_cols, colors, probabilities)
+
+
+def colour_shapes(
+    shape_totals: DataFrame,
+    key_cols: Sequence[str] = (),
+    colors: Sequence[str] = rules.MAP_COLORS,
+    probabilities: Sequence[float] = rules.BREAK_PROBABILITIES,
+) -> DataFrame:
+    """Add amtlbl, bin and color to `shape_totals`, each key's map classed by the quantiles of its own totals."""
+    breaks = _rounded(_break_array(F.col("totalaid"), probabilities).over(Window.partitionBy(*key_cols)))
     bin_, color = _classify(F.col("totalaid"), F.col("__brk"), colors)
-    return m.select(
-        *key_cols,
-        "iso_a2",
-        "name_long",
-        "totalaid",
-        money_label("totalaid").alias("amtlbl"),
-        bin_.alias("bin"),
-        color.alias("color"),
+    return shape_totals.withColumn("__brk", breaks).select(
+        *shape_totals.columns, money_label("totalaid").alias("amtlbl"), bin_.alias("bin"), color.alias("color")
     )
 
 
+def without_pooled_money(shape_rows: DataFrame) -> DataFrame:
+    """A map with pooled money on its uncoded shapes, redrawn without it; default_bin keeps the former class."""
+    own = F.when(F.col("iso_a2").isNotNull(), F.col("totalaid")).alias("totalaid")
+    return colour_shapes(shape_rows.select("iso_a2", "name_long", own, F.col("bin").alias("default_bin")))
+
+
 def map_breaks(
     shape_rows: DataFrame,
     key_cols: Sequence[str] = (),

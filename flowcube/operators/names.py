@@ -54,6 +54,9 @@ _PLAIN = "aaaaaaaccceeeeeiiiiinnooooooouuuuuyyzsl"
 # Words that do not tell country names apart.
 _FILLER_WORDS = ("of", "the", "republic", "rep", "kingdom", "federal", "and", "de", "la", "el")
 
+# Share of equal letters from which a standard name is proposed: one slip in five letters.
+LEAST_SIMILARITY = 0.8
+
 
 def match_key(name: Column) -> Column:
     """Spelling-insensitive comparison key: case, accents, apostrophes, filler words and spacing ignored."""
@@ -64,49 +67,42 @@ def match_key(name: Column) -> Column:
     return F.array_join(F.array_sort(words), " ")
 
 
-def suggest_aliases(names: DataFrame, aliases: DataFrame) -> DataFrame:
+def _letter_triples(key: Column) -> Column:
+    padded = F.concat(F.lit(" "), key, F.lit(" "))
+    return F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(key)), lambda i: F.substring(padded, i, F.lit(3))))
+
+
+def suggest_aliases(names: DataFrame, aliases: DataFrame, least: float = LEAST_SIMILARITY) -> DataFrame:
     """Alias rows to add for raw spellings without one.
 
-    Each unmatched spelling is compared with every standard name through a comparison
-    key that ignores case, accents, apostrophes, filler words (Republic of, Rep., ...)
-    and word order; equal keys are proposed with score 1. Spellings with no equal key
-    are matched on shared key words (an equi-join on the word), scored by the share of
-    words in common, and the best-scoring standard names are proposed.
+    Spellings compare with standard names through a key that ignores case, accents,
+    apostrophes, filler words (Republic of, Rep., ...) and word order. Equal keys score 1.
+    Other spellings are compared by letters with the standard names that share three letters
+    in a row, and the best ones that are at least `least` alike are proposed. A spelling that is
+    a standard name itself needs no alias.
     Columns: role, cname_merge, country_display_short, method, score, rows.
     """
+    standard = aliases.select(F.col("country_display_short").alias("std")).filter("std is not null").distinct()
     todo = unmatched(names, aliases).select("role", "raw_name", "rows", match_key(F.col("raw_name")).alias("key"))
-    standard = (
-        aliases.select(F.col("country_display_short").alias("std"))
-        .filter(F.col("std").isNotNull())
-        .distinct()
-        .select("std", match_key(F.col("std")).alias("skey"))
-        .filter(F.col("skey") != "")
-    )
-    std_b = bounded_broadcast(standard)
-    exact = todo.join(std_b, todo["key"] == std_b["skey"]).select(
-        "role", "raw_name", "rows", "std", F.lit("same key").alias("method"), F.lit(1.0).alias("score")
-    )
-    rest = todo.join(exact.select("role", "raw_name").distinct(), ["role", "raw_name"], "left_anti")
-    rest_words = rest.select("role", "raw_name", "rows", "key", F.explode(F.split("key", " ")).alias("word"))
-    std_words = bounded_broadcast(standard.select("std", "skey", F.explode(F.split("skey", " ")).alias("word")))
-    shared = (
-        rest_words.join(std_words, "word")
-        .groupBy("role", "raw_name", "rows", "key", "std", "skey")
-        .agg(F.count(F.lit(1)).alias("common"))
-    )
-    size = F.greatest(F.size(F.split("key", " ")), F.size(F.split("skey", " ")))
-    scored = shared.withColumn("score", F.col("common") / size)
+    todo = todo.join(bounded_broadcast(standard), F.col("raw_name") == F.col("std"), "left_anti").filter("key <> ''")
+    keyed = standard.withColumn("skey", match_key(F.col("std"))).filter("skey <> ''")
+    triples = bounded_broadcast(keyed.withColumn("letters", F.explode(_letter_triples(F.col("skey")))))
+    alike = 1 - F.levenshtein("key", "skey") / F.greatest(F.length("key"), F.length("skey"))
     best = Window.partitionBy("role", "raw_name").orderBy(F.col("score").desc())
-    fuzzy = (
-        scored.withColumn("__r", F.rank().over(best))
-        .filter(F.col("__r") == 1)
-        .select("role", "raw_name", "rows", "std", F.lit("shared words").alias("method"), "score")
-    )
-    return exact.unionByName(fuzzy).select(
-        "role",
-        F.col("raw_name").alias("cname_merge"),
-        F.col("std").alias("country_display_short"),
-        "method",
-        F.col("score").cast("double").alias("score"),
-        "rows",
+    return (
+        todo.withColumn("letters", F.explode(_letter_triples(F.col("key"))))
+        .join(triples, "letters")
+        .select("role", "raw_name", "rows", "std", alike.alias("score"))
+        .distinct()
+        .filter(F.col("score") >= least)
+        .withColumn("place", F.rank().over(best))
+        .filter("place = 1")
+        .select(
+            "role",
+            F.col("raw_name").alias("cname_merge"),
+            F.col("std").alias("country_display_short"),
+            F.when(F.col("score") == 1, "same key").otherwise("similar letters").alias("method"),
+            "score",
+            "rows",
+        )
     )

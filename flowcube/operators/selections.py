@@ -80,15 +80,19 @@ def yearly_trend(cube: DataFrame, selection: Selection = Selection()) -> DataFra
     )
 
 
-def country_map(cube: DataFrame, shapes: DataFrame, selection: Selection = Selection()) -> DataFrame:
+def country_map(
+    cube: DataFrame, shapes: DataFrame, selection: Selection = Selection(), match_null_codes: bool = True
+) -> DataFrame:
     """Per-shape map of a selection: iso_a2, name_long, totalaid, amtlbl, bin, color."""
     totals = code_totals(cube.filter(selection.predicate(for_map=True)))
-    return shape_maps(totals, None, shapes)
+    return shape_maps(totals, None, shapes, match_null_codes=match_null_codes)
 
 
-def country_map_breaks(cube: DataFrame, shapes: DataFrame, selection: Selection = Selection()) -> DataFrame:
+def country_map_breaks(
+    cube: DataFrame, shapes: DataFrame, selection: Selection = Selection(), match_null_codes: bool = True
+) -> DataFrame:
     """The six class breaks of a selection's map (array column `breaks`; no row without data)."""
-    return map_breaks(country_map(cube, shapes, selection))
+    return map_breaks(country_map(cube, shapes, selection, match_null_codes))
 
 
 # ---------------------------------------------------------------------------
@@ -127,13 +131,6 @@ TREND_KEY = ("funder", "recipients", "year_from", "year_to", "flows", "top_secto
 MAP_KEY = ("funder", "year_from", "year_to", "flows", "top_sectors", "sectors")
 
 
-def _list_conditions() -> Column:
-    out = F.lit(True)
-    for lst, column in LIST_FILTERS:
-        out = out & (F.array_contains(F.col(lst), rules.ALL) | F.array_contains(F.col(lst), F.col(column)))
-    return out
-
-
 def _wildcard() -> Column:
     """True when no flow or sector list restricts the selection."""
     out = F.lit(True)
@@ -336,22 +333,22 @@ def _map_selections(cube: DataFrame, requests: DataFrame) -> tuple[DataFrame, Da
     return reqs, selections, totals
 
 
-def request_maps(cube: DataFrame, shapes: DataFrame, requests: DataFrame) -> DataFrame:
+def request_maps(cube: DataFrame, shapes: DataFrame, requests: DataFrame, match_null_codes: bool = True) -> DataFrame:
     """Map of every logged request: request_id and the map columns, one row per shape.
 
     Recipients are ignored, as on the map. A request matching no rows gets every shape
     with NULL totals in the no-data colour.
     """
     reqs, selections, totals = _map_selections(cube, requests)
-    maps = shape_maps(totals, selections, shapes, ["map_id"])
+    maps = shape_maps(totals, selections, shapes, ["map_id"], match_null_codes=match_null_codes)
     out = reqs.select("request_id", "map_id").join(maps, "map_id")
     return out.select("request_id", "iso_a2", "name_long", "totalaid", "amtlbl", "bin", "color")
 
 
-def request_legends(cube: DataFrame, shapes: DataFrame, requests: DataFrame) -> DataFrame:
+def request_legends(cube: DataFrame, shapes: DataFrame, requests: DataFrame, match_null_codes: bool = True) -> DataFrame:
     """Legend of every logged request's map; none for a request whose map has no totals."""
     reqs, selections, totals = _map_selections(cube, requests)
-    maps = shape_maps(totals, selections, shapes, ["map_id"])
+    maps = shape_maps(totals, selections, shapes, ["map_id"], match_null_codes=match_null_codes)
     legend = map_legend(map_breaks(maps, ["map_id"]), ["map_id"])
     out = reqs.select("request_id", "map_id").join(legend, "map_id")
     return out.select("request_id", "bin", "lo", "hi", "label", "color")

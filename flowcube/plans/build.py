@@ -9,6 +9,8 @@ build or refresh when all of it is saved; a stopped one changes nothing.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from flowcube.operators import clean as clean_ops
 from flowcube.operators.cube import assemble_cube
 from flowcube.operators.cube import geo_crosswalk as crosswalk_op
 from flowcube.operators.enrich import enrich_flows as enrich_op
+from flowcube.operators.feed import latest_versions
 from flowcube.operators.ordering import donor_order as donor_order_op
 from flowcube.operators.ordering import sort_cube_by_donor
 from flowcube.operators.quality import dimension_problems, require_clean_dimensions
@@ -79,9 +82,12 @@ def run_build(
     folder: str,
     strict: bool = False,
     year_floor: int | None = rules.YEAR_FLOOR,
+    beside: store.Manifest | None = None,
 ) -> str:
     """Build the cube from scratch and save every output under `folder`.
 
+    `beside` names further tables, already saved there, that become current with the cube.
+
     With `strict`, the build stops before writing anything when a lookup table has keys
     that would multiply money.
     """
@@ -90,10 +96,21 @@ def run_build(
             dimension_problems(inputs.aliases, inputs.country_years, crosswalk_op(inputs.map_shapes, inputs.aliases))
         )
     flows = store.save_years(clean_ops.clean_flows(inputs.transactions, inputs.aliases), folder, store.FLOWS)
-    _finish(spark, folder, _rebuilt(spark, inputs, folder, flows, year_floor))
+    _finish(spark, folder, _rebuilt(spark, inputs, folder, flows, year_floor) | (beside or {}))
     return folder
 
 
+def run_current_build(spark: SparkSession, inputs: Inputs, folder: str) -> str:
+    """Build the cube from the newest version of each record, and save these records beside it.
+
+    `inputs.transactions` holds all deliveries in any order, repeats and revisions included.
+    A rerun replaces all outputs at once.
+    """
+    saved = store.save_table(latest_versions(inputs.transactions), folder, store.TRANSACTIONS)
+    records = store.read_version(spark, folder, store.TRANSACTIONS, saved[None])
+    return run_build(spark, replace(inputs, transactions=records), folder, beside={store.TRANSACTIONS: saved})
+
+
 def _in_years(years: list[int | None]) -> F.Column:
     known = [y for y in years if y is not None]
     cond = F.col("year").isin(known) if known else F.lit(False)
@@ -219,19 +236,62 @@ def cube_build_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 REFRESH_FROM = "2020-01-01T00:00:00Z"
 
 
-def refresh_cube_years(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build from deliveries before 2020, then refresh with the later ones; the saved cube."""
+def _refreshed(spark: SparkSession, tables_dir: str) -> tuple[str, store.Manifest]:
+    """A cube folder built from deliveries before 2020 and refreshed with the later ones, and its state in between."""
     i = load_inputs(spark, tables_dir)
     cutoff = F.to_timestamp(F.lit(REFRESH_FROM))
-    first = Inputs(
-        transactions=i.transactions.filter(F.col("reported_at") < cutoff),
-        aliases=i.aliases,
-        country_years=i.country_years,
-        map_shapes=i.map_shapes,
-    )
+    first = replace(i, transactions=i.transactions.filter(F.col("reported_at") < cutoff))
     folder = run_build(spark, first, run_folder(spark, "cube-refresh"))
+    before = store.current(spark, folder)
     later = i.transactions.filter(F.col("reported_at") >= cutoff)
     refresh_years(spark, i, later, folder)
+    return folder, before
+
+
+def refresh_cube_years(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build from deliveries before 2020, then refresh with the later ones; the saved cube."""
+    return store.read_cube(spark, _refreshed(spark, tables_dir)[0])
+
+
+def state_changes(spark: SparkSession, folder: str, before: store.Manifest, after: store.Manifest) -> DataFrame:
+    """Funder, recipient and year totals that differ between two saved states of a cube.
+
+    status is added, removed or changed; amounts of a state without rows are NULL. Only years
+    that the later state holds in another version are read.
+    """
+    keys = ("donor_display_short", "recipient_display_short", "year")
+    old, new = before.get(store.CUBE, {}), after.get(store.CUBE, {})
+    sides = [
+        store.read_years(spark, folder, store.CUBE, {y: v for y, v in own.items() if other.get(y) != v}, schemas.CUBE)
+        .select(*keys, "commit", "disb", F.lit(side).alias("side"))
+        for own, other, side in ((old, new, "before"), (new, old, "after"))
+    ]
+
+    def total(amount: str, side: str) -> F.Column:
+        own = F.col("side") == side
+        return F.when(F.count_if(own) > 0, money_sum(F.when(own, F.col(amount)))).alias(f"{amount}_{side}")
+
+    amounts = [total(a, s) for a in ("commit", "disb") for s in ("before", "after")]
+    status = (
+        F.when(F.col("commit_before").isNull(), "added")
+        .when(F.col("commit_after").isNull(), "removed")
+        .when((F.col("commit_before") != F.col("commit_after")) | (F.col("disb_before") != F.col("disb_after")), "changed")
+    )
+    totals = sides[0].union(sides[1]).groupBy(*keys).agg(*amounts).withColumn("status", status)
+    return totals.filter(F.col("status").isNotNull()).select(
+        *keys, "status", "commit_before", "commit_after", "disb_before", "disb_after"
+    )
+
+
+def cube_refresh_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the deliveries since 2020 changed in the saved cube, per funder, recipient and year."""
+    folder, before = _refreshed(spark, tables_dir)
+    return state_changes(spark, folder, before, store.current(spark, folder))
+
+
+def build_current_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The saved cube of the newest version of each record, so that re-deliveries count once."""
+    folder = run_current_build(spark, load_inputs(spark, tables_dir), run_folder(spark, "current-cube"))
     return store.read_cube(spark, folder)
 
 

@@ -29,6 +29,13 @@ def default_country_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sel.country_map(frames.cube, shapes, sel.Selection())
 
 
+def unpooled_country_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The default map with no money on shapes without a code, beside each shape's default class."""
+    mapped = default_country_map(spark, tables_dir)
+    columns = ("iso_a2", "name_long", "totalaid", "amtlbl", "bin", "color", "default_bin")
+    return map_ops.without_pooled_money(mapped).select(*columns)
+
+
 def default_map_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The six quantile breaks of the default map: pos, p, brk."""
     frames, shapes = _frames(spark, tables_dir)

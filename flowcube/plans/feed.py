@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from flowcube import schemas
 from flowcube.functions import utc_year
 from flowcube.operators import feed as feed_ops
-from flowcube.sources.tables import read_transactions, table_path
+from flowcube.sources.tables import load_inputs, read_transactions, table_path
 from flowcube.workspace import run_folder
 
 _ALL_COLUMNS = tuple(f.name for f in schemas.TRANSACTIONS.fields)
@@ -74,3 +74,9 @@ def upsert_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = run_folder(spark, "transactions-state")
     merge_deliveries(_transactions(spark, tables_dir), folder)
     return current_state(spark, folder)
+
+
+def largest_commitments_by_recipient(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten largest single commitments to every country, with donor and project title."""
+    aliases = load_inputs(spark, tables_dir).aliases
+    return feed_ops.largest_commitments(_transactions(spark, tables_dir), aliases)

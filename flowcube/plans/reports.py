@@ -400,13 +400,13 @@ def mixed_class_donors(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def approx_distinct_donors(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct standard donors per recipient and year (HyperLogLog++)."""
+def approx_distinct_donors(spark: SparkSession, tables_dir: str, log2_buckets: int = 14) -> DataFrame:
+    """Approximate distinct standard donors per recipient and year (HyperLogLog sketch, near exact for small sets)."""
     flows = _frames(spark, tables_dir).flows
     return (
         flows.filter(F.col("year") > rules.YEAR_FLOOR)
         .groupBy("recipient_display_short", "year")
-        .agg(F.approx_count_distinct("donor_display_short", rsd).cast("double").alias("donors"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("donor_display_short", log2_buckets)).cast("double").alias("donors"))
     )
 
 

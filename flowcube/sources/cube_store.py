@@ -12,6 +12,8 @@ Tables of a cube folder:
 * `donor_flags/` distinct donor class flags per year, by `year`
 * `donor_order/` display rank of every donor label
 * `report/`      rows and money per quadrant and year of the last build
+* `transactions/` newest version of each record, if the cube was built from these
+* `views/`       what the dashboard shows at start-up, once published; a new build withdraws it
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ FLOWS = "flows"
 DONOR_FLAGS = "donor_flags"
 DONOR_ORDER = "donor_order"
 REPORT = "report"
+TRANSACTIONS = "transactions"
+VIEWS = "views"
 
 MANIFESTS = "manifests"
 MANIFEST_SCHEMA = "table string, year int, version string, number int"
@@ -117,8 +121,12 @@ def read_flows(spark: SparkSession, folder: str) -> DataFrame:
     return read_years(spark, folder, FLOWS, current(spark, folder).get(FLOWS, {}), schemas.FLOWS)
 
 
+def read_version(spark: SparkSession, folder: str, table: str, version: str) -> DataFrame:
+    return spark.read.parquet(part(folder, f"{table}/{version}"))
+
+
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    return spark.read.parquet(part(folder, f"{table}/{current(spark, folder)[table][None]}"))
+    return read_version(spark, folder, table, current(spark, folder)[table][None])
 
 
 def read_donor_order(spark: SparkSession, folder: str) -> DataFrame:

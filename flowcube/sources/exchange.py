@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flowcube import schemas
-from flowcube.sources.tables import MissingColumnsError
+from flowcube.functions.timing import cast_year
+from flowcube.sources.tables import Inputs, MissingColumnsError
 
 _WRITE_OPTIONS = {
     "header": "true",
@@ -73,16 +74,41 @@ def read_csv_text(spark: SparkSession, path: str, required: Sequence[str] | None
     )
 
 
-def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a CSV folder by header names and cast each declared column to its type."""
-    text = read_csv_text(spark, path, [f.name for f in schema.fields])
-    return text.select(
-        *[
-            (F.col(f"`{f.name}`") if f.dataType == T.StringType() else F.col(f"`{f.name}`").try_cast(f.dataType)).alias(
-                f.name
-            )
-            for f in schema.fields
-        ]
+def read_csv_typed(
+    spark: SparkSession, path: str, schema: T.StructType, required: Sequence[str] | None = None
+) -> DataFrame:
+    """Read a CSV folder by header names and cast each declared column to its type.
+
+    `required` defaults to every declared column; others may be missing and are NULL then.
+    Text that does not fit its type becomes NULL, and years may be written as decimals.
+    """
+    text = read_csv_text(spark, path, [f.name for f in schema.fields] if required is None else required)
+
+    def typed(f: T.StructField) -> F.Column:
+        if f.name not in text.columns:
+            return F.lit(None).cast(f.dataType)
+        c = F.col(f"`{f.name}`")
+        if f.dataType == T.StringType():
+            return c
+        return cast_year(c) if f.name == "year" else c.try_cast(f.dataType)
+
+    return text.select(*[typed(f).alias(f.name) for f in schema.fields])
+
+
+def write_inputs_csv(inputs: Inputs, folder: str) -> None:
+    """Export the four inputs of the cube build as CSV, with years as decimals, as spreadsheets write them."""
+    for name, table in vars(inputs).items():
+        text = [F.col(c).cast("double" if c == "year" else kind).cast("string").alias(c) for c, kind in table.dtypes]
+        write_csv(table.select(*text), f"{folder}/{name}")
+
+
+def read_inputs_csv(spark: SparkSession, folder: str) -> Inputs:
+    """The inputs of the cube build from CSV exports: `transactions`, `aliases`, `country_years` and `map_shapes`."""
+    return Inputs(
+        transactions=read_csv_typed(spark, f"{folder}/transactions", schemas.TRANSACTIONS, schemas.TRANSACTIONS_REQUIRED),
+        aliases=read_csv_typed(spark, f"{folder}/aliases", schemas.ALIASES),
+        country_years=read_csv_typed(spark, f"{folder}/country_years", schemas.COUNTRY_YEARS),
+        map_shapes=read_csv_typed(spark, f"{folder}/map_shapes", schemas.MAP_SHAPES),
     )
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flowcube import schemas
+from flowcube.functions.timing import cast_year
 
 
 class MissingColumnsError(ValueError):
@@ -41,6 +42,8 @@ def conform(
 ) -> DataFrame:
     """Project `df` onto `schema`: cast by name, NULL-fill optional columns, drop extras.
 
+    A year may also come as text such as 2001.0; text that is no number becomes NULL.
+
     `required` defaults to every schema column. Columns named in `keep` are carried
     after the schema columns when present (for pass-through payloads).
     """
@@ -52,12 +55,16 @@ def conform(
             f"{source}: missing required column(s) {', '.join(missing)}; "
             f"found {', '.join(df.columns) or 'no columns'}"
         )
-    cols = [
-        (F.col(f"`{f.name}`") if f.name in present else F.lit(None))
-        .cast(f.dataType)
-        .alias(f.name)
-        for f in schema.fields
-    ]
+    as_text = {name for name, kind in df.dtypes if kind == "string"}
+
+    def column(f: T.StructField) -> F.Column:
+        if f.name not in present:
+            return F.lit(None).cast(f.dataType)
+        if f.name == "year" and f.name in as_text:
+            return cast_year("year")
+        return F.col(f"`{f.name}`").cast(f.dataType)
+
+    cols = [column(f).alias(f.name) for f in schema.fields]
     cols += [F.col(f"`{c}`") for c in keep if c in present]
     return df.select(cols)
 
@@ -69,15 +76,9 @@ def read_transactions(
     return conform(spark.read.parquet(path), schemas.TRANSACTIONS, required, path)
 
 
-def read_aliases(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """The alias sheet: a raw spelling and its standard display name.
-
-    `fmt` is "parquet" or "csv" (an export of the sheet with a header line).
-    """
-    reader = spark.read.format(fmt)
-    if fmt == "csv":
-        reader = reader.option("header", True).option("escape", '"')
-    return conform(reader.load(path), schemas.ALIASES, ("cname_merge", "country_display_short"), path)
+def read_aliases(spark: SparkSession, path: str) -> DataFrame:
+    """The alias sheet: a raw spelling and its standard display name."""
+    return conform(spark.read.parquet(path), schemas.ALIASES, None, path)
 
 
 def read_country_years(spark: SparkSession, path: str) -> DataFrame:
