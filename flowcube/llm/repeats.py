@@ -26,8 +26,10 @@ from flowcube.llm.textbytes import Texts, chunks, mix, powers, prefix_hashes, sp
 SPAN = 200
 CORE = 48
 SORT_ROWS = 20_000
+CROWD_ROWS = 100_000
 
-_REPEATED, _OPEN, _SEEN = 0, 1, 2
+# What is known of an anchor's place; see _compare_surroundings.
+_REPEATED, _OPEN, _SEEN, _CROWD_OPEN, _CROWD_SEEN = range(5)
 
 
 def _sliding(values: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
@@ -102,17 +104,20 @@ def unpack(place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     return place >> 24, (place >> 16) & 255, (place >> 8) & 255, place & 255
 
 
-def _compare_surroundings(occurrences: DataFrame) -> DataFrame:
+def _compare_surroundings(occurrences: DataFrame, crowd_rows: int) -> DataFrame:
     """Sort out the anchors that occur more than once: anchor, doc, place and kind.
 
     _REPEATED places have equal surroundings elsewhere; _OPEN ones have not, but their anchor
     occurs elsewhere; _SEEN ones are one example of each repeated surroundings of an open anchor.
+    An anchor with more than `crowd_rows` different surroundings is crowded: its places pass on as
+    they come, as _CROWD_OPEN and _CROWD_SEEN, and are never gathered.
     """
     columns = ["anchor", "doc", "place", "kind"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = np.zeros((5, 0), np.int64)  # the last surroundings so far: one row stands for all
         group = np.zeros((5, 0), np.int64)  # the last anchor's surroundings so far, one row each
+        crowded = None
         for batch in batches:
             rows = np.hstack([held, np.stack([batch.column(i).to_numpy() for i in range(5)])])
             if not rows.shape[1]:
@@ -128,13 +133,25 @@ def _compare_surroundings(occurrences: DataFrame) -> DataFrame:
             held, each = each[:, -1:], np.hstack([group, each[:, :-1]])
             closed = np.searchsorted(each[0], held[0, 0]) if each.shape[1] else 0
             group = each[:, closed:]
-            yield _open(columns, each[:, :closed])
-        yield _open(columns, np.hstack([group, held]))
+            yield from _settled(columns, each[:, :closed], crowded)
+            if group.shape[1] > crowd_rows or (group.shape[1] and group[0, 0] == crowded):
+                crowded = group[0, 0]
+                yield from _settled(columns, group, crowded)
+                group = group[:, :0]
+        yield from _settled(columns, np.hstack([group, held]), crowded)
 
     ordered = occurrences.filter("times > 0").repartition("anchor").sortWithinPartitions("anchor", "around")
     return ordered.mapInArrow(run, ", ".join(f"{c} long" for c in columns))
 
 
+def _settled(columns: list[str], each: np.ndarray, crowded: int | None) -> Iterator[pa.RecordBatch]:
+    """Pass on different surroundings: all of the crowded anchor, and those of others that are open."""
+    crowd = each[0] == crowded if crowded is not None else np.zeros(each.shape[1], bool)
+    own = each[:, crowd]
+    yield _batch(columns, own[0], own[2], own[3], np.where(own[4] > 1, _CROWD_SEEN, _CROWD_OPEN))
+    yield _open(columns, each[:, ~crowd])
+
+
 def _open(columns: list[str], each: np.ndarray) -> pa.RecordBatch:
     """Of anchors with several surroundings, some of them single: all surroundings."""
     if not each.shape[1]:
@@ -174,11 +191,41 @@ def agreeing_spans(left: np.ndarray, left_size: np.ndarray, right: np.ndarray, r
     return before, after
 
 
+def _windows(around: bytes, left: int, span: int, core: int) -> Iterator[tuple[int, bytes]]:
+    """The digest of each string of `span` bytes that holds an anchor, and how far before the anchor it starts."""
+    for before in range(max(0, left + span - len(around)), min(left, span - core) + 1):
+        yield before, hashlib.blake2b(around[left - before : left - before + span], digest_size=16).digest()
+
+
+class _Neighbours:
+    """Finds equal strings in a sorted stream of rows, with one row in memory."""
+
+    def __init__(self) -> None:
+        self.last: pd.DataFrame | None = None
+        self.known = False
+
+    def repeated(self, frame: pd.DataFrame) -> pd.DataFrame:
+        """The rows so far that have an equal neighbour, but for the last row, which waits for the next frame."""
+        rows = frame if self.last is None else pd.concat([self.last, frame], ignore_index=True)
+        digests = rows["around"].to_numpy()
+        same = digests[1:] == digests[:-1]
+        hit = np.r_[self.known, same] | np.r_[same, False]
+        self.last, self.known = rows.iloc[-1:], bool(hit[-1])
+        return rows.iloc[:-1][hit[:-1]]
+
+    def rest(self) -> pd.DataFrame | None:
+        return self.last if self.known else None
+
+
 def _resolve(docs: DataFrame, compared: DataFrame, span: int, core: int) -> DataFrame:
-    """Repeated spans (doc, tag, start, end) around open anchors."""
+    """Repeated spans (doc, tag, start, end) around open anchors.
+
+    The surroundings of an anchor are sorted together. Those of a crowded anchor are too many for
+    that, so each of their strings of `span` bytes goes its own way, by its digest.
+    """
     tag = F.col("place").bitwiseAND(255)
     asked = compared.filter(F.col("kind") != _REPEATED).groupBy("doc", tag.alias("tag")).agg(
-        F.collect_list("anchor").alias("anchors"), F.collect_list(F.col("place") * 4 + F.col("kind")).alias("places")
+        F.collect_list("anchor").alias("anchors"), F.collect_list(F.col("place") * 8 + F.col("kind")).alias("places")
     )
     texts = docs.join(asked.hint("merge"), ["doc", "tag"])  # grows with the corpus: never broadcast
     kinds = pa.schema([("anchor", pa.int64()), ("doc", pa.int64()), ("place", pa.int64()), ("around", pa.binary())])
@@ -188,14 +235,28 @@ def _resolve(docs: DataFrame, compared: DataFrame, span: int, core: int) -> Data
             for row in range(len(batch)):
                 text = (batch.column("text")[row].as_py() or "").encode()
                 marks = batch.column("places")[row].values.to_numpy()
-                at, left, right, _ = unpack(marks >> 2)
+                names, doc = batch.column("anchors")[row].values.to_numpy(), batch.column("doc")[row].as_py()
+                at, left, right, tags = unpack(marks >> 3)
                 around = [text[a - b : a + c] for a, b, c in zip(at.tolist(), left.tolist(), right.tolist(), strict=True)]
-                own = pa.array(np.full(len(marks), batch.column("doc")[row].as_py()))
-                yield pa.RecordBatch.from_arrays([batch.column("anchors")[row].values, own, pa.array(marks), pa.array(around, pa.binary())], schema=kinds)
+                crowd = (marks & 7) >= _CROWD_OPEN
+                for k in np.flatnonzero(crowd):
+                    found = list(_windows(around[k], int(left[k]), span, core))
+                    start = at[k] - np.array([before for before, _ in found], np.int64)
+                    place = pack(start, 0, 0, tags[k]) * 8 + (marks[k] & 7)
+                    digests = [d for _, d in found]
+                    yield rows(doc, np.frombuffer(b"".join(d[:8] for d in digests), np.int64), place, digests)
+                yield rows(doc, names[~crowd], marks[~crowd], [a for a, c in zip(around, crowd, strict=True) if not c])
+
+    def rows(doc: int, anchor: np.ndarray, place: np.ndarray, around: list[bytes]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(np.full(len(place), doc)), pa.array(place), pa.array(around, pa.binary())], schema=kinds)
 
     def agree(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rest = None
+        rest, neighbours = None, _Neighbours()
         for frame in frames:
+            crowd = (frame["place"] & 7) >= _CROWD_OPEN
+            if crowd.any():
+                yield strings(neighbours.repeated(frame[crowd]))
+                frame = frame[~crowd]
             rest = frame if rest is None else pd.concat([rest, frame], ignore_index=True)
             if len(rest) >= SORT_ROWS:
                 closed = int(np.searchsorted(rest["anchor"], rest["anchor"].iloc[-1]))
@@ -204,10 +265,17 @@ def _resolve(docs: DataFrame, compared: DataFrame, span: int, core: int) -> Data
                     rest = rest.iloc[closed:]
         if rest is not None and len(rest):
             yield spans(rest)
+        if neighbours.rest() is not None:
+            yield strings(neighbours.rest())
+
+    def strings(frame: pd.DataFrame) -> pd.DataFrame:
+        marks = frame["place"].to_numpy()
+        start, _, _, tags = unpack(marks >> 3)
+        return pd.DataFrame({"doc": frame["doc"].to_numpy(), "tag": tags, "start": start, "end": start + span})[(marks & 7) == _CROWD_OPEN]
 
     def spans(frame: pd.DataFrame) -> pd.DataFrame:
         marks = frame["place"].to_numpy()
-        at, left_size, right_size, tags = unpack(marks >> 2)
+        at, left_size, right_size, tags = unpack(marks >> 3)
         left, right = np.zeros((len(frame), span - core), np.uint8), np.zeros((len(frame), span - core), np.uint8)
         for i, (around, size) in enumerate(zip(frame["around"], left_size, strict=True)):
             text = np.frombuffer(around, np.uint8) + np.uint8(1)
@@ -215,7 +283,7 @@ def _resolve(docs: DataFrame, compared: DataFrame, span: int, core: int) -> Data
             right[i, : len(text) - size - core] = text[size + core :]
         before, after = agreeing_spans(left, left_size, right, right_size - core, frame["anchor"].to_numpy(), span, core)
         out = pd.DataFrame({"doc": frame["doc"].to_numpy(), "tag": tags, "start": at - before, "end": at + after})
-        return out[((marks & 3) == _OPEN) & (before >= 0)]
+        return out[((marks & 7) == _OPEN) & (before >= 0)]
 
     around = texts.select("doc", "text", "anchors", "places").mapInArrow(cut, "anchor long, doc long, place long, around binary")
     return around.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(agree, "doc long, tag long, start long, end long")
@@ -237,14 +305,14 @@ def _cut(text: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256", "text"])
 
 
-def remove_repeats(docs: DataFrame, span: int = SPAN, core: int = CORE) -> DataFrame:
+def remove_repeats(docs: DataFrame, span: int = SPAN, core: int = CORE, crowd_rows: int = CROWD_ROWS) -> DataFrame:
     """Add n_bytes, n_removed, n_spans, kept_sha256 and text to each row of `docs`, in a struct `cut` beside the struct `row`.
 
     `row` holds the row as it was, whatever its columns; doc_id and text are needed. Every UTF-8
     byte that a repeated string of `span` bytes covers is removed. kept_sha256 is the digest of
     the other bytes, and `cut.text` leaves out characters of which only a part is kept. NULL texts are empty. Texts of fewer than `span` bytes stay.
     Rows that repeat a text repeat all its strings, so they lose them all. `core` trades the
-    number of anchors (few if small) against chance meetings (few if large); results are the same.
+    number of anchors (few if small) against chance meetings (few if large), and `crowd_rows` bounds what is sorted together; results are the same.
     """
     if not core < span < 256:
         raise ValueError("core must be below span, and span below 256")
@@ -257,7 +325,7 @@ def remove_repeats(docs: DataFrame, span: int = SPAN, core: int = CORE) -> DataF
     )
     texts = own.select("doc", "tag", "text")
     occurrences = saved(_occurrences(texts, span, core), "anchors")
-    compared = saved(_compare_surroundings(occurrences), "repeated-anchors")
+    compared = saved(_compare_surroundings(occurrences, crowd_rows), "repeated-anchors")
     at, left, right = F.shiftright("place", 24), F.shiftright("place", 16).bitwiseAND(255), F.shiftright("place", 8).bitwiseAND(255)
     whole = compared.filter(F.col("kind") == _REPEATED).select("doc", "place").union(occurrences.filter("times = 0").select("doc", "place"))
     whole = whole.select("doc", F.col("place").bitwiseAND(255).alias("tag"), (at - left).alias("start"), (at + right).alias("end"))

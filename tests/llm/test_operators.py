@@ -160,7 +160,8 @@ def test_blind_trie_and_deep_shallow_order():
     assert [(group[i], strings[i]) for i in order] == sorted(zip(group, strings))
 
 
-def test_repeats_match_brute_force(spark):
+@pytest.mark.parametrize("crowd_rows", [repeats.CROWD_ROWS, 4])
+def test_repeats_match_brute_force(spark, crowd_rows):
     rng = random.Random(8)
     shared = [words(rng, 80) + " é" for _ in range(3)]
     texts = [*ODD, shared[0], shared[0]]
@@ -176,7 +177,10 @@ def test_repeats_match_brute_force(spark):
     for places in seen.values():
         for d, i in places if len(places) > 1 else []:
             cut[d][i : i + 200] = True
-    got = repeats.remove_repeats(table(spark, texts)).select("row.doc_id", "cut.*").collect()
+    batch_rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    spark.conf.set(batch_rows, 16 if crowd_rows < 16 else 10_000)  # small batches, so that anchors go on from one to the next
+    got = repeats.remove_repeats(table(spark, texts), crowd_rows=crowd_rows).select("row.doc_id", "cut.*").collect()
+    spark.conf.unset(batch_rows)
     assert len(got) == len(texts)
     for r in got:
         mask, data = cut[r.doc_id], np.frombuffer(raw[r.doc_id], np.uint8)
