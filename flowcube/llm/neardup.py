@@ -28,6 +28,7 @@ DEPTH = 5
 NODE_ROWS = 400
 ALIKE_SHARE = 0.6
 BLOCK_ROWS = 1_000
+BLOCK_SHINGLES = 2_000_000
 
 _EDGES = np.arange(TOKENS, dtype=np.uint64) << np.uint64(64 - TOKENS.bit_length() + 1)
 
@@ -149,13 +150,15 @@ def _families(sets: DataFrame, percent: int) -> DataFrame:
     return small.repartition("node").sortWithinPartitions("node").mapInPandas(compare, "a long, b long").union(stars)
 
 
-def _confirmed(docs: DataFrame, families: DataFrame, width: int, percent: int) -> DataFrame:
+def _confirmed(docs: DataFrame, families: DataFrame, sizes: DataFrame, width: int, percent: int) -> DataFrame:
     """Links (a, b) that join all documents of a family which full sets connect.
 
-    A large family is dealt into blocks, and every two blocks meet in one task. Each task gives
-    out links that connect what it found connected, so none gets lost and no group emits all pairs.
+    A family of many or long documents is dealt into blocks, by `sizes` (node, n_shingles), and
+    every two blocks meet in one task. Each task gives out links that connect what it found
+    connected, so none gets lost and no group emits all pairs.
     """
-    blocks = families.groupBy("root").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
+    needed = F.greatest(F.count("*") / BLOCK_ROWS, F.sum("n_shingles") / BLOCK_SHINGLES)
+    blocks = families.join(sizes, "node").groupBy("root").agg(F.ceil(needed).cast("int").alias("blocks"))
     members = families.join(blocks, "root").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     # The members grow with the corpus, so they are never broadcast.
     texts = docs.select("doc_id", "text").join(members.withColumnRenamed("node", "doc_id").hint("merge"), "doc_id")
@@ -223,7 +226,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     least = math.ceil(percent / (100 - percent)) if percent < 100 else 1 << 62
     comparable = sets.filter(F.col("n_shingles") >= least).groupBy(F.col("first_id").alias("doc_id")).agg(F.max(F.struct("n_shingles", "tokens")).alias("s")).select("doc_id", "s.*")
     families = saved(connected_components(_families(comparable, percent)), "families")
-    joined = connected_components(_confirmed(rows, families, width, percent))
+    sizes = sets.select(F.col("first_id").alias("node"), "n_shingles")
+    joined = connected_components(_confirmed(rows, families, sizes, width, percent))
     roots = sets.join(joined, F.col("first_id") == F.col("node"), "left").select(*same, F.coalesce("root", "first_id").alias("component_id"))
     found = profiles.join(roots, same, "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")

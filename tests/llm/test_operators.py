@@ -193,6 +193,7 @@ def test_repeats_match_brute_force(spark, crowd_rows):
 def test_near_duplicates_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(neardup, "NODE_ROWS", 20)
     monkeypatch.setattr(neardup, "BLOCK_ROWS", 15)
+    monkeypatch.setattr(neardup, "BLOCK_SHINGLES", 1_000)
     rng = random.Random(9)
     texts = [*ODD, *ODD, "One", "one two", "ONE  two"]
     for size in (1, 2, 5, 60):
