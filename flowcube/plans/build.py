@@ -36,13 +36,22 @@ def cube_from_flows(flows: DataFrame, inputs: Inputs, year_floor: int | None = r
     return assemble_cube(enriched, crosswalk_op(inputs.map_shapes, inputs.aliases), year_floor)
 
 
-def build_report(cube: DataFrame) -> DataFrame:
-    """Rows and money per quadrant and year of a cube build.
+def donor_totals(cube: DataFrame) -> DataFrame:
+    """Rows and money per donor label, quadrant and year of a cube."""
+    return cube.groupBy("recipientagg", "donoragg", "donor_display_short", "year").agg(
+        F.count(F.lit(1)).alias("rows"),
+        money_sum("commit").alias("commit"),
+        money_sum("disb").alias("disb"),
+    )
+
+
+def build_report(totals: DataFrame) -> DataFrame:
+    """Rows and money per quadrant and year, from the cube's donor totals.
 
     The quadrants overlap in money, so their totals are not to be added together.
     """
-    return cube.groupBy("recipientagg", "donoragg", "year").agg(
-        F.count(F.lit(1)).alias("rows"),
+    return totals.groupBy("recipientagg", "donoragg", "year").agg(
+        F.sum("rows").alias("rows"),
         money_sum("commit").alias("commit"),
         money_sum("disb").alias("disb"),
     )
@@ -55,25 +64,25 @@ def _flag_rows(flows: DataFrame) -> DataFrame:
 def _rebuilt(
     spark: SparkSession, inputs: Inputs, folder: str, flows: dict, year_floor: int | None
 ) -> store.Manifest:
-    """Save the cube rows and donor flags that the saved `flows` (year to version) give."""
+    """Save the cube rows, donor flags and totals that the saved `flows` (year to version) give."""
     saved = store.read_years(spark, folder, store.FLOWS, flows, schemas.FLOWS)
     recent = saved.filter(F.col("year") > year_floor) if year_floor is not None else saved
+    cube = store.save_years(cube_from_flows(recent, inputs, year_floor), folder, store.CUBE)
+    totals = donor_totals(store.read_years(spark, folder, store.CUBE, cube, schemas.CUBE))
     return {
         store.FLOWS: flows,
-        store.CUBE: store.save_years(cube_from_flows(recent, inputs, year_floor), folder, store.CUBE),
+        store.CUBE: cube,
+        store.REPORT: store.save_years(totals, folder, store.REPORT),
         store.DONOR_FLAGS: store.save_years(_flag_rows(saved), folder, store.DONOR_FLAGS),
     }
 
 
 def _finish(spark: SparkSession, folder: str, state: store.Manifest) -> None:
-    """Rebuild the donor order and the report for the new state, then switch to it."""
-    cube = store.read_years(spark, folder, store.CUBE, state[store.CUBE], schemas.CUBE)
+    """Rebuild the donor order for the new state, then switch to it."""
+    labels = store.read_years(spark, folder, store.REPORT, state[store.REPORT], schemas.REPORT)
     flags = store.read_years(spark, folder, store.DONOR_FLAGS, state[store.DONOR_FLAGS], schemas.DONOR_FLAGS)
-    state = state | {
-        store.DONOR_ORDER: store.save_table(donor_order_op(flags, cube), folder, store.DONOR_ORDER),
-        store.REPORT: store.save_table(build_report(cube), folder, store.REPORT),
-    }
-    store.switch(spark, folder, state)
+    order = store.save_table(donor_order_op(flags, labels), folder, store.DONOR_ORDER)
+    store.switch(spark, folder, state | {store.DONOR_ORDER: order})
 
 
 def run_build(
@@ -126,16 +135,17 @@ def rewrite_years(
     years: list[int | None],
     folder: str,
     year_floor: int | None = rules.YEAR_FLOOR,
+    beside: store.Manifest | None = None,
 ) -> None:
     """Replace everything saved for `years` by what their new `flows` give.
 
     Other years keep their files. A year that has no flows left, because all of them cancel
-    out, disappears.
+    out, disappears. `beside` names further tables that become current at the same time.
     """
     new = _rebuilt(spark, inputs, folder, store.save_years(flows, folder, store.FLOWS), year_floor)
     old = store.current(spark, folder)
     kept = {table: {y: v for y, v in old.get(table, {}).items() if y not in years} for table in new}
-    _finish(spark, folder, {table: kept[table] | new[table] for table in new})
+    _finish(spark, folder, {table: kept[table] | new[table] for table in new} | (beside or {}))
 
 
 def refresh_years(
@@ -227,9 +237,8 @@ def cube_by_donor_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cube_build_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and money per quadrant and year of a build, as saved beside the cube."""
     folder = run_build(spark, load_inputs(spark, tables_dir), run_folder(spark, "cube-build"))
-    return store.read_table(spark, folder, store.REPORT).select(
-        "recipientagg", "donoragg", "year", "rows", "commit", "disb"
-    )
+    totals = store.read_years(spark, folder, store.REPORT, store.current(spark, folder)[store.REPORT], schemas.REPORT)
+    return build_report(totals).select("recipientagg", "donoragg", "year", "rows", "commit", "disb")
 
 
 # Instant from which deliveries count as new in `refresh_cube_years`.

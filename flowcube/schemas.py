@@ -121,6 +121,18 @@ DONOR_ORDER = T.StructType(
     ]
 )
 
+REPORT = T.StructType(
+    [
+        T.StructField("recipientagg", T.IntegerType()),
+        T.StructField("donoragg", T.IntegerType()),
+        T.StructField("donor_display_short", T.StringType()),
+        T.StructField("year", T.IntegerType()),
+        T.StructField("rows", T.LongType()),
+        T.StructField("commit", MONEY),
+        T.StructField("disb", MONEY),
+    ]
+)
+
 DONOR_FLAGS = T.StructType(
     [
         T.StructField("donor_display_short", T.StringType()),

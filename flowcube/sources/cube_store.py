@@ -11,8 +11,9 @@ Tables of a cube folder:
 * `flows/`       summed flows of every year (the incremental state), by `year`
 * `donor_flags/` distinct donor class flags per year, by `year`
 * `donor_order/` display rank of every donor label
-* `report/`      rows and money per quadrant and year of the last build
+* `report/`      rows and money per donor label and quadrant, by `year`
 * `transactions/` newest version of each record, if the cube was built from these
+* `delivered_sums/`, `progress` and `totals/` the state and results of a streaming job
 * `views/`       what the dashboard shows at start-up, once published; a new build withdraws it
 """
 
@@ -83,7 +84,7 @@ def save_years(df: DataFrame, folder: str, table: str) -> dict[int | None, str]:
     """Write `df` by year as a new version of `table`; returns the years that have rows."""
     version = uuid.uuid4().hex[:12]
     path = part(folder, f"{table}/{version}")
-    order = [c for c in ("year", "donor_display_short", "recipient_display_short") if c in df.columns]
+    order = [c for c in ("year", "donor_display_short", "recipient_display_short", "donor", "recipient") if c in df.columns]
     # Range partitioning on (year, donor, recipient) keeps each file to a contiguous,
     # sampled-to-equal-size slice of one or two years, so a big year is written by
     # many tasks and a hot donor such as World is split across files.

@@ -1,8 +1,8 @@
 """Streaming cube maintenance: keep a saved cube current as transactions arrive.
 
-Each micro-batch saves its delivery sums, then replaces only the flows, donor flags
-and cube rows of the years it touched (from all deliveries of those years) and
-rebuilds the donor order over the saved tables. After every delivery has arrived,
+Each micro-batch adds to the running sums of the years it touched, then replaces only
+these years' flows, donor flags, cube rows and totals, and rebuilds the donor order from
+the totals of all years; the cube rows of other years are not read. After every delivery has arrived,
 the saved cube equals a full batch build over the same transactions.
 """
 
@@ -30,15 +30,12 @@ def start(
     `inputs.transactions` is not read: `transactions` (a streaming DataFrame with the
     transaction schema) is the feed, and the lookup tables of `inputs` are static.
     """
-    delta_path = f"{folder.rstrip('/')}/deltas"
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        years = deltas.write_batch(batch, batch_id, delta_path)
-        if not years:
-            return
-        flows = name_flows(deltas.flows_of_years(spark, delta_path, years), inputs.aliases)
-        rewrite_years(spark, inputs, flows, years, folder, year_floor)
+        merged = deltas.merge_batch(batch, batch_id, folder, checkpoint)
+        if merged and merged.years:
+            flows = name_flows(merged.sums, inputs.aliases)
+            rewrite_years(batch.sparkSession, inputs, flows, merged.years, folder, year_floor, beside=merged.state)
 
     writer = transactions.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 minutes")

@@ -1,65 +1,52 @@
-"""Per-delivery flow sums: the state behind the streaming cube and trend.
+"""Running flow sums: the state behind the streaming cube and trend.
 
-Each micro-batch of transactions is summed by the eight raw flow keys and written as
-its own slice `year=Y/batch=N` of a Parquet folder (replacing that slice on a replay).
-The flows of a year are then the re-summed slices of that year, read with partition
-pruning, so a late report for an old year only touches that year.
+The transactions delivered so far are kept as sums by the eight raw flow keys, by year, in the
+job's folder (see `flowcube.sources.cube_store`). A micro-batch adds its own sums to those of the
+years it touches and saves them as new versions. They become current in one step together with
+the results and the micro-batch's id, so a replay after a stop never counts a delivery twice, and
+the state that is read never grows beyond one version of each year.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from dataclasses import dataclass
 
-from flowcube import schemas
-from flowcube.operators.clean import FLOW_KEYS, aggregate_flows, regroup_flows, with_cents
+from pyspark.sql import DataFrame
 
-DELTA_SCHEMA = T.StructType(
-    [
-        T.StructField("recipient", T.StringType()),
-        T.StructField("donor", T.StringType()),
-        T.StructField("multilat", T.IntegerType()),
-        T.StructField("private", T.IntegerType()),
-        T.StructField("flow", T.StringType()),
-        T.StructField("sectorcode", T.IntegerType()),
-        T.StructField("sectorname", T.StringType()),
-        T.StructField("commit", schemas.MONEY),
-        T.StructField("disb", schemas.MONEY),
-        T.StructField("year", T.IntegerType()),
-        T.StructField("batch", T.LongType()),
-    ]
-)
+from flowcube.operators.clean import aggregate_flows, regroup_flows, with_cents
+from flowcube.sources import cube_store as store
 
+SUMS = "delivered_sums"
+PROGRESS = "progress"
 
-def write_batch(transactions: DataFrame, batch_id: int, path: str) -> list[int | None]:
-    """Sum one delivery batch by flow keys and save it as slice `batch_id`; returns its years."""
-    sums = aggregate_flows(with_cents(transactions), drop_zero=False).withColumn(
-        "batch", F.lit(batch_id).cast("long")
-    )
-    sums = sums.select(*[f.name for f in DELTA_SCHEMA.fields]).persist()
-    try:
-        years = [r[0] for r in sums.select("year").distinct().collect()]
-        (
-            sums.write.option("partitionOverwriteMode", "dynamic")
-            .mode("overwrite")
-            .partitionBy("year", "batch")
-            .parquet(path)
-        )
-    finally:
-        sums.unpersist()
-    return years
 
+@dataclass(frozen=True)
+class Merged:
+    """The years that a micro-batch touched, all their sums so far, and the state to switch to with the results."""
+
+    years: list[int | None]
+    sums: DataFrame
+    state: store.Manifest
 
-def year_condition(years: list[int | None]) -> F.Column:
-    known = [y for y in years if y is not None]
-    cond = F.col("year").isin(known) if known else F.lit(False)
-    if len(known) < len(years):
-        cond = cond | F.col("year").isNull()
-    return cond
 
+def merge_batch(transactions: DataFrame, batch_id: int, folder: str, checkpoint: str) -> Merged | None:
+    """Add a micro-batch to the saved sums; None if the saved state has it already.
 
-def flows_of_years(spark: SparkSession, path: str, years: list[int | None]) -> DataFrame:
-    """Summed raw flows (all deliveries so far) of the given years, zero groups included."""
-    slices = spark.read.schema(DELTA_SCHEMA).parquet(path).filter(year_condition(years))
-    return regroup_flows(slices.select(*FLOW_KEYS, "commit", "disb"))
+    Batch ids count from the start of `checkpoint`. A new checkpoint reads its stream from the
+    beginning, so its sums begin anew as well.
+    """
+    spark = transactions.sparkSession
+    state = store.current(spark, folder)
+    last, _, owner = state.get(PROGRESS, {None: "-1 "})[None].partition(" ")
+    if owner == checkpoint and int(last) >= batch_id:
+        return None
+    before = state.get(SUMS, {}) if owner == checkpoint else {}
+    new = aggregate_flows(with_cents(transactions), drop_zero=False).persist()
+    try:
+        years = store.year_list(new)
+        old = store.read_years(spark, folder, SUMS, {y: v for y, v in before.items() if y in years}, new.schema)
+        saved = store.save_years(regroup_flows(old.unionByName(new)), folder, SUMS)
+    finally:
+        new.unpersist()
+    sums = store.read_years(spark, folder, SUMS, saved, new.schema)
+    return Merged(years, sums, {SUMS: before | saved, PROGRESS: {None: f"{batch_id} {checkpoint}"}})

@@ -1,48 +1,43 @@
 """Streaming default trend: commitments per year from all donors to all recipients.
 
 Transactions arrive as a stream (in any order; reports years late are expected).
-For every micro-batch the delivery sums are saved, and the totals of the years that
-batch touched are recomputed from all deliveries of those years and written to the
-results table as one partition per year. No row is ever dropped as too late.
+Every micro-batch adds to the running sums of the years it touched, and these years'
+totals are made anew from them. No row is ever dropped as too late.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flowcube import rules, schemas
 from flowcube.functions import money_label, money_sum
 from flowcube.operators.clean import name_flows
 from flowcube.operators.enrich import enrich_flows
+from flowcube.sources import cube_store as store
 from flowcube.sources.tables import Inputs
 from flowcube.streaming import deltas
 
-RESULT_SCHEMA = "present boolean, totalaid decimal(24,2), year int"
+TOTALS = "totals"
+TOTALS_SCHEMA = T.StructType([T.StructField("year", T.IntegerType()), T.StructField("totalaid", schemas.MONEY)])
 
 
-def year_totals(flows: DataFrame, inputs: Inputs, years: list[int | None]) -> DataFrame:
-    """Default-trend total of each given year, with `present` false for a year without flows.
+def year_totals(flows: DataFrame, inputs: Inputs) -> DataFrame:
+    """Default-trend total of each year after the floor that has flows.
 
     The World x World total of a year is the sum of its enriched flows (every flow is
     counted once under World as recipient and once under World as donor).
     """
-    enriched = enrich_flows(name_flows(flows, inputs.aliases), inputs.country_years)
-    sums = enriched.groupBy("year").agg(money_sum("commit").alias("totalaid"))
-    wanted = [y for y in years if y is not None and y > rules.YEAR_FLOOR]
-    spark = flows.sparkSession
-    grid = spark.createDataFrame([(y,) for y in wanted], "year int")
-    return grid.join(sums, "year", "left").select(
-        F.col("totalaid").isNotNull().alias("present"),
-        F.coalesce("totalaid", F.lit(0).cast(schemas.MONEY)).alias("totalaid"),
-        F.col("year").cast("int").alias("year"),
-    )
+    enriched = enrich_flows(flows, inputs.country_years)
+    recent = enriched.filter(F.col("year") > rules.YEAR_FLOOR)
+    return recent.groupBy("year").agg(money_sum("commit").alias("totalaid"))
 
 
-def read_trend(spark: SparkSession, results: str) -> DataFrame:
-    """The current trend from the results table: year, totalaid, amtlbl."""
-    r = spark.read.schema(RESULT_SCHEMA).parquet(results)
-    return r.filter("present").select("year", "totalaid", money_label("totalaid").alias("amtlbl"))
+def read_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """The current trend: year, totalaid, amtlbl."""
+    totals = store.read_years(spark, folder, TOTALS, store.current(spark, folder).get(TOTALS, {}), TOTALS_SCHEMA)
+    return totals.select("year", "totalaid", money_label("totalaid").alias("amtlbl"))
 
 
 def start(
@@ -55,22 +50,18 @@ def start(
     """Start the streaming trend job; returns the StreamingQuery.
 
     `transactions` is a streaming DataFrame with the transaction schema; `inputs`
-    supplies the static lookup tables. Results go to `folder`/results, delivery sums to
-    `folder`/deltas.
+    supplies the static lookup tables. The state and the results are kept in `folder`.
     """
-    delta_path = f"{folder.rstrip('/')}/deltas"
-    results = f"{folder.rstrip('/')}/results"
 
     def update(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        years = deltas.write_batch(batch, batch_id, delta_path)
-        years = [y for y in years if y is not None and y > rules.YEAR_FLOOR]
-        if not years:
+        merged = deltas.merge_batch(batch, batch_id, folder, checkpoint)
+        if merged is None:
             return
-        totals = year_totals(deltas.flows_of_years(spark, delta_path, years), inputs, years)
-        totals.write.option("partitionOverwriteMode", "dynamic").mode("overwrite").partitionBy("year").parquet(
-            results
-        )
+        new = store.save_years(year_totals(name_flows(merged.sums, inputs.aliases), inputs), folder, TOTALS)
+        old = store.current(spark, folder).get(TOTALS, {})
+        kept = {y: v for y, v in old.items() if y not in merged.years}
+        store.switch(spark, folder, merged.state | {TOTALS: kept | new})
 
     writer = transactions.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

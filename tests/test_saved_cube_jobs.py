@@ -8,10 +8,11 @@ import pytest
 from compare import rows_of_spark
 from pyspark.sql import functions as F
 
-from flowcube.operators import maps, names
+from flowcube.operators import clean, maps, names
 from flowcube.plans import build, dashboard, exchange, feed, publish
 from flowcube.sources import cube_store as store
 from flowcube.sources.tables import load_inputs
+from flowcube.streaming import deltas
 from flowcube.workspace import run_folder
 
 
@@ -130,3 +131,22 @@ def test_alias_suggestions(spark, raw, expected):
     raw_names = spark.createDataFrame([("donor", raw, 1)], "role string, raw_name string, rows long")
     found = [r.country_display_short for r in names.suggest_aliases(raw_names, aliases).collect()]
     assert found == ([expected] if expected else [])
+
+
+def test_a_replayed_delivery_counts_once(spark, sf0001):
+    transactions = load_inputs(spark, sf0001).transactions
+    folder, odd = run_folder(spark, "deliveries"), F.col("record_id") % 2 == 1
+    parts = [transactions.filter(odd), transactions.filter(~odd), transactions.limit(0)]
+    sums = lambda df: sorted((tuple(r) for r in df.select(*clean.FLOW_KEYS, "commit", "disb").collect()), key=str)
+
+    def saved():
+        return store.read_years(spark, folder, deltas.SUMS, store.current(spark, folder)[deltas.SUMS], expected.schema)
+
+    expected = clean.aggregate_flows(clean.with_cents(transactions), drop_zero=False)
+    deltas.merge_batch(parts[0], 0, folder, "a")  # stopped before its state became current
+    for number, part in enumerate(parts):
+        store.switch(spark, folder, deltas.merge_batch(part, number, folder, "a").state)
+        assert deltas.merge_batch(part, number, folder, "a") is None
+    assert sums(saved()) == sums(expected)
+    store.switch(spark, folder, deltas.merge_batch(transactions, 0, folder, "b").state)  # a new stream from the start
+    assert sums(saved()) == sums(expected)
