@@ -124,7 +124,15 @@ def normalized_requests(requests: DataFrame) -> DataFrame:
 
 
 def _selection_id(cols: Sequence[str]) -> Column:
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256)
+    """A digest of the selection; a list that holds All chooses everything, whatever else it holds."""
+    lists = {lst for lst, _ in LIST_FILTERS}
+
+    def chosen(c: str) -> Column:
+        if c not in lists:
+            return F.col(c)
+        return F.when(F.array_contains(F.col(c), rules.ALL), F.array(F.lit(rules.ALL))).otherwise(F.col(c)).alias(c)
+
+    return F.sha2(F.to_json(F.struct(*map(chosen, cols))), 256)
 
 
 TREND_KEY = ("funder", "recipients", "year_from", "year_to", "flows", "top_sectors", "sectors")
@@ -192,9 +200,9 @@ def request_trends(cube: DataFrame, requests: DataFrame) -> DataFrame:
     Requests are collapsed to distinct selections, each answered once, and the answers
     are joined back to the request ids. Selections without flow or sector conditions
     (the common case) meet the cube pre-summed by donor, recipient and year; the others
-    meet it on their chosen flow and sector values as extra equi-join keys. The
-    selection side is broadcast after a size check, so a popular funder never
-    concentrates in one task.
+    meet it on their chosen flow and sector values as extra equi-join keys. Adaptive
+    execution measures both sides, and broadcasts the selections or splits a popular
+    funder's partition.
     """
     reqs = normalized_requests(requests).withColumn("selection_id", _selection_id(TREND_KEY))
     targets = (
