@@ -191,9 +191,9 @@ def agreeing_spans(left: np.ndarray, left_size: np.ndarray, right: np.ndarray, r
     return before, after
 
 
-def _windows(around: bytes, left: int, span: int, core: int) -> Iterator[tuple[int, bytes]]:
-    """The digest of each string of `span` bytes that holds an anchor, and how far before the anchor it starts."""
-    for before in range(max(0, left + span - len(around)), min(left, span - core) + 1):
+def _windows(around: bytes, left: int, span: int, reach: int) -> Iterator[tuple[int, bytes]]:
+    """The digest of each string of `span` bytes that holds an anchor, and how far before the anchor it starts: `reach` at most."""
+    for before in range(max(0, left + span - len(around)), min(left, reach) + 1):
         yield before, hashlib.blake2b(around[left - before : left - before + span], digest_size=16).digest()
 
 
@@ -239,9 +239,13 @@ def _resolve(docs: DataFrame, compared: DataFrame, span: int, core: int) -> Data
                 at, left, right, tags = unpack(marks >> 3)
                 around = [text[a - b : a + c] for a, b, c in zip(at.tolist(), left.tolist(), right.tolist(), strict=True)]
                 crowd = (marks & 7) >= _CROWD_OPEN
-                for k in np.flatnonzero(crowd):
-                    found = list(_windows(around[k], int(left[k]), span, core))
+                given = 0  # A string may hold several crowded anchors, but goes out once: those that start before this place are out.
+                for k in np.flatnonzero(crowd)[np.argsort(at[crowd])]:
+                    found = list(_windows(around[k], int(left[k]), span, int(at[k]) - given))
+                    if not found:
+                        continue
                     start = at[k] - np.array([before for before, _ in found], np.int64)
+                    given = int(start[0]) + 1
                     place = pack(start, 0, 0, tags[k]) * 8 + (marks[k] & 7)
                     digests = [d for _, d in found]
                     yield rows(doc, np.frombuffer(b"".join(d[:8] for d in digests), np.int64), place, digests)

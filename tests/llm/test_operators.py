@@ -190,6 +190,18 @@ def test_repeats_match_brute_force(spark, crowd_rows):
     assert repeats.remove_repeats(table(spark, texts).limit(0)).count() == 0
 
 
+def test_passages_below_the_span_stay_however_common(spark):
+    rng = random.Random(12)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    notices = ["".join(rng.choices(letters, k=190)) for _ in range(4)]
+    texts = ["".join(rng.choices(letters, k=250)) + notices[i % 4] + "".join(rng.choices(letters, k=250)) for i in range(400)]
+    batch_rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    spark.conf.set(batch_rows, 16)
+    got = repeats.remove_repeats(table(spark, texts), crowd_rows=4).select("cut.n_removed").collect()
+    spark.conf.unset(batch_rows)
+    assert [r.n_removed for r in got] == [0] * len(texts)
+
+
 def test_near_duplicates_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(neardup, "NODE_ROWS", 20)
     monkeypatch.setattr(neardup, "BLOCK_ROWS", 15)
