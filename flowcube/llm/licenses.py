@@ -67,6 +67,14 @@ distribution.""",
     "CC-BY-NC-4.0 notice": "Licensed under CC BY-NC 4.0.",
 }
 
+# The lines that usually head these texts, by identifier.
+TITLES = {
+    "MIT": ["MIT", "MIT License", "The MIT License", "MIT License (MIT)", "The MIT License (MIT)", "This software is released under the MIT license:"],
+    "ISC": ["ISC", "ISC License", "The ISC License", "ISC License (ISC)", "The ISC License (ISC)"],
+    "0BSD": ["0BSD", "BSD Zero Clause License", "BSD Zero Clause License (0BSD)", "Zero-Clause BSD", "Zero-Clause BSD License"],
+    "Zlib": ["zlib", "zlib License", "The zlib License", "The zlib/libpng License"],
+}
+
 
 def canonical(text: Column) -> Column:
     """Lower-case words joined by single blanks, without copyright notices. Non-ASCII letters stay as they are.
@@ -100,9 +108,10 @@ def scan_licenses(docs: DataFrame, licenses: DataFrame) -> DataFrame:
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """The licences of this module as a table (license_id, text)."""
-    pairs = F.explode(F.map_from_arrays(F.array(*map(F.lit, LICENSES)), F.array(*map(F.lit, LICENSES.values()))))
-    return spark.range(1).select(pairs.alias("license_id", "text"))
+    """The licences of this module as a table (license_id, text), without a title and with each usual one."""
+    rows = [F.struct(F.lit(name).alias("license_id"), F.array(*map(F.lit, ["", *TITLES.get(name, [])])).alias("titles"), F.lit(text).alias("text")) for name, text in LICENSES.items()]
+    known = spark.range(1).select(F.inline(F.array(*rows)))
+    return known.select("license_id", F.explode("titles").alias("title"), "text").select("license_id", F.concat_ws("\n", "title", "text").alias("text"))
 
 
 def document_licenses(spark: SparkSession, tables: str) -> DataFrame:

@@ -257,3 +257,11 @@ def test_licences_in_any_typography(spark):
     texts = [*ODD, mit, "Copyright (c) 2020 Some Body\n\n" + mit.upper().replace(",", " ,"), mit + " More.", "Released under the MIT Licence", "Copyright 1999"]
     got = {r.doc_id: r.license_id for r in licenses.scan_licenses(table(spark, texts), licenses.known_licenses(spark)).collect()}
     assert [got[i] for i in range(len(texts))] == [None] * 7 + ["MIT", "MIT", None, "MIT notice", None]
+
+
+def test_licences_under_their_titles(spark):
+    notice = "\n\nCopyright (c) 2020 Some Body\n\n"
+    titled = [("MIT", "MIT License"), ("MIT", "The MIT License (MIT)"), ("MIT", "(The MIT License)"), ("ISC", "ISC License"), ("0BSD", "BSD Zero Clause License"), ("Zlib", "zlib License")]
+    texts = [title + notice + licenses.LICENSES[name] for name, title in titled] + ["MIT License", "ISC License" + notice + licenses.LICENSES["MIT"]]
+    got = {r.doc_id: r.license_id for r in licenses.scan_licenses(table(spark, texts), licenses.known_licenses(spark)).collect()}
+    assert [got[i] for i in range(len(texts))] == [name for name, _ in titled] + [None, None]
