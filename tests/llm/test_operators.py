@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -265,3 +266,15 @@ def test_licences_under_their_titles(spark):
     texts = [title + notice + licenses.LICENSES[name] for name, title in titled] + ["MIT License", "ISC License" + notice + licenses.LICENSES["MIT"]]
     got = {r.doc_id: r.license_id for r in licenses.scan_licenses(table(spark, texts), licenses.known_licenses(spark)).collect()}
     assert [got[i] for i in range(len(texts))] == [name for name, _ in titled] + [None, None]
+
+
+def test_common_licences(spark):
+    bsd = licenses.LICENSES["BSD-3-Clause"]
+    # Made-up holders.
+    named = bsd.replace("of the copyright holder", "of Some Body, Inc.").replace("THE COPYRIGHT HOLDER OR CONTRIBUTORS", "SOME BODY")
+    known = [("BSD-3-Clause", named), ("BSD-3-Clause", "BSD 3-Clause License\n" + bsd.replace("1.", "*").replace("2.", "*").replace("3.", "*")), ("BSD-2-Clause", licenses.LICENSES["BSD-2-Clause"]), (None, bsd + " More.")]
+    folder = Path("/usr/share/common-licenses")
+    files = {"Apache-2.0": "Apache-2.0", "BSD": "BSD-3-Clause", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-2.1": "LGPL-2.1", "LGPL-3": "LGPL-3.0", "MPL-2.0": "MPL-2.0"}
+    known += [(name, (folder / file).read_text()) for file, name in files.items() if (folder / file).exists()]
+    got = {r.doc_id: r.license_id for r in licenses.scan_licenses(table(spark, [t for _, t in known]), licenses.known_licenses(spark)).collect()}
+    assert [got[i] for i in range(len(known))] == [name for name, _ in known]
