@@ -3,7 +3,8 @@
 A document is its set of word shingles. Sets are compared where they meet: every tree sends a set
 to the node of one of its minwise tokens, and a node that is still large branches again by two
 further tokens, so that similar sets stay together somewhere while others part. Small nodes
-compare all their sets by their tokens. What looks alike forms a family, and families compare
+compare all their sets by their tokens. Short documents have too few shingles for that to be sure,
+so sets that differ in one shingle are also joined directly. What looks alike forms a family, and families compare
 their full sets, so every link in the result is confirmed exactly.
 """
 
@@ -56,9 +57,12 @@ def shingle_sets(texts: Texts, width: int) -> list[np.ndarray]:
     return out
 
 
-def _profiles(docs: DataFrame, width: int) -> DataFrame:
-    """doc_id, the size of its set, two hashes of the whole set, and its minwise tokens."""
-    kinds = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_a", pa.int64()), ("set_b", pa.int64()), ("tokens", pa.binary())])
+def _profiles(docs: DataFrame, width: int, short: int) -> DataFrame:
+    """doc_id, the size of its set, two hashes of the whole set, and its minwise tokens.
+
+    Sets of up to `short` shingles also have both hashes of the set without each one shingle.
+    """
+    kinds = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_a", pa.int64()), ("set_b", pa.int64()), ("tokens", pa.binary()), *((c, pa.list_(pa.int64())) for c in ("less_a", "less_b"))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in chunks(batches):
@@ -66,9 +70,11 @@ def _profiles(docs: DataFrame, width: int) -> DataFrame:
             sums = np.array([(s.sum(dtype=np.uint64), mix(s).sum(dtype=np.uint64)) for s in sets], np.uint64)
             tokens = [(s[np.searchsorted(s, _EDGES) % len(s)] & np.uint64(0xFFFFFFFF)).astype(np.uint32).tobytes() if len(s) else None for s in sets]
             columns = [pa.array([len(s) for s in sets], pa.int64()), *(pa.array(v.view(np.int64)) for v in np.ascontiguousarray(sums.T))]
-            yield pa.RecordBatch.from_arrays([texts.rows.column("doc_id"), *columns, pa.array(tokens, pa.binary())], schema=kinds)
+            less = [[(a - s).view(np.int64), (b - mix(s)).view(np.int64)] if len(s) <= short else [None, None] for s, (a, b) in zip(sets, sums, strict=True)]
+            columns += [pa.array(tokens, pa.binary()), *(pa.array(v, pa.list_(pa.int64())) for v in zip(*less, strict=True))]
+            yield pa.RecordBatch.from_arrays([texts.rows.column("doc_id"), *columns], schema=kinds)
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, set_a long, set_b long, tokens binary")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, set_a long, set_b long, tokens binary, less_a array<long>, less_b array<long>")
 
 
 def grouped(frames: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
@@ -110,7 +116,9 @@ def _families(sets: DataFrame, percent: int) -> DataFrame:
     token = lambda seed: F.conv(F.hex(F.substring("tokens", F.pmod(seed, F.lit(TOKENS)).cast("int") * 4 + 1, 4)), 16, 10)
     child = lambda node, salt: F.xxhash64(node, F.lit(salt), token(F.xxhash64(node, F.lit(salt)))).alias("node")
     rows = sets.select(F.explode(F.sequence(F.lit(1), F.lit(TREES))).alias("parent"), "doc_id", "tokens")
-    rows = rows.select(child(F.col("parent"), 0), "doc_id", F.lit(0).cast("long").alias("before"))
+    # Each tree begins with a token of its own, as far from the others' as can be.
+    start = F.xxhash64("parent", token(F.col("parent") * (TOKENS // TREES))).alias("node")
+    rows = rows.select(start, "doc_id", F.lit(0).cast("long").alias("before"))
     ready = []
     for depth in range(1, DEPTH + 1):
         sizes = rows.groupBy("node").agg(F.count("*").alias("size"), F.max("before").alias("before")).filter("size > 1")
@@ -150,6 +158,14 @@ def _families(sets: DataFrame, percent: int) -> DataFrame:
     return small.repartition("node").sortWithinPartitions("node").mapInPandas(compare, "a long, b long").union(stars)
 
 
+def _one_apart(sets: DataFrame) -> DataFrame:
+    """Links (a, b) between short sets of which one has a single shingle more."""
+    less = F.explode(F.arrays_zip("less_a", "less_b")).alias("less")
+    larger = sets.filter("less_a is not null").select(F.col("first_id").alias("a"), (F.col("n_shingles") - 1).alias("n_shingles"), less)
+    larger = larger.select("a", "n_shingles", F.col("less.less_a").alias("set_a"), F.col("less.less_b").alias("set_b"))
+    return larger.join(sets.withColumnRenamed("first_id", "b"), ["set_a", "set_b", "n_shingles"]).select("a", "b")
+
+
 def _confirmed(docs: DataFrame, families: DataFrame, sizes: DataFrame, width: int, percent: int) -> DataFrame:
     """Links (a, b) that join all documents of a family which full sets connect.
 
@@ -216,16 +232,19 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     are kept; rows that repeat a doc_id share its component. Further columns are ignored.
     """
     rows = docs.select(F.col("doc_id").cast("long"), "text")
-    profiles = saved(_profiles(rows, width), "shingle-profiles")
+    # Similar sets with up to so many shingles in their union are equal or one shingle apart.
+    short = math.ceil(200 / (100 - percent)) - 1 if percent < 100 else 0
+    profiles = saved(_profiles(rows, width, short), "shingle-profiles")
     same = ["set_a", "set_b", "n_shingles"]
     sets = saved(
-        profiles.filter("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("first_id"), F.first("tokens").alias("tokens")),
+        profiles.filter("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("first_id"), *(F.first(c).alias(c) for c in ("tokens", "less_a", "less_b"))),
         "distinct-sets",
     )
     # Different sets of fewer shingles than this share less than `percent` of their union.
     least = math.ceil(percent / (100 - percent)) if percent < 100 else 1 << 62
     comparable = sets.filter(F.col("n_shingles") >= least).groupBy(F.col("first_id").alias("doc_id")).agg(F.max(F.struct("n_shingles", "tokens")).alias("s")).select("doc_id", "s.*")
-    families = saved(connected_components(_families(comparable, percent)), "families")
+    apart = _one_apart(sets.filter(F.col("n_shingles").between(least, short)))
+    families = saved(connected_components(_families(comparable, percent).union(apart)), "families")
     sizes = sets.select(F.col("first_id").alias("node"), "n_shingles")
     joined = connected_components(_confirmed(rows, families, sizes, width, percent))
     roots = sets.join(joined, F.col("first_id") == F.col("node"), "left").select(*same, F.coalesce("root", "first_id").alias("component_id"))

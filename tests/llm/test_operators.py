@@ -231,6 +231,16 @@ def test_near_duplicates_match_brute_force(spark, monkeypatch):
     assert neardup.near_duplicates(table(spark, texts).limit(0)).count() == 0
 
 
+def test_short_near_duplicates_all_meet(spark):
+    rng = random.Random(13)
+    texts = []
+    for _ in range(4_000):
+        text = words(rng, 8, "abcdefghijklmnopqrstuvwxyz")
+        texts += [text, text + " more"]
+    got = {r.doc_id: r.component_id for r in neardup.near_duplicates(table(spark, texts), width=5, percent=80).collect()}
+    assert [i for i in range(len(texts)) if got[i] != i - i % 2] == []
+
+
 def test_chat_windows_read_back(spark):
     # Made-up turns, some with control strings of this and other formats.
     rng = random.Random(10)
