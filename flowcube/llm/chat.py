@@ -65,6 +65,8 @@ class _Packer:
     def add(self, turn: _Turn) -> Iterator[tuple]:
         if self.new and self.used + turn.tokens > self.budget:
             yield self.close()
+        while not self.new and self.recent and self.used + turn.tokens > self.budget:
+            self.used -= self.recent.pop(0).tokens
         self.new.append(turn)
         self.used += turn.tokens
 
@@ -101,7 +103,8 @@ def format_chats(turns: DataFrame, budget: int = BUDGET, history: int = HISTORY)
     """Windows (conv_id, window, text, n_repeated, loss) of the conversations in `turns` (conv_id, turn, role, text).
 
     `budget` and `history` count tokens, taken as runs of letters and digits and single other
-    characters. A turn that is over the budget alone gets a window of its own; no text is cut.
+    characters. Repeated turns make way for a new one that would not fit. A turn that is
+    over the budget alone, or with the system turn, gets a window of its own; no text is cut.
     Turns follow `turn` (NULL first), equal ones by role and text. A NULL role or text is empty,
     rows with a NULL conv_id are one conversation, and further columns are ignored. `n_repeated`
     says how many turns at the window's start were in earlier ones, `loss` has character ranges.

@@ -263,6 +263,15 @@ def test_chat_windows_read_back(spark):
         assert chat.read_turns(w.text)[0][0] == "system"
 
 
+def test_chat_history_makes_way_for_long_turns(spark):
+    # Made-up turns; each counts its words and three more.
+    sizes = [2, 7, 7, 7, 7, 7, 45, 7, 7, 80, 7]
+    rows = [(1, i, "user" if i else "system", "w " * n) for i, n in enumerate(sizes)]
+    windows = chat.format_chats(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), budget=60, history=20)
+    got = [[len(text.split()) for _, text, _, _ in chat.read_turns(w.text)] for w in windows.orderBy("window").collect()]
+    assert got == [[2, 7, 7, 7, 7, 7], [2, 45], [2, 7, 7], [2, 80], [2, 7]]
+
+
 def test_licences_in_any_typography(spark):
     mit = licenses.LICENSES["MIT"]
     texts = [*ODD, mit, "Copyright (c) 2020 Some Body\n\n" + mit.upper().replace(",", " ,"), mit + " More.", "Released under the MIT Licence", "Copyright 1999"]
