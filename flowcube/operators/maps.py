@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from flowcube import rules
 from flowcube.functions import interval_label, money_label, money_sum
-from flowcube.operators.joins import bounded_broadcast
 
 BREAK_TYPE = "decimal(27,3)"
 
@@ -67,13 +66,12 @@ def shape_maps(
     without one; otherwise they show no data.
 
     `totals` has key columns, recipient_isocc and totalaid; `keys` lists every key that
-    needs a map (a key without totals gets all shapes with NULL totals). The shape table
-    is a bounded lookup, checked before it is broadcast to every key; the map itself is
+    needs a map (a key without totals gets all shapes with NULL totals). The map is
     keys x shapes rows by definition.
     """
     shape_rows = shapes.select("iso_a2", "name_long")
     if key_cols:
-        grid = keys.select(*key_cols).distinct().crossJoin(bounded_broadcast(shape_rows))
+        grid = keys.select(*key_cols).distinct().crossJoin(shape_rows)
     else:
         grid = shape_rows
     t = totals.select(

@@ -6,8 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowcube.functions import money_sum, scale_amount
-from flowcube.operators.clean import distinct_aliases
-from flowcube.operators.joins import bounded_broadcast
 
 
 def raw_names(transactions: DataFrame) -> DataFrame:
@@ -32,18 +30,16 @@ def resolve_names(names: DataFrame, aliases: DataFrame) -> DataFrame:
     """Each (role, raw_name) with every standard name it resolves to: standard_name added.
 
     Every alias row whose spelling equals the raw name exactly gives its standard name; a
-    NULL standard name or no matching row gives the raw name itself.
+    NULL standard name or no matching row gives the raw name itself. Each standard name comes once.
     """
-    a = bounded_broadcast(
-        distinct_aliases(aliases).select(F.col("cname_merge").alias("__s"), F.col("country_display_short").alias("__std"))
-    )
+    a = aliases.select(F.col("cname_merge").alias("__s"), F.coalesce("country_display_short", "cname_merge").alias("__std")).distinct()
     joined = names.join(a, names["raw_name"].eqNullSafe(a["__s"]), "left")
     return joined.withColumn("standard_name", F.coalesce(F.col("__std"), F.col("raw_name"))).drop("__s", "__std")
 
 
 def unmatched(names: DataFrame, aliases: DataFrame) -> DataFrame:
     """Non-NULL raw names that no alias row spells exactly."""
-    a = bounded_broadcast(aliases.select(F.col("cname_merge").alias("__s")).distinct())
+    a = aliases.select(F.col("cname_merge").alias("__s")).distinct()
     return names.filter(F.col("raw_name").isNotNull()).join(a, names["raw_name"] == a["__s"], "left_anti")
 
 
@@ -84,9 +80,9 @@ def suggest_aliases(names: DataFrame, aliases: DataFrame, least: float = LEAST_S
     """
     standard = aliases.select(F.col("country_display_short").alias("std")).filter("std is not null").distinct()
     todo = unmatched(names, aliases).select("role", "raw_name", "rows", match_key(F.col("raw_name")).alias("key"))
-    todo = todo.join(bounded_broadcast(standard), F.col("raw_name") == F.col("std"), "left_anti").filter("key <> ''")
+    todo = todo.join(standard, F.col("raw_name") == F.col("std"), "left_anti").filter("key <> ''")
     keyed = standard.withColumn("skey", match_key(F.col("std"))).filter("skey <> ''")
-    triples = bounded_broadcast(keyed.withColumn("letters", F.explode(_letter_triples(F.col("skey")))))
+    triples = keyed.withColumn("letters", F.explode(_letter_triples(F.col("skey"))))
     alike = 1 - F.levenshtein("key", "skey") / F.greatest(F.length("key"), F.length("skey"))
     best = Window.partitionBy("role", "raw_name").orderBy(F.col("score").desc())
     return (

@@ -11,8 +11,8 @@ from flowcube import rules
 
 
 def _override(name, label: str, value: int, flag):
-    """`value` for the label `label`, the flag itself for every other label (NULL included)."""
-    return F.when(name.eqNullSafe(F.lit(label)), F.lit(value)).otherwise(flag)
+    """`value` for the label `label`, the flag itself for every other label, NULL for the NULL label."""
+    return F.when(name == label, F.lit(value)).when(name != label, flag)
 
 
 def donor_order(
@@ -23,13 +23,12 @@ def donor_order(
     """Rank every donor label of the cube for display.
 
     `donor_flags` has (donor_display_short, multilat, private) rows of the enriched
-    flows over all years; `cube_donors` has the cube's donor labels. Labels are matched
-    to their flags with NULL equal to NULL (a NULL donor label takes the flags of the
-    flows without a donor name); labels without flags (the groups) get NULL flags, and
-    the EU group gets both flags 0. Labels are sorted by private flag, multilateral flag, then
+    flows over all years; `cube_donors` has the cube's donor labels. Labels without flags (the
+    groups) get NULL flags, and the EU group gets both flags 0. Labels are sorted by private flag, multilateral flag, then
     name (binary order, NULLs last); a donor with several flag pairs keeps its first row.
     The rank is the position in that order, then the pinned groups take their fixed
-    negative ranks. Columns: donor_display_short, donor_multilat, donor_private, rank.
+    negative ranks. The NULL label, which stands for flows without a donor name, has neither flags nor a rank
+    and comes last. Columns: donor_display_short, donor_multilat, donor_private, rank.
 
     The ranking window has no partition: its input is one row per donor label, a
     dimension-sized table. The flag and label tables are derived, so adaptive execution
@@ -64,7 +63,7 @@ def _rank_labels(flagged: DataFrame, pinned: Mapping[str, int]) -> DataFrame:
     ).filter(F.col("__n") == 1)
     ranked = first.withColumn("__pos", F.row_number().over(Window.orderBy(*order)))
     pins = F.create_map(*[F.lit(x) for kv in pinned.items() for x in kv])
-    rank = F.coalesce(F.when(name.isNotNull(), F.try_element_at(pins, name)), F.col("__pos"))
+    rank = F.when(name.isNotNull(), F.coalesce(F.try_element_at(pins, name), F.col("__pos")))
     return ranked.select(
         "donor_display_short",
         F.col("donor_multilat").cast("int").alias("donor_multilat"),
@@ -150,9 +149,10 @@ def with_donor_rank(cube: DataFrame, order: DataFrame, name: str = "donor_rank")
 
 
 def sort_cube_by_donor(cube: DataFrame, order: DataFrame) -> DataFrame:
-    """The cube as the dashboard loads it: rows with their donor rank, sorted by that rank.
+    """The cube as the dashboard loads it: rows with their donor rank, sorted by that rank, rows without a donor last.
 
     The global sort is range-partitioned. Year, recipient and the rest of the key after the rank
     let it split the rows of a large donor such as World.
     """
-    return with_donor_rank(cube, order).orderBy("donor_rank", "year", "recipient_display_short", "flow", "sectorname")
+    by_rank = F.col("donor_rank").asc_nulls_last()
+    return with_donor_rank(cube, order).orderBy(by_rank, "year", "recipient_display_short", "flow", "sectorname")

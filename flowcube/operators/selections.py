@@ -10,15 +10,19 @@ nothing.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowcube import rules, schemas
 from flowcube.functions import money_label, money_sum
+from flowcube.operators.joins import spread_join
 from flowcube.operators.maps import code_totals, map_breaks, map_legend, shape_maps
+from flowcube.sources.cube_store import SavedCube
 
 LIST_FILTERS = (("flows", "flow"), ("top_sectors", "topsec"), ("sectors", "sectorname"))
 
@@ -65,14 +69,25 @@ class Selection:
         return out
 
 
-def yearly_trend(cube: DataFrame, selection: Selection = Selection()) -> DataFrame:
+    def conditions(self) -> tuple[str, ...]:
+        """The flow and sector columns of the cube that the selection looks at."""
+        return tuple(column for lst, column in LIST_FILTERS if rules.ALL not in getattr(self, lst))
+
+
+def smallest_rows(cube: DataFrame | SavedCube, *columns: str) -> DataFrame:
+    """Cube rows that tell `columns` apart: a saved cube gives its smallest summary that does."""
+    return cube if isinstance(cube, DataFrame) else cube.rows(*columns)
+
+
+def yearly_trend(cube: DataFrame | SavedCube, selection: Selection = Selection()) -> DataFrame:
     """Commitments per year for a selection: year, totalaid, amtlbl, sorted by year.
 
     Everything selected is added up: choosing World and a country counts the country
     twice, as the trend chart does. Years without rows are absent.
     """
     return (
-        cube.filter(selection.predicate())
+        smallest_rows(cube, *selection.conditions())
+        .filter(selection.predicate())
         .groupBy("year")
         .agg(money_sum("commit").alias("totalaid"))
         .select("year", "totalaid", money_label("totalaid").alias("amtlbl"))
@@ -81,15 +96,16 @@ def yearly_trend(cube: DataFrame, selection: Selection = Selection()) -> DataFra
 
 
 def country_map(
-    cube: DataFrame, shapes: DataFrame, selection: Selection = Selection(), match_null_codes: bool = True
+    cube: DataFrame | SavedCube, shapes: DataFrame, selection: Selection = Selection(), match_null_codes: bool = True
 ) -> DataFrame:
     """Per-shape map of a selection: iso_a2, name_long, totalaid, amtlbl, bin, color."""
-    totals = code_totals(cube.filter(selection.predicate(for_map=True)))
+    rows = smallest_rows(cube, *selection.conditions())
+    totals = code_totals(rows.filter(selection.predicate(for_map=True)))
     return shape_maps(totals, None, shapes, match_null_codes=match_null_codes)
 
 
 def country_map_breaks(
-    cube: DataFrame, shapes: DataFrame, selection: Selection = Selection(), match_null_codes: bool = True
+    cube: DataFrame | SavedCube, shapes: DataFrame, selection: Selection = Selection(), match_null_codes: bool = True
 ) -> DataFrame:
     """The six class breaks of a selection's map (array column `breaks`; no row without data)."""
     return map_breaks(country_map(cube, shapes, selection, match_null_codes))
@@ -139,11 +155,18 @@ TREND_KEY = ("funder", "recipients", "year_from", "year_to", "flows", "top_secto
 MAP_KEY = ("funder", "year_from", "year_to", "flows", "top_sectors", "sectors")
 
 
-def _wildcard() -> Column:
-    """True when no flow or sector list restricts the selection."""
-    out = F.lit(True)
-    for lst, _ in LIST_FILTERS:
-        out = out & F.array_contains(F.col(lst), rules.ALL)
+# What a selection may look at beside funder, recipients and years, least first. A selection is
+# answered from cube rows that tell no more apart than its level needs.
+_LEVELS = ((), ("flow", "topsec"), ("flow", "topsec", "sectorname"))
+
+
+def _level() -> Column:
+    """Number of the first level in _LEVELS that has all conditions of a selection."""
+    looks_at = {column: ~F.array_contains(F.col(lst), rules.ALL) for lst, column in LIST_FILTERS}
+    out = F.lit(len(_LEVELS) - 1)
+    for number in reversed(range(len(_LEVELS) - 1)):
+        more = [looks for column, looks in looks_at.items() if column not in _LEVELS[number]]
+        out = F.when(~reduce(or_, more), number).otherwise(out)
     return out
 
 
@@ -164,17 +187,18 @@ def _selection_keys(selections: DataFrame) -> DataFrame:
     return out.drop(*[lst for lst, _ in LIST_FILTERS])
 
 
-def _masks_in_use(picked: DataFrame) -> list[int]:
-    """Which dimensions the selections leave open, as bit masks (at most seven values)."""
+def _masks_in_use(picked: DataFrame) -> dict[int, list[int]]:
+    """For each level beyond the first, which dimensions its selections leave open, as bit masks (at most seven values)."""
     bits = sum(
         (F.col(k) == _ANY).cast("int") * F.lit(1 << i) for i, k in enumerate(_KEY_COLS)
     )
-    return sorted(r[0] for r in picked.select(bits.alias("m")).distinct().collect())
+    found: dict[int, list[int]] = {}
+    for level, mask in sorted(picked.select("level", bits.alias("m")).distinct().collect()):
+        found.setdefault(level, []).append(mask)
+    return found
 
 
-def _cell_keys(
-    cells: DataFrame, keys: Sequence[str], measures: Sequence[str], masks: Sequence[int] = tuple(range(7))
-) -> DataFrame:
+def _cell_keys(cells: DataFrame, keys: Sequence[str], measures: Sequence[str], masks: Sequence[int]) -> DataFrame:
     """Cells summed for the restricted combinations of the flow and sector dimensions.
 
     Every cell is counted once under each combination in `masks` (bit i set: dimension
@@ -194,13 +218,39 @@ def _cell_keys(
     )
 
 
-def request_trends(cube: DataFrame, requests: DataFrame) -> DataFrame:
+def _listed_matches(
+    cube: DataFrame | SavedCube,
+    selections: DataFrame,
+    name: str,
+    keys: Sequence[str],
+    matches: Callable[[DataFrame, DataFrame], Column],
+    rows: Column | None = None,
+) -> DataFrame | None:
+    """Amounts by `keys` that meet `selections` with flow or sector conditions; None if there are no such selections.
+
+    `name` is the column that names a selection, and `rows` says which cube rows count (all by default).
+    Each level's selections meet the cube rows of that level, on their chosen values as extra
+    equi-join keys.
+    """
+    picked = _selection_keys(selections.filter("level > 0"))
+    found = []
+    for level, masks in _masks_in_use(picked).items():
+        source = smallest_rows(cube, *_LEVELS[level])
+        fine = _cell_keys(source if rows is None else source.filter(rows), keys, ["commit"], masks)
+        own = picked.filter(F.col("level") == level)
+        same = reduce(and_, (fine[k] == own[k] for k in _KEY_COLS))
+        found.append(fine.join(own, matches(fine, own) & same).select(*keys, "commit", name))
+    return reduce(DataFrame.union, found) if found else None
+
+
+def request_trends(cube: DataFrame | SavedCube, requests: DataFrame) -> DataFrame:
     """Yearly trend of every logged request: request_id, year, totalaid, amtlbl.
 
     Requests are collapsed to distinct selections, each answered once, and the answers
-    are joined back to the request ids. Selections without flow or sector conditions
+    are joined back to the request ids, however many ask the same. Selections without flow or sector conditions
     (the common case) meet the cube pre-summed by donor, recipient and year; the others
-    meet it on their chosen flow and sector values as extra equi-join keys. Adaptive
+    meet it on their chosen flow and sector values as extra equi-join keys. Of a saved cube, each
+    reads the smallest summary that can answer it. Adaptive
     execution measures both sides, and broadcasts the selections or splits a popular
     funder's partition.
     """
@@ -217,39 +267,36 @@ def request_trends(cube: DataFrame, requests: DataFrame) -> DataFrame:
             "flows",
             "top_sectors",
             "sectors",
-            _wildcard().alias("wildcard"),
+            _level().alias("level"),
         )
     )
 
+    def matches(cells: DataFrame, picked: DataFrame) -> Column:
+        return (
+            (cells["donor_display_short"] == picked["funder"])
+            & (cells["recipient_display_short"] == picked["recipient"])
+            & cells["year"].between(picked["year_from"], picked["year_to"])
+        )
+
     keys = ["donor_display_short", "recipient_display_short", "year"]
-    coarse = cube.groupBy(*keys).agg(money_sum("commit").alias("commit"))
-    wild = targets.filter("wildcard")
-    wild_answers = coarse.join(
-        wild,
-        (coarse["donor_display_short"] == wild["funder"])
-        & (coarse["recipient_display_short"] == wild["recipient"])
-        & coarse["year"].between(wild["year_from"], wild["year_to"]),
-    ).groupBy("selection_id", "year").agg(money_sum("commit").alias("totalaid"))
-    listed = _selection_keys(targets.filter(~F.col("wildcard")))
-    masks = _masks_in_use(listed) or [0]
-    fine = _cell_keys(cube, keys, ["commit"], masks)
-    picked = listed
-    cond = (
-        (fine["donor_display_short"] == picked["funder"])
-        & (fine["recipient_display_short"] == picked["recipient"])
-        & fine["year"].between(picked["year_from"], picked["year_to"])
-    )
-    for k in _KEY_COLS:
-        cond = cond & (fine[k] == picked[k])
-    listed_answers = (
-        fine.join(picked, cond).groupBy("selection_id", "year").agg(money_sum("commit").alias("totalaid"))
-    )
-    answers = wild_answers.unionByName(listed_answers)
-    out = reqs.select("request_id", "selection_id").join(answers, "selection_id")
+    coarse = smallest_rows(cube).groupBy(*keys).agg(money_sum("commit").alias("commit"))
+    wild = targets.filter("level = 0")
+    found = coarse.join(wild, matches(coarse, wild)).select(*keys, "commit", "selection_id")
+    listed = _listed_matches(cube, targets, "selection_id", keys, matches)
+    answers = (found if listed is None else found.union(listed)).groupBy("selection_id", "year")
+    out = spread_join(reqs.select("request_id", "selection_id"), answers.agg(money_sum("commit").alias("totalaid")), "selection_id")
     return out.select("request_id", "year", "totalaid", money_label("totalaid").alias("amtlbl"))
 
 
-def _range_totals(cells: DataFrame, selections: DataFrame) -> DataFrame:
+def _year_range(cube: DataFrame | SavedCube) -> tuple[int, int] | None:
+    """First and last year of the cube; a saved cube knows them without a look at its rows."""
+    if isinstance(cube, DataFrame):
+        bounds = cube.agg(F.min("year").alias("lo"), F.max("year").alias("hi")).first()
+        return None if bounds.lo is None else (int(bounds.lo), int(bounds.hi))
+    return (cube.years[0], cube.years[-1]) if cube.years else None
+
+
+def _range_totals(cells: DataFrame, years: tuple[int, int] | None, selections: DataFrame) -> DataFrame:
     """Per selection and map code, the sum over the selection's year range, from running sums.
 
     `cells` holds (donor_display_short, recipient_isocc, year, commit, rows); a dense
@@ -257,10 +304,9 @@ def _range_totals(cells: DataFrame, selections: DataFrame) -> DataFrame:
     running sum at `to` minus the one at `from - 1`: two equi-join lookups per code
     instead of a scan of every year. A code without rows in the range is left out.
     """
-    bounds = cells.agg(F.min("year").alias("lo"), F.max("year").alias("hi")).first()
-    if bounds is None or bounds.lo is None:
+    if years is None:
         return cells.sparkSession.createDataFrame([], "map_id string, recipient_isocc string, totalaid decimal(24,2)")
-    lo, hi = int(bounds.lo), int(bounds.hi)
+    lo, hi = years
     pairs = cells.select("donor_display_short", "recipient_isocc").distinct()
     grid = pairs.select("*", F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("year"))
     g, c = grid.alias("g"), cells.alias("c")
@@ -313,35 +359,30 @@ def _range_totals(cells: DataFrame, selections: DataFrame) -> DataFrame:
     )
 
 
-def _map_selections(cube: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _map_selections(cube: DataFrame | SavedCube, requests: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Normalised requests, distinct map selections and per-selection code totals.
 
-    Wildcard selections (the common case) are answered from running sums over years;
+    Selections without flow or sector conditions (the common case) are answered from running sums over years;
     the others by an equi-join on their chosen flow and sector values.
     """
     reqs = normalized_requests(requests).withColumn("map_id", _selection_id(MAP_KEY))
     selections = reqs.dropDuplicates(["map_id"]).select("map_id", *MAP_KEY)
-    known = selections.filter(F.col("funder").isNotNull()).withColumn("wildcard", _wildcard())
-    countries = cube.filter(F.col("recipientagg") == 0)
-    coarse = countries.groupBy("donor_display_short", "recipient_isocc", "year").agg(
-        money_sum("commit").alias("commit"), F.count(F.lit(1)).alias("rows")
-    )
-    wild_totals = _range_totals(coarse, known.filter("wildcard"))
-    listed = _selection_keys(known.filter(~F.col("wildcard")))
-    masks = _masks_in_use(listed) or [0]
-    fine = _cell_keys(countries, ["donor_display_short", "recipient_isocc", "year"], ["commit"], masks)
-    picked = listed
-    cond = (fine["donor_display_short"] == picked["funder"]) & fine["year"].between(
-        picked["year_from"], picked["year_to"]
-    )
-    for k in _KEY_COLS:
-        cond = cond & (fine[k] == picked[k])
-    joined = fine.join(picked, cond)
-    totals = wild_totals.unionByName(code_totals(joined, ["map_id"]))
+    known = selections.filter(F.col("funder").isNotNull()).withColumn("level", _level())
+    is_country = F.col("recipientagg") == 0
+    keys = ["donor_display_short", "recipient_isocc", "year"]
+    coarse = smallest_rows(cube).filter(is_country).groupBy(*keys).agg(money_sum("commit").alias("commit"), F.count(F.lit(1)).alias("rows"))
+    totals = _range_totals(coarse, _year_range(cube), known.filter("level = 0"))
+
+    def matches(cells: DataFrame, picked: DataFrame) -> Column:
+        return (cells["donor_display_short"] == picked["funder"]) & cells["year"].between(picked["year_from"], picked["year_to"])
+
+    listed = _listed_matches(cube, known, "map_id", keys, matches, is_country)
+    if listed is not None:
+        totals = totals.unionByName(code_totals(listed, ["map_id"]))
     return reqs, selections, totals
 
 
-def request_maps(cube: DataFrame, shapes: DataFrame, requests: DataFrame, match_null_codes: bool = True) -> DataFrame:
+def request_maps(cube: DataFrame | SavedCube, shapes: DataFrame, requests: DataFrame, match_null_codes: bool = True) -> DataFrame:
     """Map of every logged request: request_id and the map columns, one row per shape.
 
     Recipients are ignored, as on the map. A request matching no rows gets every shape
@@ -349,14 +390,14 @@ def request_maps(cube: DataFrame, shapes: DataFrame, requests: DataFrame, match_
     """
     reqs, selections, totals = _map_selections(cube, requests)
     maps = shape_maps(totals, selections, shapes, ["map_id"], match_null_codes=match_null_codes)
-    out = reqs.select("request_id", "map_id").join(maps, "map_id")
+    out = spread_join(reqs.select("request_id", "map_id"), maps, "map_id")
     return out.select("request_id", "iso_a2", "name_long", "totalaid", "amtlbl", "bin", "color")
 
 
-def request_legends(cube: DataFrame, shapes: DataFrame, requests: DataFrame, match_null_codes: bool = True) -> DataFrame:
+def request_legends(cube: DataFrame | SavedCube, shapes: DataFrame, requests: DataFrame, match_null_codes: bool = True) -> DataFrame:
     """Legend of every logged request's map; none for a request whose map has no totals."""
     reqs, selections, totals = _map_selections(cube, requests)
     maps = shape_maps(totals, selections, shapes, ["map_id"], match_null_codes=match_null_codes)
     legend = map_legend(map_breaks(maps, ["map_id"]), ["map_id"])
-    out = reqs.select("request_id", "map_id").join(legend, "map_id")
+    out = spread_join(reqs.select("request_id", "map_id"), legend, "map_id")
     return out.select("request_id", "bin", "lo", "hi", "label", "color")

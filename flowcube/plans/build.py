@@ -9,6 +9,7 @@ build or refresh when all of it is saved; a stopped one changes nothing.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from flowcube.functions import money_sum
 from flowcube.operators import clean as clean_ops
 from flowcube.operators.cube import assemble_cube
 from flowcube.operators.cube import geo_crosswalk as crosswalk_op
+from flowcube.operators.choices import offered_values
 from flowcube.operators.enrich import enrich_flows as enrich_op
 from flowcube.operators.feed import latest_versions
 from flowcube.operators.ordering import donor_order as donor_order_op
@@ -27,7 +29,7 @@ from flowcube.operators.quality import dimension_problems, require_clean_dimensi
 from flowcube.plans.frames import cube_frames
 from flowcube.sources import cube_store as store
 from flowcube.sources.tables import Inputs, load_inputs
-from flowcube.workspace import run_folder
+from flowcube.workspace import at_once, run_folder
 
 
 def cube_from_flows(flows: DataFrame, inputs: Inputs, year_floor: int | None = rules.YEAR_FLOOR) -> DataFrame:
@@ -36,12 +38,10 @@ def cube_from_flows(flows: DataFrame, inputs: Inputs, year_floor: int | None = r
     return assemble_cube(enriched, crosswalk_op(inputs.map_shapes, inputs.aliases), year_floor)
 
 
-def donor_totals(cube: DataFrame) -> DataFrame:
-    """Rows and money per donor label, quadrant and year of a cube."""
-    return cube.groupBy("recipientagg", "donoragg", "donor_display_short", "year").agg(
-        F.count(F.lit(1)).alias("rows"),
-        money_sum("commit").alias("commit"),
-        money_sum("disb").alias("disb"),
+def summed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Cube rows, or those of a finer summary, counted and summed by `keys`."""
+    return rows.groupBy(*keys).agg(
+        F.sum("rows").alias("rows"), money_sum("commit").alias("commit"), money_sum("disb").alias("disb")
     )
 
 
@@ -50,39 +50,47 @@ def build_report(totals: DataFrame) -> DataFrame:
 
     The quadrants overlap in money, so their totals are not to be added together.
     """
-    return totals.groupBy("recipientagg", "donoragg", "year").agg(
-        F.sum("rows").alias("rows"),
-        money_sum("commit").alias("commit"),
-        money_sum("disb").alias("disb"),
-    )
+    return summed(totals, ["recipientagg", "donoragg", "year"])
 
 
 def _flag_rows(flows: DataFrame) -> DataFrame:
     return flows.select("donor_display_short", "multilat", "private", "year").distinct()
 
 
+def _summaries(spark: SparkSession, folder: str, cube: DataFrame) -> store.Manifest:
+    """Save the summaries of the cube, each made from the next finer one, and the donor totals."""
+    out, finer = {}, cube.withColumn("rows", F.lit(1))
+    for table, keys in reversed(store.SUMMARIES.items()):
+        out[table] = store.save_years(summed(finer, keys), folder, table)
+        finer = store.read_years(spark, folder, table, out[table], store.summary_schema(table))
+    totals = summed(finer, ["recipientagg", "donoragg", "donor_display_short", "year"])
+    return out | {store.REPORT: store.save_years(totals, folder, store.REPORT)}
+
+
 def _rebuilt(
     spark: SparkSession, inputs: Inputs, folder: str, flows: dict, year_floor: int | None
 ) -> store.Manifest:
-    """Save the cube rows, donor flags and totals that the saved `flows` (year to version) give."""
+    """Save what the saved `flows` (year to version) give: cube rows with their summaries and export, and donor flags."""
     saved = store.read_years(spark, folder, store.FLOWS, flows, schemas.FLOWS)
     recent = saved.filter(F.col("year") > year_floor) if year_floor is not None else saved
     cube = store.save_years(cube_from_flows(recent, inputs, year_floor), folder, store.CUBE)
-    totals = donor_totals(store.read_years(spark, folder, store.CUBE, cube, schemas.CUBE))
-    return {
-        store.FLOWS: flows,
-        store.CUBE: cube,
-        store.REPORT: store.save_years(totals, folder, store.REPORT),
-        store.DONOR_FLAGS: store.save_years(_flag_rows(saved), folder, store.DONOR_FLAGS),
+    rows = store.read_years(spark, folder, store.CUBE, cube, schemas.CUBE)
+    summaries, export, choices, flags = at_once(
+        lambda: _summaries(spark, folder, rows),
+        lambda: store.save_export(rows, folder),
+        lambda: store.save_years(offered_values(rows), folder, store.CHOICES),
+        lambda: store.save_years(_flag_rows(saved), folder, store.DONOR_FLAGS),
+    )
+    return summaries | {
+        store.FLOWS: flows, store.CUBE: cube, store.EXPORT: export, store.CHOICES: choices, store.DONOR_FLAGS: flags
     }
 
 
-def _finish(spark: SparkSession, folder: str, state: store.Manifest) -> None:
-    """Rebuild the donor order for the new state, then switch to it."""
+def _with_order(spark: SparkSession, folder: str, state: store.Manifest) -> store.Manifest:
+    """Add the donor order that belongs to a new state."""
     labels = store.read_years(spark, folder, store.REPORT, state[store.REPORT], schemas.REPORT)
     flags = store.read_years(spark, folder, store.DONOR_FLAGS, state[store.DONOR_FLAGS], schemas.DONOR_FLAGS)
-    order = store.save_table(donor_order_op(flags, labels), folder, store.DONOR_ORDER)
-    store.switch(spark, folder, state | {store.DONOR_ORDER: order})
+    return state | {store.DONOR_ORDER: store.save_table(donor_order_op(flags, labels), folder, store.DONOR_ORDER)}
 
 
 def run_build(
@@ -98,14 +106,22 @@ def run_build(
     `beside` names further tables, already saved there, that become current with the cube.
 
     With `strict`, the build stops before writing anything when a lookup table has keys
-    that would multiply money.
+    that would multiply money. If another job saves a state of this folder in the meantime, the build
+    ends with a StateChangedError and changes nothing.
     """
+    before = store.current(spark, folder)
     if strict:
         require_clean_dimensions(
             dimension_problems(inputs.aliases, inputs.country_years, crosswalk_op(inputs.map_shapes, inputs.aliases))
         )
     flows = store.save_years(clean_ops.clean_flows(inputs.transactions, inputs.aliases), folder, store.FLOWS)
-    _finish(spark, folder, _rebuilt(spark, inputs, folder, flows, year_floor) | (beside or {}))
+    new = _rebuilt(spark, inputs, folder, flows, year_floor) | (beside or {})
+
+    def replaced(state: store.Manifest) -> store.Manifest:
+        store.require_same(before, state, {*before, *state})
+        return _with_order(spark, folder, new)
+
+    store.switch(spark, folder, replaced)
     return folder
 
 
@@ -136,16 +152,27 @@ def rewrite_years(
     folder: str,
     year_floor: int | None = rules.YEAR_FLOOR,
     beside: store.Manifest | None = None,
+    since: store.Manifest | None = None,
 ) -> None:
     """Replace everything saved for `years` by what their new `flows` give.
 
     Other years keep their files. A year that has no flows left, because all of them cancel
     out, disappears. `beside` names further tables that become current at the same time.
+
+    Jobs that rewrite different years at once both take effect. If another job has replaced one of these
+    `years` after the state `since` (by default that of now), this one ends with a StateChangedError.
     """
+    before = store.current(spark, folder) if since is None else since
+    beside = beside or {}
     new = _rebuilt(spark, inputs, folder, store.save_years(flows, folder, store.FLOWS), year_floor)
-    old = store.current(spark, folder)
-    kept = {table: {y: v for y, v in old.get(table, {}).items() if y not in years} for table in new}
-    _finish(spark, folder, {table: kept[table] | new[table] for table in new} | (beside or {}))
+
+    def merged(state: store.Manifest) -> store.Manifest:
+        store.require_same(before, state, new, years)
+        store.require_same(before, state, beside)
+        kept = {table: {y: v for y, v in state.get(table, {}).items() if y not in years} for table in new}
+        return _with_order(spark, folder, {table: kept[table] | new[table] for table in new}) | beside
+
+    store.switch(spark, folder, merged)
 
 
 def refresh_years(

@@ -1,32 +1,37 @@
-"""Dashboard queries: start-up lists, the default trend and map, and logged requests."""
+"""Dashboard queries: start-up lists, the default trend and map, and logged requests.
+
+All of them read the saved cube of the given tables (see `flowcube.plans.serving`), and of that the smallest
+summary that can answer them.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowcube import rules
 from flowcube.operators import maps as map_ops
 from flowcube.operators import selections as sel
-from flowcube.plans.frames import CubeFrames, cube_frames
+from flowcube.operators.choices import ordered_choices
+from flowcube.plans.serving import open_cube
+from flowcube.schemas import CHOICES
+from flowcube.sources import cube_store as store
+from flowcube.sources.cube_store import SavedCube
 from flowcube.sources.tables import load_inputs, load_requests
 
 
-def _frames(spark: SparkSession, tables_dir: str) -> tuple[CubeFrames, DataFrame]:
-    inputs = load_inputs(spark, tables_dir)
-    return cube_frames(inputs), inputs.map_shapes
+def _saved(spark: SparkSession, tables_dir: str) -> tuple[SavedCube, DataFrame]:
+    return open_cube(spark, tables_dir), load_inputs(spark, tables_dir).map_shapes
 
 
 def default_yearly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Commitments per year from all donors to all recipients: year, totalaid, amtlbl."""
-    frames, _ = _frames(spark, tables_dir)
-    return sel.yearly_trend(frames.cube, sel.Selection())
+    return sel.yearly_trend(open_cube(spark, tables_dir))
 
 
 def default_country_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every map shape with its total from all donors, money label and colour class."""
-    frames, shapes = _frames(spark, tables_dir)
-    return sel.country_map(frames.cube, shapes, sel.Selection())
+    cube, shapes = _saved(spark, tables_dir)
+    return sel.country_map(cube, shapes, sel.Selection())
 
 
 def unpooled_country_map(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,87 +43,54 @@ def unpooled_country_map(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def default_map_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The six quantile breaks of the default map: pos, p, brk."""
-    frames, shapes = _frames(spark, tables_dir)
-    return map_ops.breaks_long(sel.country_map_breaks(frames.cube, shapes, sel.Selection()))
+    cube, shapes = _saved(spark, tables_dir)
+    return map_ops.breaks_long(sel.country_map_breaks(cube, shapes, sel.Selection()))
 
 
 def default_map_legend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five legend rows of the default map: bin, lo, hi, label, color."""
-    frames, shapes = _frames(spark, tables_dir)
-    return map_ops.map_legend(sel.country_map_breaks(frames.cube, shapes, sel.Selection()))
+    cube, shapes = _saved(spark, tables_dir)
+    return map_ops.map_legend(sel.country_map_breaks(cube, shapes, sel.Selection()))
 
 
 def occupied_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Colour classes in use on the default map, lowest first."""
-    frames, shapes = _frames(spark, tables_dir)
-    return map_ops.occupied_classes(sel.country_map(frames.cube, shapes, sel.Selection())).orderBy("bin")
+    cube, shapes = _saved(spark, tables_dir)
+    return map_ops.occupied_classes(sel.country_map(cube, shapes, sel.Selection())).orderBy("bin")
 
 
 def year_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First and last year of the cube: min_year, max_year."""
-    frames, _ = _frames(spark, tables_dir)
-    return frames.cube.agg(
-        F.min("year").cast("int").alias("min_year"), F.max("year").cast("int").alias("max_year")
-    )
+    years = open_cube(spark, tables_dir).years
+    return spark.createDataFrame([(min(years, default=None), max(years, default=None))], "min_year int, max_year int")
 
 
-def facet_values(cube: DataFrame, donor_order: DataFrame) -> DataFrame:
-    """Values offered by the five selection lists: facet, value, position (from 1).
-
-    Funders follow the donor display order; recipients are sorted; flows, top sectors
-    and sub-sectors start with `All` and are then sorted. Sorting is by binary string
-    order with a NULL value listed once, last. One window per facet, each holding a
-    facet's distinct values (dimension-sized).
-    """
-    ranks = donor_order.select(F.col("donor_display_short").alias("__d"), F.col("rank").alias("__rank"))
-    funders = cube.select(F.col("donor_display_short").alias("value")).distinct()
-    funders = funders.join(ranks, funders["value"].eqNullSafe(ranks["__d"]), "left").select(
-        F.lit("funder").alias("facet"), "value", F.lit(1).alias("__tier"), F.col("__rank").alias("__key")
-    )
-    others = cube.select(
-        F.explode(
-            F.array(
-                F.struct(F.lit("recipient").alias("facet"), F.col("recipient_display_short").alias("value")),
-                F.struct(F.lit("flow").alias("facet"), F.col("flow").alias("value")),
-                F.struct(F.lit("topsec").alias("facet"), F.col("topsec").alias("value")),
-                F.struct(F.lit("sectorname").alias("facet"), F.col("sectorname").alias("value")),
-            )
-        ).alias("f")
-    ).select("f.facet", "f.value").distinct()
-    others = others.select("facet", "value", F.lit(1).alias("__tier"), F.lit(None).cast("int").alias("__key"))
-    spark = cube.sparkSession
-    wildcard = spark.createDataFrame(
-        [(f, rules.ALL) for f in ("flow", "topsec", "sectorname")], "facet string, value string"
-    ).select("facet", "value", F.lit(0).alias("__tier"), F.lit(None).cast("int").alias("__key"))
-    values = funders.unionByName(others).unionByName(wildcard)
-    w = Window.partitionBy("facet").orderBy(
-        F.col("__tier").asc(), F.col("__key").asc_nulls_last(), F.col("value").asc_nulls_last()
-    )
-    return values.select("facet", "value", F.row_number().over(w).cast("int").alias("position"))
+def choices(cube: SavedCube) -> DataFrame:
+    """The values that a saved cube offers in the five selection lists: facet, value, position."""
+    offered = store.read_years(cube.spark, cube.folder, store.CHOICES, cube.state[store.CHOICES], CHOICES)
+    return ordered_choices(offered, cube.table(store.DONOR_ORDER))
 
 
 def filter_choices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dashboard start-up: the values offered in the five selection lists, in order."""
-    frames, _ = _frames(spark, tables_dir)
-    return facet_values(frames.cube, frames.donor_order())
+    return choices(open_cube(spark, tables_dir))
 
 
 def request_yearly_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The yearly trend of every logged request: request_id, year, totalaid, amtlbl."""
-    frames, _ = _frames(spark, tables_dir)
-    return sel.request_trends(frames.cube, load_requests(spark, tables_dir))
+    return sel.request_trends(open_cube(spark, tables_dir), load_requests(spark, tables_dir))
 
 
 def request_country_maps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The map of every logged request, one row per request and shape."""
-    frames, shapes = _frames(spark, tables_dir)
-    return sel.request_maps(frames.cube, shapes, load_requests(spark, tables_dir))
+    cube, shapes = _saved(spark, tables_dir)
+    return sel.request_maps(cube, shapes, load_requests(spark, tables_dir))
 
 
 def request_map_legends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The map legend of every logged request with data."""
-    frames, shapes = _frames(spark, tables_dir)
-    return sel.request_legends(frames.cube, shapes, load_requests(spark, tables_dir))
+    cube, shapes = _saved(spark, tables_dir)
+    return sel.request_legends(cube, shapes, load_requests(spark, tables_dir))
 
 
 def unknown_choices(requests: DataFrame, offered: DataFrame) -> DataFrame:
@@ -149,9 +121,7 @@ def unknown_choices(requests: DataFrame, offered: DataFrame) -> DataFrame:
 
 def request_unknown_choices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Values of logged requests that the dashboard does not offer."""
-    frames, _ = _frames(spark, tables_dir)
-    offered = facet_values(frames.cube, frames.donor_order())
-    return unknown_choices(load_requests(spark, tables_dir), offered)
+    return unknown_choices(load_requests(spark, tables_dir), choices(open_cube(spark, tables_dir)))
 
 
 def distinct_selections(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -167,8 +137,8 @@ def distinct_selections(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def all_funder_maps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The default map precomputed for every funder (single donor or group)."""
-    frames, shapes = _frames(spark, tables_dir)
-    return _funder_maps(frames.cube, shapes)
+    cube, shapes = _saved(spark, tables_dir)
+    return _funder_maps(cube.rows(), shapes)
 
 
 def _funder_maps(cube: DataFrame, shapes: DataFrame) -> DataFrame:
@@ -184,6 +154,6 @@ def _funder_maps(cube: DataFrame, shapes: DataFrame) -> DataFrame:
 
 def all_funder_legends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The default map legend precomputed for every funder with data."""
-    frames, shapes = _frames(spark, tables_dir)
-    maps = _funder_maps(frames.cube, shapes)
+    cube, shapes = _saved(spark, tables_dir)
+    maps = _funder_maps(cube.rows(), shapes)
     return map_ops.map_legend(map_ops.map_breaks(maps, ["funder"]), ["funder"])

@@ -469,13 +469,13 @@ _PINS = " ".join(f"WHEN {_quote(k)} THEN {v}" for k, v in rules.PINNED_DONOR_RAN
 _DONOR_ORDER = (
     ", labels AS (SELECT DISTINCT donor_display_short AS d FROM cube), "
     "triples AS (SELECT DISTINCT donor_display_short AS d, multilat AS m, private AS p FROM flows), "
-    f"flagged AS (SELECT l.d, CASE WHEN l.d = {_quote(rules.EU_GROUP)} THEN 0 ELSE t.m END AS m, "
-    f"CASE WHEN l.d = {_quote(rules.EU_GROUP)} THEN 0 ELSE t.p END AS p "
+    f"flagged AS (SELECT l.d, CASE WHEN l.d = {_quote(rules.EU_GROUP)} THEN 0 WHEN l.d IS NOT NULL THEN t.m END AS m, "
+    f"CASE WHEN l.d = {_quote(rules.EU_GROUP)} THEN 0 WHEN l.d IS NOT NULL THEN t.p END AS p "
     "FROM labels l LEFT JOIN triples t ON l.d IS NOT DISTINCT FROM t.d), "
     "firsts AS (SELECT * FROM flagged QUALIFY row_number() OVER "
     "(PARTITION BY d ORDER BY p ASC NULLS LAST, m ASC NULLS LAST) = 1), "
     "donor_order AS (SELECT d AS donor_display_short, m AS donor_multilat, p AS donor_private, "
-    f"CAST(CASE d {_PINS} ELSE row_number() OVER (ORDER BY p ASC NULLS LAST, m ASC NULLS LAST, d ASC NULLS LAST) END "
+    f"CAST(CASE d {_PINS} ELSE CASE WHEN d IS NOT NULL THEN row_number() OVER (ORDER BY p ASC NULLS LAST, m ASC NULLS LAST, d ASC NULLS LAST) END END "
     "AS INTEGER) AS rank FROM firsts) "
 )
 DONOR_ORDER_SQL = with_cube(_DONOR_ORDER + "SELECT * FROM donor_order")

@@ -11,7 +11,7 @@ from flowcube import schemas
 from flowcube.operators import maps as map_ops
 from flowcube.operators import selections as sel
 from flowcube.plans.build import run_build
-from flowcube.plans.dashboard import facet_values
+from flowcube.plans.dashboard import choices
 from flowcube.sources import cube_store as store
 from flowcube.sources.tables import load_inputs
 from flowcube.workspace import run_folder
@@ -24,18 +24,18 @@ def _view(rows: DataFrame, view: Column, item: Column, **given: str) -> DataFram
     return rows.select(view.alias("view"), item.cast("string").alias("item"), *rest)
 
 
-def start_views(cube: DataFrame, donor_order: DataFrame, shapes: DataFrame) -> DataFrame:
+def start_views(cube: store.SavedCube, shapes: DataFrame) -> DataFrame:
     """What the dashboard shows at start-up, one row per view and item: the default trend, map
     and legend, the values of the five selection lists, and the first and last year.
     """
     mapped = sel.country_map(cube, shapes)
-    years = cube.agg(F.min("year").alias("min_year"), F.max("year").alias("max_year"))
-    bounds = years.unpivot([], ["min_year", "max_year"], "item", "year")
+    years = [("min_year", min(cube.years, default=None)), ("max_year", max(cube.years, default=None))]
+    bounds = cube.spark.createDataFrame(years, "item string, year int")
     parts = [
         _view(sel.yearly_trend(cube), F.lit("trend"), F.col("year"), totalaid="totalaid", label="amtlbl"),
         _view(mapped, F.lit("map"), F.col("name_long"), totalaid="totalaid", label="amtlbl", color="color"),
         _view(map_ops.map_legend(map_ops.map_breaks(mapped)), F.lit("legend"), F.col("bin"), position="bin", label="label", color="color"),
-        _view(facet_values(cube, donor_order), F.col("facet"), F.col("value"), position="position"),
+        _view(choices(cube), F.col("facet"), F.col("value"), position="position"),
         _view(bounds, F.lit("years"), F.col("item"), label="year"),
     ]
     return reduce(DataFrame.union, parts)
@@ -43,9 +43,12 @@ def start_views(cube: DataFrame, donor_order: DataFrame, shapes: DataFrame) -> D
 
 def publish_views(spark: SparkSession, folder: str, shapes: DataFrame) -> DataFrame:
     """Make the start-up views of the cube saved in `folder`, save them beside it, and return them."""
-    views = start_views(store.read_cube(spark, folder), store.read_donor_order(spark, folder), shapes)
-    saved = store.save_table(views, folder, store.VIEWS)
-    store.switch(spark, folder, store.current(spark, folder) | {store.VIEWS: saved})
+
+    def with_views(state: store.Manifest) -> store.Manifest:
+        views = start_views(store.SavedCube(spark, folder, state), shapes)
+        return state | {store.VIEWS: store.save_table(views, folder, store.VIEWS)}
+
+    store.switch(spark, folder, with_views)
     return store.read_table(spark, folder, store.VIEWS)
 
 

@@ -14,6 +14,7 @@ from flowcube import rules
 from flowcube.functions import money_label, money_sum, recode_region
 from flowcube.operators.cube import is_country
 from flowcube.plans.frames import CubeFrames, cube_frames
+from flowcube.plans.serving import open_cube
 from flowcube.schemas import MONEY
 from flowcube.sources.tables import load_inputs
 
@@ -45,13 +46,13 @@ def funder_trends(cube: DataFrame) -> DataFrame:
 
 def all_funder_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The trend chart of every funder (single donor or group) to all recipients."""
-    return funder_trends(_frames(spark, tables_dir).cube)
+    return funder_trends(open_cube(spark, tables_dir).rows())
 
 
 def all_recipient_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The trend chart of every recipient (country or group) from all donors."""
     return (
-        _from_world(_frames(spark, tables_dir).cube)
+        _from_world(open_cube(spark, tables_dir).rows())
         .groupBy("recipient_display_short", "year")
         .agg(money_sum("commit").alias("totalaid"))
         .select("recipient_display_short", "year", "totalaid", money_label("totalaid").alias("amtlbl"))
@@ -61,7 +62,7 @@ def all_recipient_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
 def funder_sector_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yearly commitments of every funder to all recipients by top sector."""
     return (
-        _to_world(_frames(spark, tables_dir).cube)
+        _to_world(open_cube(spark, tables_dir).rows("flow", "topsec"))
         .groupBy("funder", "topsec", "year")
         .agg(money_sum("commit").alias("totalaid"))
     )
@@ -70,7 +71,7 @@ def funder_sector_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
 def funder_flow_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yearly commitments of every funder to all recipients by type of funding."""
     return (
-        _to_world(_frames(spark, tables_dir).cube)
+        _to_world(open_cube(spark, tables_dir).rows("flow", "topsec"))
         .groupBy("funder", "flow", "year")
         .agg(money_sum("commit").alias("totalaid"))
     )
@@ -79,7 +80,7 @@ def funder_flow_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
 def recipient_sector_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yearly commitments from all donors to every recipient by top sector."""
     return (
-        _from_world(_frames(spark, tables_dir).cube)
+        _from_world(open_cube(spark, tables_dir).rows("flow", "topsec"))
         .groupBy("recipient_display_short", "topsec", "year")
         .agg(money_sum("commit").alias("totalaid"))
     )
@@ -88,7 +89,7 @@ def recipient_sector_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
 def commitment_vs_disbursement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Commitments and disbursements of every funder to all recipients, per year."""
     return (
-        _to_world(_frames(spark, tables_dir).cube)
+        _to_world(open_cube(spark, tables_dir).rows())
         .groupBy("funder", "year")
         .agg(money_sum("commit").alias("commit"), money_sum("disb").alias("disb"))
     )
@@ -128,13 +129,13 @@ def concentration(cube: DataFrame) -> DataFrame:
 
 def donor_concentration_by_recipient(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much each recipient depends on one donor, year by year."""
-    return concentration(_frames(spark, tables_dir).cube)
+    return concentration(open_cube(spark, tables_dir).rows())
 
 
 def funder_total_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total commitments of every funder over all cube years, with the money label."""
     return (
-        _to_world(_frames(spark, tables_dir).cube)
+        _to_world(open_cube(spark, tables_dir).rows())
         .groupBy("funder")
         .agg(money_sum("commit").alias("totalaid"))
         .select("funder", "totalaid", money_label("totalaid").alias("amtlbl"))
@@ -143,14 +144,14 @@ def funder_total_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cumulative_commitments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running total of each funder's yearly commitments to all recipients."""
-    t = funder_trends(_frames(spark, tables_dir).cube)
+    t = funder_trends(open_cube(spark, tables_dir).rows())
     w = Window.partitionBy("funder").orderBy("year").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return t.select("funder", "year", "totalaid", F.sum("totalaid").over(w).cast(MONEY).alias("running_total"))
 
 
 def year_over_year_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each funder's yearly commitments against its previous reported year (gaps not filled)."""
-    t = funder_trends(_frames(spark, tables_dir).cube)
+    t = funder_trends(open_cube(spark, tables_dir).rows())
     w = Window.partitionBy("funder").orderBy("year")
     prev_year = F.lag("year").over(w)
     prev_total = F.lag("totalaid").over(w)
@@ -171,7 +172,7 @@ def _top(df: DataFrame, part: str, item: str, n: int) -> DataFrame:
 
 def top_recipients_by_funder(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """For every funder, the countries that received the most over all cube years (top n)."""
-    cube = _frames(spark, tables_dir).cube
+    cube = open_cube(spark, tables_dir).rows()
     totals = (
         cube.filter((F.col("recipientagg") == 0) & F.col("donor_display_short").isNotNull())
         .groupBy(F.col("donor_display_short").alias("funder"), "recipient_display_short")
@@ -184,7 +185,7 @@ def top_recipients_by_funder(spark: SparkSession, tables_dir: str, n: int = 10)
 
 def top_funders_by_recipient(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """For every recipient, the single donors that committed the most over all cube years."""
-    cube = _frames(spark, tables_dir).cube
+    cube = open_cube(spark, tables_dir).rows()
     totals = (
         cube.filter((F.col("donoragg") == 0) & F.col("donor_display_short").isNotNull())
         .groupBy("recipient_display_short", "donor_display_short")
@@ -197,7 +198,7 @@ def top_funders_by_recipient(spark: SparkSession, tables_dir: str, n: int = 10)
 
 def funder_rank_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """League table of single donors by yearly commitments to all recipients (ties share a rank)."""
-    cube = _frames(spark, tables_dir).cube
+    cube = open_cube(spark, tables_dir).rows()
     totals = (
         cube.filter(
             (F.col("recipient_display_short") == rules.WORLD)
@@ -214,8 +215,8 @@ def funder_rank_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 def funder_recipient_year_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yearly commitments and disbursements for every funder and recipient pair."""
     return (
-        _frames(spark, tables_dir)
-        .cube.groupBy("donor_display_short", "recipient_display_short", "year")
+        open_cube(spark, tables_dir)
+        .rows().groupBy("donor_display_short", "recipient_display_short", "year")
         .agg(money_sum("commit").alias("commit"), money_sum("disb").alias("disb"))
     )
 
@@ -225,7 +226,7 @@ def group_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The gap is nonzero only through flows whose multilateral or private flag is unknown.
     """
-    cube = _frames(spark, tables_dir).cube
+    cube = open_cube(spark, tables_dir).rows()
     donor = F.col("donor_display_short")
     classes = [rules.MULTILATERAL_GROUP, rules.PRIVATE_GROUP, rules.BILATERAL_GROUP]
     summed = (
@@ -251,7 +252,7 @@ def unallocated_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per year, World commitments against the country rows: money to regions or unspecified."""
     rec = F.col("recipient_display_short")
     summed = (
-        _from_world(_frames(spark, tables_dir).cube)
+        _from_world(open_cube(spark, tables_dir).rows())
         .groupBy("year")
         .agg(
             F.count(F.when(rec == rules.WORLD, 1)).alias("__world_rows"),
@@ -271,8 +272,8 @@ def unallocated_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 def donor_count_by_recipient(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of distinct single donors per recipient and year."""
     return (
-        _frames(spark, tables_dir)
-        .cube.filter(F.col("donoragg") == 0)
+        open_cube(spark, tables_dir)
+        .rows().filter(F.col("donoragg") == 0)
         .groupBy("recipient_display_short", "year")
         .agg(F.countDistinct("donor_display_short").alias("donors"))
     )
@@ -281,7 +282,7 @@ def donor_count_by_recipient(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unmapped_recipients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Country recipients whose money has no map shape, with those commitments from all donors."""
     return (
-        _from_world(_frames(spark, tables_dir).cube)
+        _from_world(open_cube(spark, tables_dir).rows())
         .filter((F.col("recipientagg") == 0) & F.col("recipient_isocc").isNull())
         .groupBy("recipient_display_short")
         .agg(money_sum("commit").alias("commit"))
@@ -295,7 +296,7 @@ def new_and_lapsed_donors(spark: SparkSession, tables_dir: str) -> DataFrame:
     Years run from the cube's first year + 1 to its last; the comparison is a self join
     of the active set shifted by one year.
     """
-    cube = _frames(spark, tables_dir).cube
+    cube = open_cube(spark, tables_dir).rows()
     bounds = cube.agg(F.min("year").alias("lo"), F.max("year").alias("hi")).first()
     if bounds is None or bounds.lo is None:
         return cube.sparkSession.createDataFrame(

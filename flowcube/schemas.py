@@ -141,3 +141,11 @@ DONOR_FLAGS = T.StructType(
         T.StructField("year", T.IntegerType()),
     ]
 )
+
+CHOICES = T.StructType(
+    [
+        T.StructField("year", T.IntegerType()),
+        T.StructField("facet", T.StringType()),
+        T.StructField("value", T.StringType()),
+    ]
+)

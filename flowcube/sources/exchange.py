@@ -49,17 +49,20 @@ _READ_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Replace `path` with a folder of CSV part files, each with its own header line."""
-    df.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
+def write_csv(df: DataFrame, path: str, folders_by: Sequence[str] = ()) -> None:
+    """Replace `path` with a folder of CSV part files, each with its own header line.
+
+    Columns in `folders_by` are left out of the files; each of their values gets a folder instead.
+    """
+    df.write.mode("overwrite").options(**_WRITE_OPTIONS).partitionBy(*folders_by).csv(path)
 
 
-def _header(spark: SparkSession, path: str) -> list[str]:
-    return spark.read.options(**_READ_OPTIONS).csv(path).columns
+def _header(spark: SparkSession, path: str | list[str]) -> list[str]:
+    return spark.read.options(**_READ_OPTIONS).csv(path if isinstance(path, str) else path[0]).columns
 
 
-def read_csv_text(spark: SparkSession, path: str, required: Sequence[str] | None = None) -> DataFrame:
-    """Read a CSV folder with every column as text, failing clearly on missing columns."""
+def read_csv_text(spark: SparkSession, path: str | list[str], required: Sequence[str] | None = None) -> DataFrame:
+    """Read a CSV folder, or several, with every column as text, failing clearly on missing columns."""
     names = _header(spark, path)
     if required is not None:
         missing = [c for c in required if c not in names]
@@ -112,12 +115,12 @@ def read_inputs_csv(spark: SparkSession, folder: str) -> Inputs:
     )
 
 
-def export_cube_csv(cube: DataFrame, path: str) -> None:
+def export_cube_csv(cube: DataFrame, path: str, folders_by: Sequence[str] = ()) -> None:
     """Save the cube (unsorted) as CSV with the eleven cube columns."""
-    write_csv(cube.select(*schemas.CUBE_COLUMNS), path)
+    write_csv(cube.select(*schemas.CUBE_COLUMNS, *folders_by), path, folders_by)
 
 
-def read_cube_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_cube_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """A cube CSV export parsed back with every field as text."""
     return read_csv_text(spark, path, schemas.CUBE_COLUMNS).select(*schemas.CUBE_COLUMNS)
 

@@ -22,11 +22,15 @@ PROGRESS = "progress"
 
 @dataclass(frozen=True)
 class Merged:
-    """The years that a micro-batch touched, all their sums so far, and the state to switch to with the results."""
+    """The years that a micro-batch touched, all their sums so far, and what becomes current with the results.
+
+    `since` is the saved state that the sums were added to.
+    """
 
     years: list[int | None]
     sums: DataFrame
     state: store.Manifest
+    since: store.Manifest
 
 
 def merge_batch(transactions: DataFrame, batch_id: int, folder: str, checkpoint: str) -> Merged | None:
@@ -49,4 +53,4 @@ def merge_batch(transactions: DataFrame, batch_id: int, folder: str, checkpoint:
     finally:
         new.unpersist()
     sums = store.read_years(spark, folder, SUMS, saved, new.schema)
-    return Merged(years, sums, {SUMS: before | saved, PROGRESS: {None: f"{batch_id} {checkpoint}"}})
+    return Merged(years, sums, {SUMS: before | saved, PROGRESS: {None: f"{batch_id} {checkpoint}"}}, state)

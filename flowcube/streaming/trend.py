@@ -19,7 +19,7 @@ from flowcube.sources import cube_store as store
 from flowcube.sources.tables import Inputs
 from flowcube.streaming import deltas
 
-TOTALS = "totals"
+TOTALS = "world_totals"
 TOTALS_SCHEMA = T.StructType([T.StructField("year", T.IntegerType()), T.StructField("totalaid", schemas.MONEY)])
 
 
@@ -46,11 +46,13 @@ def start(
     folder: str,
     checkpoint: str,
     available_now: bool = True,
+    keep_seconds: float = 3600,
 ):
     """Start the streaming trend job; returns the StreamingQuery.
 
     `transactions` is a streaming DataFrame with the transaction schema; `inputs`
-    supplies the static lookup tables. The state and the results are kept in `folder`.
+    supplies the static lookup tables. The state and the results are kept in `folder`, and versions
+    that the job has replaced are removed after `keep_seconds`, unless a reader holds them.
     """
 
     def update(batch: DataFrame, batch_id: int) -> None:
@@ -59,9 +61,13 @@ def start(
         if merged is None:
             return
         new = store.save_years(year_totals(name_flows(merged.sums, inputs.aliases), inputs), folder, TOTALS)
-        old = store.current(spark, folder).get(TOTALS, {})
-        kept = {y: v for y, v in old.items() if y not in merged.years}
-        store.switch(spark, folder, merged.state | {TOTALS: kept | new})
+
+        def with_totals(state: store.Manifest) -> store.Manifest:
+            store.require_same(merged.since, state, {*merged.since, *state})
+            return merged.state | {TOTALS: {y: v for y, v in state.get(TOTALS, {}).items() if y not in merged.years} | new}
+
+        store.switch(spark, folder, with_totals)
+        store.clean_up(spark, folder, keep_seconds)
 
     writer = transactions.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

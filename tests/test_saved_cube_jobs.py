@@ -4,13 +4,18 @@ from __future__ import annotations
 
 from dataclasses import replace
 
+import golden
 import pytest
 from compare import rows_of_spark
 from pyspark.sql import functions as F
 
 from flowcube.operators import clean, maps, names
+from flowcube.operators.joins import spread_join
+from flowcube.operators.selections import Selection, country_map, yearly_trend
 from flowcube.plans import build, dashboard, exchange, feed, publish
+from flowcube.plans.serving import open_cube
 from flowcube.sources import cube_store as store
+from flowcube.sources import files
 from flowcube.sources.tables import load_inputs
 from flowcube.streaming import deltas
 from flowcube.workspace import run_folder
@@ -142,11 +147,105 @@ def test_a_replayed_delivery_counts_once(spark, sf0001):
     def saved():
         return store.read_years(spark, folder, deltas.SUMS, store.current(spark, folder)[deltas.SUMS], expected.schema)
 
+    def switch(merged):
+        store.switch(spark, folder, lambda _: merged.state)
+
     expected = clean.aggregate_flows(clean.with_cents(transactions), drop_zero=False)
     deltas.merge_batch(parts[0], 0, folder, "a")  # stopped before its state became current
     for number, part in enumerate(parts):
-        store.switch(spark, folder, deltas.merge_batch(part, number, folder, "a").state)
+        switch(deltas.merge_batch(part, number, folder, "a"))
         assert deltas.merge_batch(part, number, folder, "a") is None
     assert sums(saved()) == sums(expected)
-    store.switch(spark, folder, deltas.merge_batch(transactions, 0, folder, "b").state)  # a new stream from the start
+    switch(deltas.merge_batch(transactions, 0, folder, "b"))  # a new stream from the start
     assert sums(saved()) == sums(expected)
+
+
+def test_saved_states_are_cleaned_up_but_for_readers(spark):
+    inputs, folder = golden.inputs(spark), run_folder(spark, "clean-up")
+    build.run_build(spark, inputs, folder)
+    expected = rows_of_spark(store.read_cube(spark, folder))
+    sizes = []
+    with store.reading(spark, folder) as held:
+        earlier = store.SavedCube(spark, folder, held)
+        for _ in range(4):
+            build.refresh_years(spark, inputs, inputs.transactions, folder)
+            store.clean_up(spark, folder, after_seconds=0)
+            sizes.append(sum(len(files.listing(spark, f"{folder}/{t}")) for t in (store.CUBE, store.FLOWS, store.DONOR_ORDER, store.STATES)))
+        assert rows_of_spark(earlier.rows("sectorname")) == expected
+    assert len(set(sizes)) == 1
+    assert store.clean_up(spark, folder, after_seconds=0) > 0
+    assert len(files.listing(spark, f"{folder}/{store.CUBE}")) == 1
+    assert rows_of_spark(store.read_cube(spark, folder)) == expected
+    assert rows_of_spark(store.read_export(spark, folder).select("donor_display_short", "year")) == rows_of_spark(
+        store.read_cube(spark, folder).selectExpr("donor_display_short", "cast(year as string)")
+    )
+
+
+def test_two_refreshes_at_once_lose_nothing(spark, monkeypatch):
+    inputs, folder = golden.inputs(spark), run_folder(spark, "at-once")
+    years = sorted(r[0] for r in inputs.transactions.filter("year > 1999").select("year").distinct().collect())
+    one, other = (inputs.transactions.filter(F.col("year") == y) for y in years[:2])
+    build.run_build(spark, inputs, folder)
+    everything = replace(inputs, transactions=inputs.transactions.union(one).union(other))
+    switch = store.switch
+
+    def overtaken(by):
+        def late(*args):
+            monkeypatch.setattr(store, "switch", switch)
+            build.refresh_years(spark, everything, by, folder)  # the other job, which finishes first
+            return switch(*args)
+
+        monkeypatch.setattr(store, "switch", late)
+
+    overtaken(by=other)
+    build.refresh_years(spark, everything, one, folder)
+    full = build.run_build(spark, everything, run_folder(spark, "full"))
+    assert rows_of_spark(store.read_cube(spark, folder)) == rows_of_spark(store.read_cube(spark, full))
+    assert rows_of_spark(store.read_donor_order(spark, folder)) == rows_of_spark(store.read_donor_order(spark, full))
+    overtaken(by=one)
+    with pytest.raises(store.StateChangedError, match="run this one again"):
+        build.refresh_years(spark, everything, one, folder)
+
+
+def test_a_state_number_is_given_once(spark):
+    path = f"{run_folder(spark, 'states')}/1"
+    assert files.create_text(spark, path, "é first") and not files.create_text(spark, path, "second")
+    assert files.read_text(spark, path) == "é first"
+    assert [e.name for e in files.listing(spark, path.rpartition("/")[0]) if not e.name.endswith(".crc")] == ["1"]
+
+
+@pytest.mark.parametrize(
+    "selection, source",
+    [
+        (Selection(), "totals"),
+        (Selection(funder="Tarvonia", recipients=("World", "Asia"), flows=("Grants", "Loans")), "flow_totals"),
+        (Selection(top_sectors=("Humanitarian Aid",), years=(2003, 2010)), "flow_totals"),
+        (Selection(sectors=("All", "x")), "totals"),
+        (Selection(sectors=("Basic Education", "Health")), "cube"),
+    ],
+)
+def test_selections_read_the_smallest_table_that_can_answer(spark, sf0001, selection, source):
+    saved, cube, shapes = open_cube(spark, sf0001), build.cube(spark, sf0001), load_inputs(spark, sf0001).map_shapes
+    assert saved.source_of(*selection.conditions()) == source
+    assert rows_of_spark(yearly_trend(saved, selection)) == rows_of_spark(yearly_trend(cube, selection))
+    assert rows_of_spark(country_map(saved, shapes, selection)) == rows_of_spark(country_map(cube, shapes, selection))
+
+
+def test_popular_keys_are_spread(spark):
+    requests = spark.range(1000).selectExpr("id as request_id", "if(id < 900, 'a', concat('b', id)) as k")
+    answers = spark.sql("select explode(array('a', 'b950', 'c')) as k").selectExpr("k", "explode(array(1, 2)) as year")
+    got = spread_join(requests, answers, "k", most=100)
+    assert rows_of_spark(got.select("request_id", "k", "year")) == rows_of_spark(requests.join(answers, "k").select("request_id", "k", "year"))
+
+
+def test_donors_without_a_name_come_last(spark):
+    inputs = golden.inputs(spark)
+    names = {"donor_name": F.when(F.col("donor_name").isNotNull() & (F.col("year") % 2 == 0), F.col("donor_name"))}
+    nameless = replace(inputs, transactions=inputs.transactions.union(inputs.transactions.withColumns(names)))
+    folder = build.run_build(spark, nameless, run_folder(spark, "nameless"))
+    order = {r.donor_display_short: r for r in store.read_donor_order(spark, folder).collect()}
+    assert tuple(order[None])[1:] == (None, None, None) and sorted(r.rank for d, r in order.items() if d and r.rank > 0)[0] == 1
+    lazy = build.cube_frames(nameless).donor_order()
+    assert rows_of_spark(lazy) == rows_of_spark(store.read_donor_order(spark, folder))
+    listed = [r.value for r in dashboard.choices(store.SavedCube.open(spark, folder)).filter("facet = 'funder'").orderBy("position").collect()]
+    assert listed == sorted(order, key=lambda d: (d is None, order[d].rank))
