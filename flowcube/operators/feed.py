@@ -126,6 +126,35 @@ def vintages(transactions: DataFrame, first: int = 2000, last: int = 2025) -> Da
     )
 
 
+def final_totals(cells: DataFrame, first: int = 2000, last: int = 2025) -> DataFrame:
+    """What the total of each aid year will grow to, judged by how earlier years grew with later reports.
+
+    `cells` has the totals of `vintages`. Between d and d + 1 years after the aid year, all years whose
+    reports are known for both grew by the ratio of their sums (1 if the earlier sum is 0). A year's total
+    as of vintage `last` is multiplied by the growth of all steps that it still has before it, up to those of the
+    year `first`. Columns: year, reported, factor, estimate.
+    """
+    age = F.col("vintage") - F.col("year")
+    sums = (
+        cells.select(
+            F.explode(
+                F.array(
+                    F.struct(F.when(F.col("vintage") < last, age).alias("step"), F.col("totalaid").alias("from"), F.lit(None).cast(schemas.MONEY).alias("to")),
+                    F.struct((age - 1).alias("step"), F.lit(None).cast(schemas.MONEY).alias("from"), F.col("totalaid").alias("to")),
+                )
+            ).alias("s")
+        )
+        .filter("s.step >= 0")
+        .groupBy("s.step")
+        .agg(money_sum("s.from").cast("double").alias("before"), money_sum("s.to").cast("double").alias("after"))
+    )
+    growth = sums.select("step", F.when(F.col("before") != 0, F.col("after") / F.col("before")).otherwise(1.0).alias("growth"))
+    ahead = F.filter(F.sequence(F.lit(0), F.lit(last - first - 1)), lambda step: step >= F.lit(last) - F.col("year"))
+    years = cells.filter(F.col("vintage") == last).select("year", F.col("totalaid").alias("reported"), F.explode_outer(ahead).alias("step"))
+    factors = years.join(growth, "step", "left").groupBy("year", "reported").agg(F.product(F.coalesce("growth", F.lit(1.0))).alias("factor"))
+    return factors.select("year", "reported", "factor", (F.col("reported").cast("double") * F.col("factor")).alias("estimate"))
+
+
 def commitment_quantiles(transactions: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of positive single commitments per flow.
 

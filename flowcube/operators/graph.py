@@ -1,13 +1,15 @@
 """Alias chains: spellings whose standard name is itself aliased onward.
 
 The links form a directed graph that is walked breadth-first with joins, one hop
-per round, so each (spelling, name) pair is first reached at its fewest hops. Each
-round's reach table is checkpointed to the shared checkpoint folder, so the plan does
+per round, so each (spelling, final name) pair is first reached at its fewest hops. What a
+round finds is checkpointed to the shared checkpoint folder, so the plan does
 not grow with the chain length.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,25 +23,20 @@ def alias_links(aliases: DataFrame) -> DataFrame:
     )
 
 
-def reachable(links: DataFrame) -> DataFrame:
-    """Every (spelling, node, hops) with node reachable from spelling in `hops` >= 1 links, fewest hops."""
-    reach = links.select(F.col("src").alias("spelling"), F.col("dst").alias("node"), F.lit(1).alias("hops"))
-    reach = reach.checkpoint()
-    frontier = reach
+def _leading_to(links: DataFrame, ends: DataFrame) -> DataFrame:
+    """`ends` (node, end, hops) and every node that leads to one of their nodes, with its `end` and the fewest hops.
+
+    Each round keeps only what it finds anew.
+    """
+    found = [ends.checkpoint()]
     while True:
-        step = frontier.join(links, frontier["node"] == links["src"]).select(
-            "spelling", F.col("dst").alias("node"), (F.col("hops") + 1).alias("hops")
-        )
-        fresh = (
-            step.join(reach.select("spelling", "node"), ["spelling", "node"], "left_anti")
-            .groupBy("spelling", "node")
-            .agg(F.min("hops").alias("hops"))
-            .checkpoint()
-        )
+        latest = found[-1].withColumnRenamed("node", "dst")
+        known = reduce(DataFrame.union, found).select("node", "end")
+        further = links.join(latest, "dst").select(F.col("src").alias("node"), "end", (F.col("hops") + 1).alias("hops"))
+        fresh = further.distinct().join(known, ["node", "end"], "left_anti").checkpoint()
         if fresh.isEmpty():
-            return reach
-        reach = reach.unionByName(fresh).checkpoint()
-        frontier = fresh
+            return reduce(DataFrame.union, found)
+        found.append(fresh)
 
 
 def resolve_chains(aliases: DataFrame) -> DataFrame:
@@ -48,25 +45,16 @@ def resolve_chains(aliases: DataFrame) -> DataFrame:
     One row per terminal (a name without an outgoing link) reachable from the spelling,
     with the fewest links to it. A spelling that can reach a name from which no terminal
     is reachable (a cycle) also gets one row with NULL final name and hops, cyclic true.
+
+    Links are followed backwards from where they end, so a cycle of n names costs n rows, and
+    not one for each two of them.
     """
-    links = alias_links(aliases)
-    reach = reachable(links)
+    links = alias_links(aliases).checkpoint()
     sources = links.select(F.col("src").alias("node")).distinct()
-    terminal_rows = reach.join(sources, "node", "left_anti")
-    finals = terminal_rows.select(
-        "spelling", F.col("node").alias("final_name"), F.col("hops").cast("int").alias("hops"), F.lit(False).alias("cyclic")
-    )
-    can_finish = terminal_rows.select(F.col("spelling").alias("node")).distinct()
-    stuck = sources.join(can_finish, "node", "left_anti")
-    cyclic = (
-        reach.join(stuck, "node")
-        .select("spelling")
-        .distinct()
-        .select(
-            "spelling",
-            F.lit(None).cast("string").alias("final_name"),
-            F.lit(None).cast("int").alias("hops"),
-            F.lit(True).alias("cyclic"),
-        )
+    terminals = links.select(F.col("dst").alias("node")).distinct().join(sources, "node", "left_anti")
+    finals = _leading_to(links, terminals.select("node", F.col("node").alias("end"), F.lit(0).alias("hops"))).filter("hops > 0")
+    endless = sources.join(finals.select("node"), "node", "left_anti")
+    cyclic = _leading_to(links, endless.select("node", F.lit("").alias("end"), F.lit(0).alias("hops")))
+    return finals.select(F.col("node").alias("spelling"), F.col("end").alias("final_name"), "hops", F.lit(False).alias("cyclic")).union(
+        cyclic.select("node", F.lit(None).cast("string"), F.lit(None).cast("int"), F.lit(True))
     )
-    return finals.unionByName(cyclic)

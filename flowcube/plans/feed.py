@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from flowcube import schemas
-from flowcube.functions import utc_year
 from flowcube.operators import feed as feed_ops
+from flowcube.sources import record_store
 from flowcube.sources.tables import load_inputs, read_transactions, table_path
 from flowcube.workspace import run_folder
 
@@ -39,41 +37,16 @@ def approx_commitment_quantiles(spark: SparkSession, tables_dir: str) -> DataFra
     return feed_ops.commitment_quantiles(_transactions(spark, tables_dir))
 
 
-def merge_deliveries(deliveries: DataFrame, folder: str) -> None:
-    """Merge deliveries, whole or in parts, into the current-state table in `folder`.
-
-    The table is merged on read. A merge reads its deliveries once and adds them, reduced to
-    the newest version of each record and reporting year (UTC), as new files beside the
-    earlier ones. Nothing is replaced, so parts of one year may arrive in any order, and what
-    arrives twice or late never wins over a newer version (see `current_state`).
-    """
-    year = utc_year("reported_at").alias("delivery_year")
-    payload = F.struct(*_ALL_COLUMNS)
-    newest = (
-        deliveries.repartition("record_id")
-        .groupBy("record_id", year)
-        .agg(F.max_by(payload, F.col("reported_at")).alias("newest"))
-        .select("newest.*", "delivery_year")
-    )
-    newest.write.mode("append").partitionBy("delivery_year").parquet(folder)
-
-
-def current_state(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per record_id: its newest version across all merged deliveries."""
-    layout = T.StructType([*schemas.TRANSACTIONS.fields, T.StructField("delivery_year", T.IntegerType())])
-    return feed_ops.latest_versions(spark.read.schema(layout).parquet(folder).drop("delivery_year"))
-
-
-def compact_state(spark: SparkSession, folder: str, target: str) -> None:
-    """Write the current state of `folder` to the new folder `target`, with one row per record, to merge into from now on."""
-    merge_deliveries(current_state(spark, folder), target)
-
-
 def upsert_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current state of every record after merging all deliveries."""
     folder = run_folder(spark, "transactions-state")
-    merge_deliveries(_transactions(spark, tables_dir), folder)
-    return current_state(spark, folder)
+    record_store.merge_deliveries(_transactions(spark, tables_dir), folder)
+    return record_store.current_records(spark, folder)
+
+
+def estimate_final_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each aid year's commitments will reach once late reports and revisions are in."""
+    return feed_ops.final_totals(vintage_trends(spark, tables_dir))
 
 
 def largest_commitments_by_recipient(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ Tables of a cube folder:
 * `report/`      rows and money per donor label and quadrant, by `year`
 * `export/`      the cube as CSV for other tools, a folder for each `year`
 * `transactions/` newest version of each record, if the cube was built from these
+* `records/`     the current transaction table in buckets by record (see `flowcube.sources.record_store`)
 * `delivered_sums/`, `progress` and `world_totals/` the state and results of a streaming job
 * `views/`       what the dashboard shows at start-up, once published; a new build withdraws it
 """
@@ -46,6 +47,7 @@ DONOR_ORDER = "donor_order"
 CHOICES = "choices"
 REPORT = "report"
 EXPORT = "export"
+RECORDS = "records"
 TRANSACTIONS = "transactions"
 VIEWS = "views"
 
@@ -59,6 +61,7 @@ READERS = "readers"
 _FORGOTTEN_SECONDS = 24 * 3600
 
 # For each table, the version that holds each year; a table that isn't split by year has one entry, None.
+# What lies in several versions has them joined by +.
 Manifest = dict[str, dict[int | None, str]]
 
 
@@ -124,18 +127,22 @@ _made: set[str] = set()
 _retired: dict[str, float] = {}
 
 
+# Tables whose folders don't go by `year`. The export keeps the year as a column of its files.
+_FOLDERS_BY = {EXPORT: "of_year", RECORDS: "bucket"}
+
+
 def _year_folder(table: str, year: int | None) -> str:
-    # The export keeps the year as a column of its files, so its folders are named otherwise.
-    return f"{'of_year' if table == EXPORT else 'year'}={'__HIVE_DEFAULT_PARTITION__' if year is None else year}"
+    return f"{_FOLDERS_BY.get(table, 'year')}={'__HIVE_DEFAULT_PARTITION__' if year is None else year}"
 
 
 def _paths(folder: str, state: Manifest) -> set[str]:
     """The folder of each year of each table of a state."""
     out = set()
     for table, years in state.items():
-        for year, version in years.items():
-            base = part(folder, f"{table}/{version}")
-            out.add(base if base in _made else f"{base}/{_year_folder(table, year)}")
+        for year, versions in years.items():
+            for version in versions.split("+"):
+                base = part(folder, f"{table}/{version}")
+                out.add(base if base in _made else f"{base}/{_year_folder(table, year)}")
     return out
 
 
@@ -189,13 +196,14 @@ def clean_up(spark: SparkSession, folder: str, after_seconds: float = 3600) -> i
 
 
 def save_years(df: DataFrame, folder: str, table: str) -> dict[int | None, str]:
-    """Write `df` by year as a new version of `table`; returns the years that have rows."""
+    """Write `df` by year, or by what else the table's folders go by, as a new version; returns the years that have rows."""
     version = uuid.uuid4().hex[:12]
     path = part(folder, f"{table}/{version}")
-    order = [c for c in ("year", "donor_display_short", "recipient_display_short", "donor", "recipient") if c in df.columns]
+    by = _FOLDERS_BY.get(table, "year")
+    order = [c for c in (by, "donor_display_short", "recipient_display_short", "donor", "recipient") if c in df.columns]
     # Rows are brought together by year, and adaptive execution cuts a year that is too large for
     # one task into several files and puts small years together.
-    df.hint("rebalance", "year").sortWithinPartitions(*order).write.partitionBy("year").parquet(path)
+    df.hint("rebalance", by).sortWithinPartitions(*order).write.partitionBy(by).parquet(path)
     return _written_years(df.sparkSession, path, version)
 
 
@@ -232,9 +240,10 @@ def read_export(spark: SparkSession, folder: str) -> DataFrame:
 def year_folders(folder: str, table: str, years: dict[int | None, str]) -> dict[str, list[str]]:
     """The folders of the given years, by the version that they belong to."""
     out = defaultdict(list)
-    for year, version in years.items():
-        base = part(folder, f"{table}/{version}")
-        out[base].append(f"{base}/{_year_folder(table, year)}")
+    for year, versions in years.items():
+        for version in versions.split("+"):
+            base = part(folder, f"{table}/{version}")
+            out[base].append(f"{base}/{_year_folder(table, year)}")
     return out
 
 

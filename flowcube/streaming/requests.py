@@ -1,8 +1,9 @@
 """Streaming answers to dashboard requests against the saved cube.
 
-Every request is answered once, however late it or a retry of it arrives: each micro-batch
-leaves out the request ids that earlier ones have answered. A micro-batch's ids and answers are
-slices `batch=N` of two tables, replaced on a replay, so a restart never answers a request twice.
+Every request is answered once, however late it or a retry of it arrives: Spark's keyed state holds the
+ids of the requests so far, and a micro-batch only looks up its own. For very many requests,
+set `spark.sql.streaming.stateStore.providerClass` to the RocksDB store, which keeps them on disk. A
+micro-batch's answers are the slice `batch=N`, replaced on a replay, so a restart never answers a request twice.
 """
 
 from __future__ import annotations
@@ -11,29 +12,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowcube.operators.selections import request_trends
+from flowcube.sources import files
+from flowcube.sources.cube_store import SavedCube
 
 ANSWER_SCHEMA = "request_id bigint, year int, totalaid decimal(24,2), amtlbl string, batch bigint"
-ANSWERED_SCHEMA = "request_id bigint, batch bigint"
 
 
-def start(requests: DataFrame, cube: DataFrame, folder: str, checkpoint: str, available_now: bool = True):
-    """Start answering a stream of requests with yearly trends; returns the StreamingQuery."""
-    answers, answered = (f"{folder.rstrip('/')}/{name}" for name in ("answers", "answered"))
+def start(requests: DataFrame, cube: DataFrame | SavedCube, folder: str, checkpoint: str, available_now: bool = True):
+    """Start answering a stream of requests with yearly trends; returns the StreamingQuery.
 
-    def save(rows: DataFrame, batch_id: int, path: str) -> None:
-        rows = rows.withColumn("batch", F.lit(batch_id).cast("long"))
-        rows.write.option("partitionOverwriteMode", "dynamic").mode("overwrite").partitionBy("batch").parquet(path)
+    The ids in the checkpoint belong to the answers in `folder`, so a new checkpoint needs a new folder.
+    """
+    answers = f"{folder.rstrip('/')}/answers"
+    if files.exists(requests.sparkSession, answers) and not files.exists(requests.sparkSession, checkpoint):
+        raise ValueError(f"{answers} holds the answers of another checkpoint; start a new one in a new folder")
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        new = batch.dropDuplicates(["request_id"])
-        if batch_id > 0:
-            before = spark.read.schema(ANSWERED_SCHEMA).parquet(answered).filter(F.col("batch") < batch_id)
-            new = new.join(before.select("request_id"), "request_id", "left_anti")
-        save(request_trends(cube, new), batch_id, answers)
-        save(new.select("request_id"), batch_id, answered)
-
-    writer = requests.writeStream.foreachBatch(answer).option("checkpointLocation", checkpoint)
+        rows = request_trends(cube, batch).withColumn("batch", F.lit(batch_id).cast("long"))
+        rows.write.option("partitionOverwriteMode", "dynamic").mode("overwrite").partitionBy("batch").parquet(answers)
+
+    writer = requests.dropDuplicates(["request_id"]).writeStream.foreachBatch(answer).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 

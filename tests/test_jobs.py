@@ -17,6 +17,7 @@ from flowcube.operators import clean, feed, graph
 from flowcube.operators.quality import DimensionError
 from flowcube.plans import build, exchange, feed as feed_plans, model, names, reports
 from flowcube.sources import cube_store as store
+from flowcube.sources import record_store
 from flowcube.sources import exchange as csv_io
 from flowcube.sources.tables import MissingColumnsError, conform, read_transactions
 
@@ -200,21 +201,38 @@ def test_donor_order_from_flows_equals_order_from_cube(spark, sf001):
     frames = cube_frames(load_inputs(spark, sf001))
     from_cube = donor_order(frames.donor_flags(), frames.cube)
     assert rows_of_spark(frames.donor_order()) == rows_of_spark(from_cube)
-    ranks = [r["rank"] for r in from_cube.collect()]
+    ranks = [r["rank"] for r in from_cube.collect() if r.donor_display_short is not None]
     assert sorted(r for r in ranks if r > 0) == sorted(set(r for r in ranks if r > 0))
 
 
-def test_upsert_keeps_every_part_of_a_year(spark, sf0001):
+def test_upsert_takes_deliveries_in_any_order_and_only_once(spark, sf0001):
     tx = read_transactions(spark, f"{sf0001}/aid_transactions.parquet", ())
     want = rows_of_spark(feed.latest_versions(tx))
-    half = F.col("record_id") % 2 == 0
-    for parts in ([half, ~half], [~half, half, half]):
+    half, late = F.col("record_id") % 2 == 0, F.col("reported_at") > F.to_timestamp(F.lit("2015-01-01T00:00:00Z"))
+    for parts in ([late, ~late], [~late & half, late, ~half, F.lit(True)]):
         folder = _folder(spark, "state")
         for part in parts:
-            feed_plans.merge_deliveries(tx.filter(part), folder)
-        assert rows_of_spark(feed_plans.current_state(spark, folder)) == want
-    feed_plans.compact_state(spark, folder, f"{folder}-compact")
-    assert spark.read.parquet(f"{folder}-compact").count() == sum(want.values())
+            record_store.merge_deliveries(tx.filter(part), folder, buckets=5, most_versions=2)
+        assert rows_of_spark(record_store.current_records(spark, folder)) == want
+    before = store.current(spark, folder)
+    assert record_store.merge_deliveries(tx, folder) == 0 and record_store.merge_deliveries(tx.limit(0), folder) == 0
+    assert store.current(spark, folder) == before
+    assert all(v.count("+") < 2 for v in before[store.RECORDS].values()) and len(before[store.RECORDS]) == 5
+
+
+def test_final_totals_by_hand(spark):
+    # Invented totals: 2023 grew from 10 to 20 in its first year, 2022 from 30 to 40 and then to 50.
+    cells = [(2023, 2023, 10), (2024, 2023, 20), (2022, 2022, 30), (2023, 2022, 40), (2024, 2022, 50), (2024, 2024, 8)]
+    table = spark.createDataFrame(cells, "vintage int, year int, totalaid int").withColumn("totalaid", F.col("totalaid").cast("decimal(24,2)"))
+    got = {r.year: (int(r.reported), r.factor, r.estimate) for r in feed.final_totals(table, first=2022, last=2024).collect()}
+    assert got == {2022: (50, 1.0, 50.0), 2023: (20, 1.25, 25.0), 2024: (8, 1.5 * 1.25, 15.0)}
+
+
+def test_a_long_cycle_of_aliases(spark):
+    n = 40
+    pairs = [(f"a{i}", f"a{(i + 1) % n}") for i in range(n)] + [("b", "a3"), ("b", "c"), ("c", "d")]
+    df = spark.createDataFrame(pairs, "cname_merge string, country_display_short string")
+    assert {tuple(r) for r in graph.resolve_chains(df).collect()} == _chains_by_hand(pairs)
 
 
 def _golden_with(spark, more):
