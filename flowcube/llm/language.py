@@ -80,8 +80,8 @@ def _vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch
 def train_prototypes(labelled: DataFrame, max_sample: int = MAX_SAMPLE) -> dict[str, np.ndarray]:
     """A prototype for each language of `labelled` (text, lang); rows without a language are left out.
 
-    Each language learns from a bounded sample: about `max_sample` texts, chosen by a hash of the
-    text, or all where there are fewer.
+    Each language learns from a bounded sample: `max_sample` texts or little more, chosen by a hash of the
+    text, or all where there are fewer. Equal texts teach a language once.
     """
     rows = labelled.select("text", "lang").filter("lang is not null and text is not null")
     # Saved, so that Spark knows it is small and doesn't deal out the texts by language.
@@ -103,7 +103,7 @@ def train_prototypes(labelled: DataFrame, max_sample: int = MAX_SAMPLE) -> dict[
         return pd.DataFrame({"lang": [key[0]], "vector": [np.sum(np.stack(frame["vector"]), axis=0)]})
 
     kind = "lang string, vector array<double>"
-    found = chosen.select("text", "lang").mapInArrow(sums, kind).groupBy("lang").applyInPandas(added, kind).collect()
+    found = chosen.select("text", "lang").distinct().mapInArrow(sums, kind).groupBy("lang").applyInPandas(added, kind).collect()
     return {r.lang: np.array(r.vector) for r in found if np.any(r.vector)}
 
 

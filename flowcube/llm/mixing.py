@@ -86,12 +86,13 @@ def mix_sources(
 def take_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: int = MAX_REPEATS, seed: int = 0) -> DataFrame:
     """The mix itself: each row of `docs`, with all its columns, as often as it is taken; `copy` counts from 1.
 
-    Rows that share a doc_id, NULL included, are taken as often as the one taken most.
+    A column `copy` of an earlier mix is replaced. Rows that share a doc_id, NULL
+    included, are taken as often as the one taken most.
     """
     rows = docs.select(F.struct("*").alias("row"))
     taken = mix_sources(docs, weights, max_repeats, seed).groupBy("doc_id").agg(F.max("copies").alias("copies")).filter("copies > 0")
     repeated = rows.join(taken, F.col("row.doc_id").eqNullSafe(F.col("doc_id"))).select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
-    return repeated.select("row.*", "copy")
+    return repeated.select(*(F.col("row")[c].alias(c) for c in docs.columns if c.lower() != "copy"), "copy")
 
 
 def mixed_documents(spark: SparkSession, tables: str) -> DataFrame:

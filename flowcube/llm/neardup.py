@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowcube.llm.components import connected_components
-from flowcube.llm.store import saved, table
+from flowcube.llm.store import named, saved, table
 from flowcube.llm.textbytes import LOWER, WHITESPACE, Texts, chunks, mix, prefix_hashes, span_hashes, words
 
 TOKENS = 64
@@ -257,7 +257,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """The rows of `docs`, with all their columns, without those that near_duplicates doesn't keep."""
     dropped = near_duplicates(docs, width, percent).filter(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(dropped, "doc_id", "left_anti").select(*map(named, docs.columns))
 
 
 def duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:

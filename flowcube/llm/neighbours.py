@@ -50,13 +50,22 @@ def build_tree(points: np.ndarray, rows: np.ndarray, rng: np.random.Generator) -
 
 
 class _Search:
-    """The best k rows of a tree for many queries at once; each node is visited with the queries that need it."""
+    """The best k rows of a tree for many queries at once; each node is visited with the queries that need it.
 
-    def __init__(self, points: np.ndarray, queries: np.ndarray, k: int, relax: float):
-        self.points, self.queries, self.relax = points, queries, relax
-        self.distance = np.full((len(queries), k), np.inf)
+    Points and queries have as many coordinates as the vectors, and one more that gives all the same length. Rows
+    with equal inner products are taken in the order of `first_id`.
+    """
+
+    def __init__(self, points: np.ndarray, queries: np.ndarray, first_id: np.ndarray, k: int, relax: float):
+        self.points, self.queries, self.first_id, self.relax = points, queries, np.append(first_id, 0), relax
+        self.squares = (queries**2).sum(axis=1) + (points[0] ** 2).sum()
+        self.product = np.full((len(queries), k), -np.inf)
         self.row = np.full((len(queries), k), -1)
 
+    def reach(self, who: np.ndarray) -> np.ndarray:
+        """Distance of the last place, with room for rounding, so that rows that tie with it are still met."""
+        return np.sqrt(np.maximum(self.squares[who] * (1 + 1e-9) - 2 * self.product[who, -1], 0))
+
     def visit(self, node: _Node, who: np.ndarray) -> None:
         if not len(who):
             return
@@ -67,27 +76,26 @@ class _Search:
         inside = gap <= 0
         self.visit(node.near, who[inside])
         self.visit(node.far, who[~inside])
-        open_still = np.abs(gap) * self.relax <= self.distance[who, -1]
+        open_still = np.abs(gap) * self.relax <= self.reach(who)
         self.visit(node.far, who[inside & open_still])
         self.visit(node.near, who[~inside & open_still])
 
     def _compare(self, rows: np.ndarray, who: np.ndarray) -> None:
-        q, p = self.queries[who], self.points[rows]
-        squared = (q**2).sum(axis=1)[:, None] + (p**2).sum(axis=1) - 2 * q @ p.T
-        distance = np.hstack([self.distance[who], np.sqrt(np.maximum(squared, 0))])
+        product = np.hstack([self.product[who], self.queries[who] @ self.points[rows].T])
         row = np.hstack([self.row[who], np.broadcast_to(rows, (len(who), len(rows)))])
-        best = np.argsort(distance, axis=1, kind="stable")[:, : self.distance.shape[1]]
-        self.distance[who] = np.take_along_axis(distance, best, axis=1)
+        best = np.lexsort((self.first_id[row], -product), axis=1)[:, : self.product.shape[1]]
+        self.product[who] = np.take_along_axis(product, best, axis=1)
         self.row[who] = np.take_along_axis(row, best, axis=1)
 
 
-def search_shard(vectors: np.ndarray, queries: np.ndarray, k: int, relax: float) -> tuple[np.ndarray, np.ndarray]:
-    """Rows (-1: none) and inner products of the k best vectors for each query."""
+def search_shard(vectors: np.ndarray, queries: np.ndarray, first_id: np.ndarray, k: int, relax: float) -> tuple[np.ndarray, np.ndarray]:
+    """Rows (-1: none) and inner products of the k best vectors for each query; equal products by `first_id`."""
     squared = (vectors**2).sum(axis=1)
     longest = squared.max()
     points = np.column_stack([vectors, np.sqrt(np.maximum(longest - squared, 0))])
-    scaled = queries * (math.sqrt(longest) / np.linalg.norm(queries, axis=1))[:, None]
-    search = _Search(points, np.column_stack([scaled, np.zeros(len(queries))]), min(k, len(vectors)), relax)
+    # A power of two doesn't round, so equal products stay equal.
+    scale = 2.0 ** np.round(np.log2(math.sqrt(longest) / np.linalg.norm(queries, axis=1)))
+    search = _Search(points, np.column_stack([queries * scale[:, None], np.zeros(len(queries))]), first_id, min(k, len(vectors)), relax)
     search.visit(build_tree(points, np.arange(len(vectors)), np.random.default_rng(3)), np.arange(len(queries)))
     score = np.einsum("qd,qkd->qk", queries, vectors[search.row], optimize=False)
     return search.row, np.where(search.row >= 0, score, -np.inf)
@@ -128,8 +136,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS, relax: fl
     def search(index: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         if not len(index) or not len(asked):
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        row, score = search_shard(np.stack(index["embedding"]), np.stack(asked["embedding"]), k + 1, relax)
         ids = index["ids"].to_numpy()
+        first_id = np.array([own[0] for own in ids])
+        row, score = search_shard(np.stack(index["embedding"]), np.stack(asked["embedding"]), first_id, k + 1, relax)
         out = []
         for query, own, values in zip(asked["query_id"], row, score, strict=True):
             found = sorted((-s, i) for r, s in zip(own, values, strict=True) if r >= 0 for i in ids[r] if i != query)

@@ -62,12 +62,12 @@ def anchors(texts: Texts, span: int, core: int) -> tuple[np.ndarray, np.ndarray,
 
 
 def _occurrences(docs: DataFrame, span: int, core: int) -> DataFrame:
-    """Each text's anchors: anchor and surroundings (hashes), doc, place, and how often both occur in this text.
+    """Each text's anchors: anchor and surroundings (hashes), doc, place and mark.
 
-    place packs the position, the bytes before and after it that belong to the surroundings, and a
-    few bits of the text's hash, which tell rows with one doc_id apart.
+    place packs the position and the bytes before and after it that belong to the surroundings. mark packs the
+    text's hash, which tells rows with one doc_id apart, and how often both hashes occur in this text, 2 at most.
     """
-    columns = ["anchor", "around", "doc", "place", "times"]
+    columns = ["anchor", "around", "doc", "place", "mark"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in chunks(batches):
@@ -82,12 +82,12 @@ def _occurrences(docs: DataFrame, span: int, core: int) -> DataFrame:
             fresh[1:] = (doc[a] != doc[b]) | (anchor[a] != anchor[b]) | (around[a] != around[b])
             times = np.diff(np.r_[np.flatnonzero(fresh), len(order)])
             ids, tags = (texts.rows.column(c).to_numpy() for c in ("doc", "tag"))
-            place = pack(at - begin, left, right, tags[doc])
+            place = pack(at - begin, left, right)
             first = order[fresh]
-            yield _batch(columns, anchor[first], around[first], ids[doc[first]], place[first], times)
+            yield _batch(columns, anchor[first], around[first], ids[doc[first]], place[first], tags[doc[first]] * 4 + np.minimum(times, 2))
             more = order[~fresh]  # further occurrences within the text are repeated for certain
             none = np.zeros(len(more), np.uint64)
-            yield _batch(columns, none, none, ids[doc[more]], place[more], none)
+            yield _batch(columns, none, none, ids[doc[more]], place[more], tags[doc[more]] * 4)
 
     return docs.mapInArrow(run, ", ".join(f"{c} long" for c in columns))
 
@@ -96,23 +96,23 @@ def _batch(names: list[str], *columns: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64, copy=False).view(np.int64)) for c in columns], names)
 
 
-def pack(at: np.ndarray, left: np.ndarray, right: np.ndarray, tag: np.ndarray) -> np.ndarray:
-    return ((at.astype(np.int64) * 256 + left) * 256 + right) * 256 + tag
+def pack(at: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return (at.astype(np.int64) * 256 + left) * 256 + right
 
 
-def unpack(place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    return place >> 24, (place >> 16) & 255, (place >> 8) & 255, place & 255
+def unpack(place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return place >> 16, (place >> 8) & 255, place & 255
 
 
 def _compare_surroundings(occurrences: DataFrame, crowd_rows: int) -> DataFrame:
-    """Sort out the anchors that occur more than once: anchor, doc, place and kind.
+    """Sort out the anchors that occur more than once: anchor, doc, tag (the text's hash) and found (place and kind).
 
     _REPEATED places have equal surroundings elsewhere; _OPEN ones have not, but their anchor
     occurs elsewhere; _SEEN ones are one example of each repeated surroundings of an open anchor.
     An anchor with more than `crowd_rows` different surroundings is crowded: its places pass on as
     they come, as _CROWD_OPEN and _CROWD_SEEN, and are never gathered.
     """
-    columns = ["anchor", "doc", "place", "kind"]
+    columns = ["anchor", "doc", "tag", "found"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = np.zeros((5, 0), np.int64)  # the last surroundings so far: one row stands for all
@@ -125,11 +125,10 @@ def _compare_surroundings(occurrences: DataFrame, crowd_rows: int) -> DataFrame:
             new = np.r_[True, (rows[0, 1:] != rows[0, :-1]) | (rows[1, 1:] != rows[1, :-1])]
             first = np.flatnonzero(new)
             run_of = np.cumsum(new) - 1
-            times = np.add.reduceat(rows[4], first)
-            twice = rows[:, times[run_of] > 1]
-            yield _batch(columns, twice[0], twice[2], twice[3], np.full(twice.shape[1], _REPEATED))
+            times = np.add.reduceat(rows[4] & 3, first)
+            yield _found(columns, rows[:, times[run_of] > 1], _REPEATED)
             each = rows[:, first]
-            each[4] = np.minimum(times, 2)
+            each[4] = (each[4] & ~3) | np.minimum(times, 2)
             held, each = each[:, -1:], np.hstack([group, each[:, :-1]])
             closed = np.searchsorted(each[0], held[0, 0]) if each.shape[1] else 0
             group = each[:, closed:]
@@ -140,15 +139,19 @@ def _compare_surroundings(occurrences: DataFrame, crowd_rows: int) -> DataFrame:
                 group = group[:, :0]
         yield from _settled(columns, np.hstack([group, held]), crowded)
 
-    ordered = occurrences.filter("times > 0").repartition("anchor").sortWithinPartitions("anchor", "around")
+    ordered = occurrences.filter("mark & 3 > 0").repartition("anchor").sortWithinPartitions("anchor", "around")
     return ordered.mapInArrow(run, ", ".join(f"{c} long" for c in columns))
 
 
+def _found(columns: list[str], rows: np.ndarray, kind: np.ndarray | int) -> pa.RecordBatch:
+    return _batch(columns, rows[0], rows[2], rows[4] >> 2, rows[3] * 8 + kind)
+
+
 def _settled(columns: list[str], each: np.ndarray, crowded: int | None) -> Iterator[pa.RecordBatch]:
     """Pass on different surroundings: all of the crowded anchor, and those of others that are open."""
     crowd = each[0] == crowded if crowded is not None else np.zeros(each.shape[1], bool)
     own = each[:, crowd]
-    yield _batch(columns, own[0], own[2], own[3], np.where(own[4] > 1, _CROWD_SEEN, _CROWD_OPEN))
+    yield _found(columns, own, np.where(own[4] & 3 > 1, _CROWD_SEEN, _CROWD_OPEN))
     yield _open(columns, each[:, ~crowd])
 
 
@@ -158,9 +161,9 @@ def _open(columns: list[str], each: np.ndarray) -> pa.RecordBatch:
         return _batch(columns, *[np.zeros(0, np.int64)] * 4)
     first = np.flatnonzero(np.r_[True, each[0, 1:] != each[0, :-1]])
     size = np.diff(np.r_[first, each.shape[1]])
-    single = np.minimum.reduceat(each[4], first) == 1
+    single = np.minimum.reduceat(each[4] & 3, first) == 1
     kept = each[:, np.repeat((size > 1) & single, size)]
-    return _batch(columns, kept[0], kept[2], kept[3], np.where(kept[4] > 1, _SEEN, _OPEN))
+    return _found(columns, kept, np.where(kept[4] & 3 > 1, _SEEN, _OPEN))
 
 
 def agreeing_spans(left: np.ndarray, left_size: np.ndarray, right: np.ndarray, right_size: np.ndarray, group: np.ndarray, span: int, core: int) -> tuple[np.ndarray, np.ndarray]:
@@ -223,20 +226,19 @@ def _resolve(docs: DataFrame, compared: DataFrame, span: int, core: int) -> Data
     The surroundings of an anchor are sorted together. Those of a crowded anchor are too many for
     that, so each of their strings of `span` bytes goes its own way, by its digest.
     """
-    tag = F.col("place").bitwiseAND(255)
-    asked = compared.filter(F.col("kind") != _REPEATED).groupBy("doc", tag.alias("tag")).agg(
-        F.collect_list("anchor").alias("anchors"), F.collect_list(F.col("place") * 8 + F.col("kind")).alias("places")
+    asked = compared.filter(F.col("found").bitwiseAND(7) != _REPEATED).groupBy("doc", "tag").agg(
+        F.collect_list("anchor").alias("anchors"), F.collect_list("found").alias("places")
     )
     texts = docs.join(asked.hint("merge"), ["doc", "tag"])  # grows with the corpus: never broadcast
-    kinds = pa.schema([("anchor", pa.int64()), ("doc", pa.int64()), ("place", pa.int64()), ("around", pa.binary())])
+    kinds = pa.schema([*((c, pa.int64()) for c in ("anchor", "doc", "tag", "place")), ("around", pa.binary())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
                 text = (batch.column("text")[row].as_py() or "").encode()
                 marks = batch.column("places")[row].values.to_numpy()
-                names, doc = batch.column("anchors")[row].values.to_numpy(), batch.column("doc")[row].as_py()
-                at, left, right, tags = unpack(marks >> 3)
+                names, own = batch.column("anchors")[row].values.to_numpy(), (batch.column("doc")[row].as_py(), batch.column("tag")[row].as_py())
+                at, left, right = unpack(marks >> 3)
                 around = [text[a - b : a + c] for a, b, c in zip(at.tolist(), left.tolist(), right.tolist(), strict=True)]
                 crowd = (marks & 7) >= _CROWD_OPEN
                 given = 0  # A string may hold several crowded anchors, but goes out once: those that start before this place are out.
@@ -246,13 +248,14 @@ def _resolve(docs: DataFrame, compared: DataFrame, span: int, core: int) -> Data
                         continue
                     start = at[k] - np.array([before for before, _ in found], np.int64)
                     given = int(start[0]) + 1
-                    place = pack(start, 0, 0, tags[k]) * 8 + (marks[k] & 7)
+                    place = pack(start, 0, 0) * 8 + (marks[k] & 7)
                     digests = [d for _, d in found]
-                    yield rows(doc, np.frombuffer(b"".join(d[:8] for d in digests), np.int64), place, digests)
-                yield rows(doc, names[~crowd], marks[~crowd], [a for a, c in zip(around, crowd, strict=True) if not c])
+                    yield rows(own, np.frombuffer(b"".join(d[:8] for d in digests), np.int64), place, digests)
+                yield rows(own, names[~crowd], marks[~crowd], [a for a, c in zip(around, crowd, strict=True) if not c])
 
-    def rows(doc: int, anchor: np.ndarray, place: np.ndarray, around: list[bytes]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(np.full(len(place), doc)), pa.array(place), pa.array(around, pa.binary())], schema=kinds)
+    def rows(own: tuple[int, int], anchor: np.ndarray, place: np.ndarray, around: list[bytes]) -> pa.RecordBatch:
+        same = (pa.array(np.full(len(place), x)) for x in own)
+        return pa.RecordBatch.from_arrays([pa.array(anchor), *same, pa.array(place), pa.array(around, pa.binary())], schema=kinds)
 
     def agree(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest, neighbours = None, _Neighbours()
@@ -274,22 +277,22 @@ def _resolve(docs: DataFrame, compared: DataFrame, span: int, core: int) -> Data
 
     def strings(frame: pd.DataFrame) -> pd.DataFrame:
         marks = frame["place"].to_numpy()
-        start, _, _, tags = unpack(marks >> 3)
-        return pd.DataFrame({"doc": frame["doc"].to_numpy(), "tag": tags, "start": start, "end": start + span})[(marks & 7) == _CROWD_OPEN]
+        start, _, _ = unpack(marks >> 3)
+        return pd.DataFrame({"doc": frame["doc"].to_numpy(), "tag": frame["tag"].to_numpy(), "start": start, "end": start + span})[(marks & 7) == _CROWD_OPEN]
 
     def spans(frame: pd.DataFrame) -> pd.DataFrame:
         marks = frame["place"].to_numpy()
-        at, left_size, right_size, tags = unpack(marks >> 3)
+        at, left_size, right_size = unpack(marks >> 3)
         left, right = np.zeros((len(frame), span - core), np.uint8), np.zeros((len(frame), span - core), np.uint8)
         for i, (around, size) in enumerate(zip(frame["around"], left_size, strict=True)):
             text = np.frombuffer(around, np.uint8) + np.uint8(1)
             left[i, :size] = text[:size][::-1]
             right[i, : len(text) - size - core] = text[size + core :]
         before, after = agreeing_spans(left, left_size, right, right_size - core, frame["anchor"].to_numpy(), span, core)
-        out = pd.DataFrame({"doc": frame["doc"].to_numpy(), "tag": tags, "start": at - before, "end": at + after})
+        out = pd.DataFrame({"doc": frame["doc"].to_numpy(), "tag": frame["tag"].to_numpy(), "start": at - before, "end": at + after})
         return out[((marks & 7) == _OPEN) & (before >= 0)]
 
-    around = texts.select("doc", "text", "anchors", "places").mapInArrow(cut, "anchor long, doc long, place long, around binary")
+    around = texts.select("doc", "tag", "text", "anchors", "places").mapInArrow(cut, "anchor long, doc long, tag long, place long, around binary")
     return around.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(agree, "doc long, tag long, start long, end long")
 
 
@@ -323,16 +326,17 @@ def remove_repeats(docs: DataFrame, span: int = SPAN, core: int = CORE, crowd_ro
     rows = docs.select(F.struct("*").alias("row"))
     own = rows.select(
         F.coalesce(F.col("row.doc_id").cast("long"), F.lit(-1)).alias("doc"),
-        F.pmod(F.xxhash64("row.text"), F.lit(256)).alias("tag"),
+        F.shiftrightunsigned(F.xxhash64("row.text"), 3).alias("tag"),
         F.col("row.text").alias("text"),
         "row",
     )
     texts = own.select("doc", "tag", "text")
     occurrences = saved(_occurrences(texts, span, core), "anchors")
     compared = saved(_compare_surroundings(occurrences, crowd_rows), "repeated-anchors")
-    at, left, right = F.shiftright("place", 24), F.shiftright("place", 16).bitwiseAND(255), F.shiftright("place", 8).bitwiseAND(255)
-    whole = compared.filter(F.col("kind") == _REPEATED).select("doc", "place").union(occurrences.filter("times = 0").select("doc", "place"))
-    whole = whole.select("doc", F.col("place").bitwiseAND(255).alias("tag"), (at - left).alias("start"), (at + right).alias("end"))
+    at, left, right = F.shiftright("place", 16), F.shiftright("place", 8).bitwiseAND(255), F.col("place").bitwiseAND(255)
+    elsewhere = compared.filter(F.col("found").bitwiseAND(7) == _REPEATED).select("doc", "tag", F.shiftright("found", 3).alias("place"))
+    within = occurrences.filter("mark & 3 = 0").select("doc", F.shiftright("mark", 2).alias("tag"), "place")
+    whole = elsewhere.union(within).select("doc", "tag", (at - left).alias("start"), (at + right).alias("end"))
     spans = whole.filter(F.col("end") - F.col("start") >= span).union(_resolve(texts, compared, span, core))
     listed = spans.groupBy("doc", "tag").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
     kinds = "n_bytes long, n_removed long, n_spans long, kept_sha256 string, text string"

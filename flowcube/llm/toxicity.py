@@ -123,11 +123,12 @@ def fit_sentence_model(bags: list[tuple[int, np.ndarray, np.ndarray]], epochs: i
 def train_toxicity(labelled: DataFrame, max_sample: int = MAX_SAMPLE) -> SentenceModel:
     """Train on `labelled` (text, label 0 or 1; other labels are left out).
 
-    The fit takes a bounded sample: about `max_sample` documents, chosen by a hash of the text.
+    The fit takes a bounded sample: `max_sample` documents or little more, chosen by a hash of the text. Equal
+    texts with equal labels teach once, however many they are.
     """
     rows = labelled.select("text", F.col("label").cast("int").alias("label")).filter("label in (0, 1)")
     n = rows.count()
-    kept = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * min(1, max_sample / max(n, 1))))
+    kept = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * min(1, max_sample / max(n, 1)))).distinct()
 
     def bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in chunks(batches):

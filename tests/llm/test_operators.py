@@ -49,11 +49,29 @@ def test_benchmark_passages_match_a_plain_search(spark):
         assert (r.n_words, r.n_hit, r["items"], r.contaminated) == (len(own), len(hit), sorted(names), bool(hit))
         assert r.items_sha256 == hashlib.sha256(",".join(sorted(names)).encode()).hexdigest()
         assert sum(len(split(texts[r.doc_id][s.start : s.end])) for s in r.spans) == len(hit)
+    for part_chars in (100, 40):  # a large benchmark is searched in parts
+        parts = decontaminate.find_benchmark_passages(table(spark, texts), benchmark, part_chars=part_chars).collect()
+        assert sorted(parts, key=lambda r: r.doc_id) == sorted(got, key=lambda r: r.doc_id)
+        clean = decontaminate.drop_contaminated(table(spark, texts), benchmark, part_chars=part_chars)
+        assert {r.doc_id for r in clean.collect()} == {r.doc_id for r in got if not r.contaminated}
     clean = decontaminate.drop_contaminated(table(spark, texts), benchmark)
     assert {r.doc_id for r in clean.collect()} == {r.doc_id for r in got if not r.contaminated}
     assert decontaminate.find_benchmark_passages(table(spark, texts), benchmark.limit(0)).agg(F.sum("n_hit")).first()[0] == 0
 
 
+def test_large_benchmarks_take_bounded_memory():
+    rng = random.Random(15)
+    vocabulary = [words(rng, 1, "abcdefghijklmnop") + str(i) for i in range(20_000)]
+    items = [(str(i), " ".join(rng.choices(vocabulary, k=100))) for i in range(1_500)]
+    chars = sum(len(t) for _, t in items)
+    before = int(Path("/proc/self/statm").read_text().split()[1])
+    patterns = decontaminate.Patterns(items, 10)
+    assert patterns.automaton is not None
+    assert (int(Path("/proc/self/statm").read_text().split()[1]) - before) * 4096 < 25 * chars
+    hit, owners = patterns.find(decontaminate.normal_words("x " + " ".join(items[7][1].split()[33:43]) + " y"))
+    assert hit.tolist() == [*range(1, 11)] and owners == {"7"}
+
+
 def test_toxicity_learns_sentences_from_document_labels(spark):
     rng = random.Random(2)
 
@@ -151,6 +169,30 @@ def test_neighbours_match_brute_force(spark):
     assert neighbours.nearest(df.limit(0), F.lit(True)).count() == 0
 
 
+def test_equal_products_go_to_the_smaller_id(spark):
+    rng = np.random.default_rng(11)
+    vectors = rng.integers(0, 2, size=(1500, 12)).astype(float)
+    vectors[~vectors.any(axis=1)] = 1
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    exact, found = vectors @ vectors.T, {}
+    for r in neighbours.nearest(df, F.col("vec_id") % 20 == 0, relax=1.0, shard_rows=700).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    for q in range(0, 1500, 20):
+        assert found[q] == sorted((i for i in range(1500) if i != q), key=lambda i: (-exact[q, i], i))[:20]
+
+
+def test_neighbours_are_found_at_the_default_relax(spark):
+    rng = np.random.default_rng(12)
+    vectors = rng.normal(size=(6000, 64)).astype(np.float32)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    exact, hits = vectors.astype(float) @ vectors[::20].astype(float).T, 0
+    exact[np.arange(0, 6000, 20), np.arange(300)] = -np.inf
+    best = [{*np.argsort(-exact[:, i])[:20]} for i in range(300)]
+    for r in neighbours.nearest(df, F.col("vec_id") % 20 == 0).collect():
+        hits += r.vec_id in best[r.query_id // 20]
+    assert hits / 6000 >= 0.9
+
+
 def test_blind_trie_and_deep_shallow_order():
     rng = random.Random(7)
     strings = ["".join(rng.choices("ab", k=3)) * 12 + "".join(rng.choices("ab", k=4)) for _ in range(300)]
@@ -161,6 +203,19 @@ def test_blind_trie_and_deep_shallow_order():
     assert [(group[i], strings[i]) for i in order] == sorted(zip(group, strings))
 
 
+def repeated_bytes(raw):
+    """For each text, which bytes a string of 200 bytes covers that starts anywhere else too."""
+    seen = {}
+    for d, t in enumerate(raw):
+        for i in range(len(t) - 199):
+            seen.setdefault(t[i : i + 200], []).append((d, i))
+    cut = [np.zeros(len(t), bool) for t in raw]
+    for places in seen.values():
+        for d, i in places if len(places) > 1 else []:
+            cut[d][i : i + 200] = True
+    return cut
+
+
 @pytest.mark.parametrize("crowd_rows", [repeats.CROWD_ROWS, 4])
 def test_repeats_match_brute_force(spark, crowd_rows):
     rng = random.Random(8)
@@ -169,15 +224,8 @@ def test_repeats_match_brute_force(spark, crowd_rows):
     for _ in range(60):
         parts = [words(rng, rng.randint(0, 30)), rng.choice(shared)[rng.randint(0, 90) : rng.randint(150, 400)], words(rng, 5)]
         texts.append("ü".join(parts))
-    seen = {}
     raw = [(t or "").encode() for t in texts]
-    for d, t in enumerate(raw):
-        for i in range(len(t) - 199):
-            seen.setdefault(t[i : i + 200], []).append((d, i))
-    cut = [np.zeros(len(t), bool) for t in raw]
-    for places in seen.values():
-        for d, i in places if len(places) > 1 else []:
-            cut[d][i : i + 200] = True
+    cut = repeated_bytes(raw)
     batch_rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
     spark.conf.set(batch_rows, 16 if crowd_rows < 16 else 10_000)  # small batches, so that anchors go on from one to the next
     got = repeats.remove_repeats(table(spark, texts), crowd_rows=crowd_rows).select("row.doc_id", "cut.*").collect()
@@ -203,6 +251,18 @@ def test_passages_below_the_span_stay_however_common(spark):
     assert [r.n_removed for r in got] == [0] * len(texts)
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_texts_with_one_id_or_none_keep_what_is_theirs(spark, doc_id):
+    rng = random.Random(14)
+    notice = words(rng, 80)
+    texts = [words(rng, 60) + (notice if i % 8 == 0 else "") + words(rng, 30) for i in range(400)]
+    docs = spark.createDataFrame([(doc_id, t) for t in texts], "doc_id long, text string")
+    got = {r.text: r.cut.text for r in repeats.remove_repeats(docs).select("row.text", "cut").collect()}
+    assert len(got) == 400
+    for text, cut in zip(texts, repeated_bytes([t.encode() for t in texts]), strict=True):
+        assert got[text] == "".join(c for c, gone in zip(text, cut, strict=True) if not gone)
+
+
 def test_near_duplicates_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(neardup, "NODE_ROWS", 20)
     monkeypatch.setattr(neardup, "BLOCK_ROWS", 15)
