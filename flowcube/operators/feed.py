@@ -178,6 +178,42 @@ def commitment_quantiles(transactions: DataFrame, accuracy: int = 10_000) -> Dat
     )
 
 
+def agency_totals(transactions: DataFrame, aliases: DataFrame, year_floor: int = rules.YEAR_FLOOR) -> DataFrame:
+    """Yearly money of each reporting agency under its donor's standard name, by current record.
+
+    Columns: donor_display_short, agency_name, year, records, commit, disb. A record whose donor has several
+    standard names counts under each of them. Records are added up by donor as reported first, so few rows meet the aliases.
+    """
+    amounts = {"commit": "usd_commitment_defl", "disb": "usd_disbursement_defl"}
+    records = latest_versions(transactions, ("year", "donor_name", "agency_name", *amounts.values()))
+    keys = ("agency_name", "year")
+    sums = (
+        records.filter(F.col("year") > year_floor)
+        .select(F.col("donor_name").alias("raw_name"), *keys, *(scale_amount(c).alias(name) for name, c in amounts.items()))
+        .groupBy("raw_name", *keys)
+        .agg(F.count("*").alias("records"), *(money_sum(name).alias(name) for name in amounts))
+    )
+    named = resolve_names(sums, aliases).groupBy(F.col("standard_name").alias("donor_display_short"), *keys)
+    return named.agg(F.sum("records").alias("records"), *(money_sum(name).alias(name) for name in amounts))
+
+
+def project_words(transactions: DataFrame, year_floor: int = rules.YEAR_FLOOR) -> DataFrame:
+    """The words of each current record's title and description: word, year, record_id, commit.
+
+    A word is a longest run of letters and combining marks, in lower case. Each word of a record comes once.
+    """
+    texts = ("project_title", "short_description")
+    records = latest_versions(transactions, ("record_id", "year", *texts, "usd_commitment_defl")).filter(F.col("year") > year_floor)
+    found = [F.regexp_extract_all(F.coalesce(c, F.lit("")), F.lit(r"[\p{L}\p{M}]+"), 0) for c in texts]
+    words = F.array_distinct(F.transform(F.concat(*found), F.lower))
+    return records.select(F.explode(words).alias("word"), "year", "record_id", scale_amount("usd_commitment_defl").alias("commit"))
+
+
+def word_trends(words: DataFrame) -> DataFrame:
+    """How many records of a year have each word, and their commitments: word, year, records, commit."""
+    return words.groupBy("word", "year").agg(F.count("*").alias("records"), money_sum("commit").alias("commit"))
+
+
 def largest_commitments(transactions: DataFrame, aliases: DataFrame, n: int = 10) -> DataFrame:
     """The `n` largest single commitments to every country after the year floor, by current record.
 

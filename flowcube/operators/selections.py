@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from flowcube import rules, schemas
 from flowcube.functions import money_label, money_sum
 from flowcube.operators.joins import spread_join
-from flowcube.operators.maps import code_totals, map_breaks, map_legend, shape_maps
+from flowcube.operators.maps import code_totals, colour_shapes, map_breaks, map_legend, shape_maps
 from flowcube.sources.cube_store import SavedCube
 
 LIST_FILTERS = (("flows", "flow"), ("top_sectors", "topsec"), ("sectors", "sectorname"))
@@ -394,6 +394,20 @@ def request_maps(cube: DataFrame | SavedCube, shapes: DataFrame, requests: DataF
     return out.select("request_id", "iso_a2", "name_long", "totalaid", "amtlbl", "bin", "color")
 
 
+def request_region_maps(cube: DataFrame | SavedCube, shapes: DataFrame, requests: DataFrame) -> DataFrame:
+    """The map of every logged request drawn continent by continent, each coloured from its own shapes alone.
+
+    `shapes` has iso_a2, name_long and continent. Shapes without a continent form one map together.
+    Columns: request_id, continent, iso_a2, name_long, totalaid, amtlbl, bin, color.
+    """
+    reqs, selections, totals = _map_selections(cube, requests)
+    whole = shape_maps(totals, selections, shapes, ["map_id"]).select("map_id", "iso_a2", "name_long", "totalaid")
+    placed = whole.join(shapes.select("name_long", "continent"), "name_long").select("map_id", "continent", "iso_a2", "name_long", "totalaid")
+    maps = colour_shapes(placed, ["map_id", "continent"])
+    out = spread_join(reqs.select("request_id", "map_id"), maps, "map_id")
+    return out.select("request_id", "continent", "iso_a2", "name_long", "totalaid", "amtlbl", "bin", "color")
+
+
 def request_legends(cube: DataFrame | SavedCube, shapes: DataFrame, requests: DataFrame, match_null_codes: bool = True) -> DataFrame:
     """Legend of every logged request's map; none for a request whose map has no totals."""
     reqs, selections, totals = _map_selections(cube, requests)

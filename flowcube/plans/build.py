@@ -9,15 +9,16 @@ build or refresh when all of it is saved; a stopped one changes nothing.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowcube import rules, schemas
-from flowcube.functions import money_sum
+from flowcube.functions import money_sum, scale_amount
 from flowcube.operators import clean as clean_ops
+from flowcube.operators import repair
 from flowcube.operators.cube import assemble_cube
 from flowcube.operators.cube import geo_crosswalk as crosswalk_op
 from flowcube.operators.choices import offered_values
@@ -67,13 +68,21 @@ def _summaries(spark: SparkSession, folder: str, cube: DataFrame) -> store.Manif
     return out | {store.REPORT: store.save_years(totals, folder, store.REPORT)}
 
 
+def merge_equal_rows(cube: DataFrame) -> DataFrame:
+    """Cube rows that differ in their amounts alone as one row with their sums; rows with both sums 0 are left out."""
+    keys = [c for c in schemas.CUBE_COLUMNS if c not in ("commit", "disb")]
+    sums = cube.groupBy(*keys).agg(money_sum("commit").alias("commit"), money_sum("disb").alias("disb"))
+    return sums.filter((F.col("commit") != 0) | (F.col("disb") != 0)).select(*schemas.CUBE_COLUMNS)
+
+
 def _rebuilt(
-    spark: SparkSession, inputs: Inputs, folder: str, flows: dict, year_floor: int | None
+    spark: SparkSession, inputs: Inputs, folder: str, flows: dict, year_floor: int | None, merge_rows: bool = False
 ) -> store.Manifest:
     """Save what the saved `flows` (year to version) give: cube rows with their summaries and export, and donor flags."""
     saved = store.read_years(spark, folder, store.FLOWS, flows, schemas.FLOWS)
     recent = saved.filter(F.col("year") > year_floor) if year_floor is not None else saved
-    cube = store.save_years(cube_from_flows(recent, inputs, year_floor), folder, store.CUBE)
+    made = cube_from_flows(recent, inputs, year_floor)
+    cube = store.save_years(merge_equal_rows(made) if merge_rows else made, folder, store.CUBE)
     rows = store.read_years(spark, folder, store.CUBE, cube, schemas.CUBE)
     summaries, export, choices, flags = at_once(
         lambda: _summaries(spark, folder, rows),
@@ -100,10 +109,14 @@ def run_build(
     strict: bool = False,
     year_floor: int | None = rules.YEAR_FLOOR,
     beside: store.Manifest | None = None,
+    merge_rows: bool = False,
+    check: Callable[[store.SavedCube], None] | None = None,
 ) -> str:
     """Build the cube from scratch and save every output under `folder`.
 
-    `beside` names further tables, already saved there, that become current with the cube.
+    `beside` names further tables, already saved there, that become current with the cube. With `merge_rows`, cube
+    rows that differ in their amounts alone are added up. `check` sees the new cube before it becomes current, and may
+    raise an error to prevent that.
 
     With `strict`, the build stops before writing anything when a lookup table has keys
     that would multiply money. If another job saves a state of this folder in the meantime, the build
@@ -115,7 +128,9 @@ def run_build(
             dimension_problems(inputs.aliases, inputs.country_years, crosswalk_op(inputs.map_shapes, inputs.aliases))
         )
     flows = store.save_years(clean_ops.clean_flows(inputs.transactions, inputs.aliases), folder, store.FLOWS)
-    new = _rebuilt(spark, inputs, folder, flows, year_floor) | (beside or {})
+    new = _rebuilt(spark, inputs, folder, flows, year_floor, merge_rows) | (beside or {})
+    if check:
+        check(store.SavedCube(spark, folder, new))
 
     def replaced(state: store.Manifest) -> store.Manifest:
         store.require_same(before, state, {*before, *state})
@@ -136,6 +151,46 @@ def run_current_build(spark: SparkSession, inputs: Inputs, folder: str) -> str:
     return run_build(spark, replace(inputs, transactions=records), folder, beside={store.TRANSACTIONS: saved})
 
 
+class UnbalancedCubeError(ValueError):
+    """The yearly totals of a cube are not those of its transactions."""
+
+
+def yearly_differences(cube: store.SavedCube, records: DataFrame, year_floor: int = rules.YEAR_FLOOR) -> DataFrame:
+    """Years in which World's totals in the cube aren't those of `records`: year, and both amounts on either side."""
+    world = (F.col("recipient_display_short") == rules.WORLD) & (F.col("donor_display_short") == rules.WORLD)
+    both = F.col("recipientagg") + F.col("donoragg") == 2
+    told = cube.rows().filter(world & both).select("year", "commit", "disb", F.lit(1).alias("side"))
+    amounts = (scale_amount(c).alias(n) for c, n in (("usd_commitment_defl", "commit"), ("usd_disbursement_defl", "disb")))
+    given = records.filter(F.col("year") > year_floor).select("year", *amounts, F.lit(0).alias("side"))
+    sums = [money_sum(F.when(F.col("side") == side, F.col(c))).alias(f"{name}_{c}") for side, name in ((1, "cube"), (0, "given")) for c in ("commit", "disb")]
+    return told.union(given).groupBy("year").agg(*sums).filter("cube_commit <> given_commit or cube_disb <> given_disb")
+
+
+def run_reconciled_build(spark: SparkSession, inputs: Inputs, folder: str) -> str:
+    """Build a cube that adds up: each record counts once, and each lookup gives one row per key at most.
+
+    Of a spelling with several standard names, a country-year with several or no values, and a country with several
+    map shapes, one is chosen (see `flowcube.operators.repair`), so that money is neither doubled nor
+    missing from its groups. The build ends with an UnbalancedCubeError, and changes nothing, if World's total of any
+    year isn't that of the records.
+    """
+    saved = store.save_table(latest_versions(inputs.transactions), folder, store.TRANSACTIONS)
+    records = store.read_version(spark, folder, store.TRANSACTIONS, saved[None])
+    aliases = repair.single_aliases(inputs.aliases)
+    single = Inputs(
+        transactions=records,
+        aliases=aliases,
+        country_years=repair.complete_country_years(inputs.country_years, inputs.transactions).drop("filled"),
+        map_shapes=repair.single_shapes(inputs.map_shapes, aliases),
+    )
+
+    def balanced(cube: store.SavedCube) -> None:
+        if wrong := yearly_differences(cube, records).orderBy("year").limit(5).collect():
+            raise UnbalancedCubeError(f"yearly totals of the cube differ from the transactions': {wrong}")
+
+    return run_build(spark, single, folder, beside={store.TRANSACTIONS: saved}, merge_rows=True, check=balanced)
+
+
 def _in_years(years: list[int | None]) -> F.Column:
     known = [y for y in years if y is not None]
     cond = F.col("year").isin(known) if known else F.lit(False)
@@ -331,6 +386,18 @@ def build_current_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read_cube(spark, folder)
 
 
+def build_reconciled_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The saved cube that adds up: records count once, and repeated or missing lookup rows change no total."""
+    folder = run_reconciled_build(spark, load_inputs(spark, tables_dir), run_folder(spark, "reconciled-cube"))
+    return store.read_cube(spark, folder)
+
+
+def complete_country_years(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The country attributes with one row per country and year, gaps filled from the nearest years."""
+    i = load_inputs(spark, tables_dir)
+    return repair.complete_country_years(i.country_years, i.transactions)
+
+
 def validate_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lookup keys that would multiply money: table_name, name, year, n."""
     i = load_inputs(spark, tables_dir)

@@ -16,7 +16,7 @@ from flowcube.plans.serving import open_cube
 from flowcube.schemas import CHOICES
 from flowcube.sources import cube_store as store
 from flowcube.sources.cube_store import SavedCube
-from flowcube.sources.tables import load_inputs, load_requests
+from flowcube.sources.tables import MAP_SHAPES_TABLE, load_inputs, load_requests, read_map_shapes, table_path
 
 
 def _saved(spark: SparkSession, tables_dir: str) -> tuple[SavedCube, DataFrame]:
@@ -87,6 +87,12 @@ def request_country_maps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sel.request_maps(cube, shapes, load_requests(spark, tables_dir))
 
 
+def cube_for_selection_shapes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The map of every logged request continent by continent, each coloured from its own shapes alone."""
+    shapes = read_map_shapes(spark, table_path(tables_dir, MAP_SHAPES_TABLE), keep_geometry=True)
+    return sel.request_region_maps(open_cube(spark, tables_dir), shapes, load_requests(spark, tables_dir))
+
+
 def request_map_legends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The map legend of every logged request with data."""
     cube, shapes = _saved(spark, tables_dir)

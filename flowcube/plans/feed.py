@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flowcube import schemas
 from flowcube.operators import feed as feed_ops
@@ -53,3 +54,25 @@ def largest_commitments_by_recipient(spark: SparkSession, tables_dir: str) -> Da
     """The ten largest single commitments to every country, with donor and project title."""
     aliases = load_inputs(spark, tables_dir).aliases
     return feed_ops.largest_commitments(_transactions(spark, tables_dir), aliases)
+
+
+def agency_totals_by_donor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly commitments and disbursements of each reporting agency under its donor."""
+    return feed_ops.agency_totals(_transactions(spark, tables_dir), load_inputs(spark, tables_dir).aliases)
+
+
+def save_word_index(transactions: DataFrame, folder: str) -> None:
+    """Save which records hold each word, sorted by word in each file, so that looking a word up skips most of the data."""
+    feed_ops.project_words(transactions).hint("rebalance", "word").sortWithinPartitions("word", "year").write.parquet(folder)
+
+
+def projects_with(spark: SparkSession, folder: str, word: str) -> DataFrame:
+    """The records that hold a word, from a saved index: record_id, year, commit."""
+    return spark.read.parquet(folder).filter(F.col("word") == word.lower()).select("record_id", "year", "commit")
+
+
+def project_word_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly commitments by word in project titles and descriptions, from a saved index of the words."""
+    folder = run_folder(spark, "project-words")
+    save_word_index(_transactions(spark, tables_dir), folder)
+    return feed_ops.word_trends(spark.read.parquet(folder))
