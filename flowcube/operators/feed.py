@@ -20,7 +20,7 @@ _TX_COLUMNS = tuple(f.name for f in schemas.TRANSACTIONS.fields)
 
 
 def latest_versions(transactions: DataFrame, columns: Sequence[str] = _TX_COLUMNS) -> DataFrame:
-    """One row per record_id: `columns` of its version with the greatest reported_at, unchanged.
+    """One row per record_id: `columns` of its version with the greatest reported_at (NULL being the least), unchanged.
 
     The rows are dealt out by record first, so that both steps of the aggregation use one sort.
     """
@@ -28,7 +28,7 @@ def latest_versions(transactions: DataFrame, columns: Sequence[str] = _TX_COLUMN
     return (
         transactions.repartition("record_id")
         .groupBy("record_id")
-        .agg(F.max_by(payload, F.col("reported_at")).alias("__v"))
+        .agg(F.max_by(payload, F.struct("reported_at")).alias("__v"))
         .select(*[F.col(f"__v.{c}").alias(c) for c in columns])
     )
 

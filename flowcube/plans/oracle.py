@@ -504,9 +504,90 @@ DEFAULT_MAP_LEGEND_SQL = _keyed_legend(
     "WHERE recipientagg = 0 AND donor_display_short = 'World' GROUP BY recipient_isocc",
 ).replace("SELECT k, CAST(bin", "SELECT CAST(bin")
 
+_CURRENT = "SELECT * FROM {} QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY reported_at DESC) = 1"
+
+
+def _usual_value(attribute: str) -> str:
+    """One value of an attribute per country and year: that of most years of the country, then the smallest."""
+    return (
+        f"{attribute}s AS (SELECT n, year, v FROM (SELECT *, count(*) OVER (PARTITION BY n, v) AS often FROM "
+        f"(SELECT DISTINCT country_display_short AS n, year, {attribute} AS v FROM main.country_years "
+        f"WHERE {attribute} IS NOT NULL AND CAST({attribute} AS VARCHAR) <> '')) "
+        "QUALIFY row_number() OVER (PARTITION BY n, year ORDER BY often DESC, v) = 1)"
+    )
+
+
+_ATTRIBUTES = ("eu", "iso_code", "region_display_complete_abb")
+_NEAREST = ", ".join(
+    f"(SELECT v FROM {a}s x WHERE x.n = g.n ORDER BY x.year > g.year, abs(x.year - g.year) LIMIT 1) AS {a}" for a in _ATTRIBUTES
+)
+_FROM_ELSEWHERE = " OR ".join(
+    f"({a} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {a}s x WHERE x.n = f.n AND x.year = f.year))" for a in _ATTRIBUTES
+)
+_COMPLETE_YEARS = (
+    f"{', '.join(map(_usual_value, _ATTRIBUTES))}, "
+    "bounds AS (SELECT min(year) AS lo, max(year) AS hi FROM "
+    "(SELECT year FROM main.aid_transactions UNION ALL SELECT year FROM main.country_years)), "
+    "grid AS (SELECT n, CAST(unnest(range(lo, hi + 1)) AS INTEGER) AS year FROM "
+    "(SELECT DISTINCT country_display_short AS n FROM main.country_years), bounds), "
+    f"nearest AS (SELECT n, year, {_NEAREST} FROM grid g)"
+)
+COMPLETE_COUNTRY_YEARS_SQL = (
+    f"WITH {_COMPLETE_YEARS} SELECT n AS country_display_short, year, {', '.join(_ATTRIBUTES)}, {_FROM_ELSEWHERE} AS filled FROM nearest f"
+)
+
+# The cube definition over tables in which every record and every lookup key occurs once.
+_SINGLE_ROWS = (
+    f"WITH {_COMPLETE_YEARS}, "
+    f"aid_transactions AS ({_CURRENT.format('main.aid_transactions')}), "
+    "name_aliases AS (SELECT cname_merge, CASE WHEN bool_or(country_display_short = cname_merge) THEN cname_merge "
+    "ELSE min(country_display_short) END AS country_display_short FROM main.name_aliases "
+    "WHERE country_display_short IS NOT NULL GROUP BY cname_merge), "
+    f"country_years AS (SELECT n AS country_display_short, year, {', '.join(_ATTRIBUTES)} FROM nearest), "
+    "map_shapes AS (SELECT s.iso_a2, s.name_long FROM main.map_shapes s JOIN name_aliases a ON s.name_long = a.cname_merge "
+    "WHERE s.iso_a2 IS NOT NULL QUALIFY row_number() OVER (PARTITION BY a.country_display_short ORDER BY s.iso_a2, s.name_long) = 1), "
+)
+_CUBE_KEYS = (
+    "recipient_display_short, recipient_isocc, donor_display_short, year, flow, topsec, sectorname, recipientagg, donoragg"
+)
+BUILD_RECONCILED_CUBE_SQL = with_cube(
+    f"SELECT {_CUBE_KEYS}, {_sum('commit')} AS commit, {_sum('disb')} AS disb FROM cube GROUP BY {_CUBE_KEYS} "
+    "HAVING sum(commit) <> 0 OR sum(disb) <> 0"
+).replace("WITH ", _SINGLE_ROWS, 1)
+
+AGENCY_TOTALS_SQL = (
+    f"WITH records AS ({_CURRENT.format('aid_transactions')}), "
+    "names AS (SELECT DISTINCT cname_merge, coalesce(country_display_short, cname_merge) AS name FROM name_aliases) "
+    "SELECT coalesce(name, donor_name) AS donor_display_short, agency_name, year, count(*) AS records, "
+    f"{_sum(_money('usd_commitment_defl'))} AS commit, {_sum(_money('usd_disbursement_defl'))} AS disb "
+    "FROM records LEFT JOIN names ON donor_name = cname_merge WHERE year > 1999 GROUP BY ALL"
+)
+PROJECT_WORD_TRENDS_SQL = (
+    f"WITH records AS ({_CURRENT.format('aid_transactions')}), "
+    "words AS (SELECT year, usd_commitment_defl, unnest(list_distinct(list_transform(regexp_extract_all("
+    "coalesce(project_title, '') || ' ' || coalesce(short_description, ''), '[\\p{L}\\p{M}]+'), lambda w: lower(w)))) AS word "
+    "FROM records WHERE year > 1999) "
+    f"SELECT word, year, count(*) AS records, {_sum(_money('usd_commitment_defl'))} AS commit FROM words GROUP BY word, year"
+)
+REQUEST_REGION_MAPS_SQL = (
+    f"WITH maps AS (SELECT m.*, s.continent FROM ({REQUEST_COUNTRY_MAPS_SQL}) m JOIN map_shapes s USING (name_long)), "
+    "brk AS (SELECT request_id, continent, list_transform(quantile_cont(CAST(totalaid AS DOUBLE), [0.2, 0.4, 0.6, 0.8]), "
+    "lambda x: CAST(round(x, 3) AS DECIMAL(27,3))) AS b FROM maps WHERE totalaid IS NOT NULL GROUP BY request_id, continent) "
+    f"SELECT request_id, continent, iso_a2, name_long, totalaid, amtlbl, bin, coalesce({_PALETTE}[bin], {_quote(rules.NO_DATA_COLOR)}) AS color "
+    "FROM (SELECT m.* EXCLUDE (bin, color), CASE WHEN totalaid IS NOT NULL "
+    "THEN CAST(1 + len(list_filter(b, lambda x: x <= totalaid)) AS INTEGER) END AS bin "
+    "FROM maps m LEFT JOIN brk ON brk.request_id = m.request_id AND brk.continent IS NOT DISTINCT FROM m.continent)"
+)
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL per query name."""
     return {
+        "complete_country_years": COMPLETE_COUNTRY_YEARS_SQL,
+        "build_reconciled_cube": BUILD_RECONCILED_CUBE_SQL,
+        "agency_totals_by_donor": AGENCY_TOTALS_SQL,
+        "project_word_trends": PROJECT_WORD_TRENDS_SQL,
+        "cube_for_selection_shapes": REQUEST_REGION_MAPS_SQL,
         "classify_transactions": CLASSIFY_TRANSACTIONS_SQL,
         "clean_flows": CLEAN_FLOWS_SQL,
         "enrich_flows": ENRICH_FLOWS_SQL,

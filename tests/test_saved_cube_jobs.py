@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from flowcube.operators import clean, maps, names
 from flowcube.operators.joins import spread_join
 from flowcube.operators.selections import Selection, country_map, yearly_trend
-from flowcube.plans import build, dashboard, exchange, feed, publish
+from flowcube.plans import build, dashboard, exchange, feed, publish, serving
 from flowcube.plans.serving import open_cube
 from flowcube.sources import cube_store as store
 from flowcube.sources import files
-from flowcube.sources.tables import load_inputs
+from flowcube.sources.tables import load_inputs, load_requests
 from flowcube.streaming import deltas
 from flowcube.workspace import run_folder
 
@@ -249,3 +249,47 @@ def test_donors_without_a_name_come_last(spark):
     assert rows_of_spark(lazy) == rows_of_spark(store.read_donor_order(spark, folder))
     listed = [r.value for r in dashboard.choices(store.SavedCube.open(spark, folder)).filter("facet = 'funder'").orderBy("position").collect()]
     assert listed == sorted(order, key=lambda d: (d is None, order[d].rank))
+
+
+def test_requests_are_answered_once_from_the_saved_cube(spark, sf0001):
+    requests, shapes = load_requests(spark, sf0001), load_inputs(spark, sf0001).map_shapes
+    folder = build.run_build(spark, load_inputs(spark, sf0001), run_folder(spark, "answers"))
+    some = requests.filter("request_id % 3 = 0")
+    serving.answer_requests(spark, folder, shapes, some)
+    got = serving.answer_requests(spark, folder, shapes, requests)
+    state = store.current(spark, folder)
+    assert rows_of_spark(serving.answer_requests(spark, folder, shapes, some)) == rows_of_spark(got)
+    assert store.current(spark, folder) == state
+    trend = got.filter("view = 'trend'").selectExpr("request_id", "cast(item as int)", "totalaid", "label")
+    assert rows_of_spark(trend) == rows_of_spark(dashboard.request_yearly_trends(spark, sf0001))
+    drawn = got.filter("view = 'map'").select("request_id", "item", "totalaid", "label", "color")
+    maps_ = dashboard.request_country_maps(spark, sf0001)
+    assert rows_of_spark(drawn) == rows_of_spark(maps_.select("request_id", "name_long", "totalaid", "amtlbl", "color"))
+    legend = got.filter("view = 'legend'").selectExpr("request_id", "cast(item as int)", "label", "color")
+    assert rows_of_spark(legend) == rows_of_spark(dashboard.request_map_legends(spark, sf0001).select("request_id", "bin", "label", "color"))
+
+
+def test_a_cube_that_does_not_add_up_is_not_saved(spark, monkeypatch):
+    inputs, folder = golden.inputs(spark), run_folder(spark, "unbalanced")
+    build.run_reconciled_build(spark, inputs, folder)
+    state = store.current(spark, folder)
+    halved = lambda cube: cube.withColumn("commit", (F.col("commit") / 2).cast("decimal(24,2)"))
+    monkeypatch.setattr(build, "merge_equal_rows", halved)
+    with pytest.raises(build.UnbalancedCubeError, match="yearly totals"):
+        build.run_reconciled_build(spark, inputs, folder)
+    assert store.current(spark, folder) == state
+
+
+def test_projects_are_listed_by_word(spark):
+    # Made-up projects.
+    texts = [(1, "Eau POTABLE", "eau, l'eau!"), (2, None, "E\u0301cole-eau 12"), (3, None, None)]
+    rows = [(i, 2001, title, text, 1.0) for i, title, text in texts]
+    schema = "record_id long, year int, project_title string, short_description string, usd_commitment_defl double"
+    projects = spark.createDataFrame(rows, schema)
+    for f in build.schemas.TRANSACTIONS.fields:
+        if f.name not in projects.columns:
+            projects = projects.withColumn(f.name, F.lit(None).cast(f.dataType))
+    folder = run_folder(spark, "words")
+    feed.save_word_index(projects.withColumn("reported_at", F.current_timestamp()), folder)
+    assert sorted(r.record_id for r in feed.projects_with(spark, folder, "EAU").collect()) == [1, 2]
+    assert {r.word for r in spark.read.parquet(folder).collect()} == {"eau", "potable", "l", "e\u0301cole"}
