@@ -23,7 +23,7 @@ def test_filter_choices_by_hand(spark, sf0001):
     cube = frames.cube.collect()
     ranks = {r.donor_display_short: r["rank"] for r in frames.donor_order().collect()}
     want = set()
-    funders = sorted({r.donor_display_short for r in cube}, key=lambda d: ranks[d])
+    funders = sorted({r.donor_display_short for r in cube}, key=lambda d: (d is None, ranks[d]))
     want |= {("funder", v, i + 1) for i, v in enumerate(funders)}
     for facet, col in (("recipient", "recipient_display_short"), ("flow", "flow"), ("topsec", "topsec"), ("sectorname", "sectorname")):
         values = {r[col] for r in cube}
