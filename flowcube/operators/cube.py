@@ -81,6 +81,16 @@ def _donor_levels() -> Column:
     return F.filter(F.array(own, *members, world), lambda x: x.isNotNull())
 
 
+def fan_out(enriched: DataFrame, *also: str, excluded: Sequence[str] = rules.NON_COUNTRY_RECIPIENTS) -> DataFrame:
+    """Each enriched flow once for each pair of a recipient level `r` and a donor level `d` that it belongs to.
+
+    `also` names further columns to keep.
+    """
+    kept = (*_DETAIL_KEYS, "commit", "disb", *also)
+    levels = enriched.select(*kept, "donor_display_short", *_FLAG_COLUMNS, F.explode(_recipient_levels(excluded)).alias("r"))
+    return levels.select(*kept, "r", F.explode(_donor_levels()).alias("d"))
+
+
 def cube_rows(enriched: DataFrame, excluded: Sequence[str] = rules.NON_COUNTRY_RECIPIENTS) -> DataFrame:
     """All four quadrants in one pass over the enriched flows and one shuffle.
 
@@ -89,14 +99,7 @@ def cube_rows(enriched: DataFrame, excluded: Sequence[str] = rules.NON_COUNTRY_R
     rows meet there. They are counted and repeated afterwards, which gives the same rows
     however often and in whatever order a task runs. Every other combination is summed.
     """
-    fanned = enriched.select(
-        *_DETAIL_KEYS,
-        "commit",
-        "disb",
-        "donor_display_short",
-        *_FLAG_COLUMNS,
-        F.explode(_recipient_levels(excluded)).alias("r"),
-    ).select(*_DETAIL_KEYS, "commit", "disb", "r", F.explode(_donor_levels()).alias("d"))
+    fanned = fan_out(enriched, excluded=excluded)
     detail = (F.col("r.agg") == 0) & (F.col("d.agg") == 0)
     summed = fanned.groupBy(
         F.col("r.name").alias("recipient_display_short"),

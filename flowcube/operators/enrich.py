@@ -26,13 +26,13 @@ ENRICHED_COLUMNS = (
 )
 
 
-def enrich_flows(flows: DataFrame, country_years: DataFrame) -> DataFrame:
+def enrich_flows(flows: DataFrame, country_years: DataFrame, *also: str) -> DataFrame:
     """Attach the donor's EU membership and classes and the recipient's code and region.
 
     Both lookups match the exact standard name and the exact year, with no carrying of
     other years; a repeated country-year key repeats the flow once per matching row.
     EU Institutions always counts as an EU member, and the regional recipients take
-    their fixed region whatever the lookup says.
+    their fixed region whatever the lookup says. `also` names further columns to keep.
     """
     cy = country_years
     f = lookup(flows, cy, [("donor_display_short", "country_display_short"), ("year", "year")], [("eu", "__eu")])
@@ -49,6 +49,7 @@ def enrich_flows(flows: DataFrame, country_years: DataFrame) -> DataFrame:
         "sectorname",
         "commit",
         "disb",
+        *also,
     )
     f = lookup(
         f,
@@ -60,4 +61,4 @@ def enrich_flows(flows: DataFrame, country_years: DataFrame) -> DataFrame:
         "recipient_region_display_complete_abb",
         override_region("recipient_display_short", "__region"),
     )
-    return f.select(*ENRICHED_COLUMNS)
+    return f.select(*ENRICHED_COLUMNS, *also)

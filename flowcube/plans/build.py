@@ -166,6 +166,17 @@ def yearly_differences(cube: store.SavedCube, records: DataFrame, year_floor: in
     return told.union(given).groupBy("year").agg(*sums).filter("cube_commit <> given_commit or cube_disb <> given_disb")
 
 
+def single_rows(inputs: Inputs, records: DataFrame) -> Inputs:
+    """`records` with lookups that have one row per key at most and no gaps, whatever those of `inputs` repeat or lack."""
+    aliases = repair.single_aliases(inputs.aliases)
+    return Inputs(
+        transactions=records,
+        aliases=aliases,
+        country_years=repair.complete_country_years(inputs.country_years, inputs.transactions).drop("filled"),
+        map_shapes=repair.single_shapes(inputs.map_shapes, aliases),
+    )
+
+
 def run_reconciled_build(spark: SparkSession, inputs: Inputs, folder: str) -> str:
     """Build a cube that adds up: each record counts once, and each lookup gives one row per key at most.
 
@@ -176,19 +187,12 @@ def run_reconciled_build(spark: SparkSession, inputs: Inputs, folder: str) -> st
     """
     saved = store.save_table(latest_versions(inputs.transactions), folder, store.TRANSACTIONS)
     records = store.read_version(spark, folder, store.TRANSACTIONS, saved[None])
-    aliases = repair.single_aliases(inputs.aliases)
-    single = Inputs(
-        transactions=records,
-        aliases=aliases,
-        country_years=repair.complete_country_years(inputs.country_years, inputs.transactions).drop("filled"),
-        map_shapes=repair.single_shapes(inputs.map_shapes, aliases),
-    )
 
     def balanced(cube: store.SavedCube) -> None:
         if wrong := yearly_differences(cube, records).orderBy("year").limit(5).collect():
             raise UnbalancedCubeError(f"yearly totals of the cube differ from the transactions': {wrong}")
 
-    return run_build(spark, single, folder, beside={store.TRANSACTIONS: saved}, merge_rows=True, check=balanced)
+    return run_build(spark, single_rows(inputs, records), folder, beside={store.TRANSACTIONS: saved}, merge_rows=True, check=balanced)
 
 
 def _in_years(years: list[int | None]) -> F.Column:

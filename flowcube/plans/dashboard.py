@@ -8,15 +8,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from flowcube.functions.geojson import geometry_json, vertices
 from flowcube.operators import maps as map_ops
 from flowcube.operators import selections as sel
 from flowcube.operators.choices import ordered_choices
 from flowcube.plans.serving import open_cube
-from flowcube.schemas import CHOICES
+from flowcube.schemas import CHOICES, MONEY
 from flowcube.sources import cube_store as store
+from flowcube.sources import geojson
 from flowcube.sources.cube_store import SavedCube
 from flowcube.sources.tables import MAP_SHAPES_TABLE, load_inputs, load_requests, read_map_shapes, table_path
+from flowcube.workspace import run_folder
 
 
 def _saved(spark: SparkSession, tables_dir: str) -> tuple[SavedCube, DataFrame]:
@@ -163,3 +167,24 @@ def all_funder_legends(spark: SparkSession, tables_dir: str) -> DataFrame:
     cube, shapes = _saved(spark, tables_dir)
     maps = _funder_maps(cube.rows(), shapes)
     return map_ops.map_legend(map_ops.map_breaks(maps, ["funder"]), ["funder"])
+
+
+_MAP_PROPERTIES = (
+    T.StructType().add("funder", "string").add("iso_a2", "string").add("name_long", "string").add("totalaid", MONEY).add("label", "string").add("fill", "string")
+)
+
+
+def write_funder_maps(maps: DataFrame, shapes: DataFrame, folder: str) -> None:
+    """Write the map of each funder as a GeoJSON file; `shapes` holds the geometry of each name_long as well-known text."""
+    outlines = shapes.select(F.col("name_long").alias("shape"), geometry_json("geometry_wkt").alias("geometry")).dropDuplicates(["shape"])
+    drawn = maps.withColumnsRenamed({"amtlbl": "label", "color": "fill"}).join(outlines, F.col("name_long") == F.col("shape"), "left")
+    geojson.write_maps(drawn.select(*_MAP_PROPERTIES.names, "geometry"), "funder", folder)
+
+
+def export_funder_maps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every funder's map as a GeoJSON file for any web map, and the features read back from the files."""
+    folder = run_folder(spark, "funder-maps")
+    shapes = read_map_shapes(spark, table_path(tables_dir, MAP_SHAPES_TABLE), keep_geometry=True)
+    write_funder_maps(all_funder_maps(spark, tables_dir), shapes, folder)
+    found = geojson.read_maps(spark, folder, _MAP_PROPERTIES)
+    return found.withColumn("points", vertices("coordinates")).drop("coordinates")

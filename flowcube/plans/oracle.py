@@ -555,6 +555,24 @@ BUILD_RECONCILED_CUBE_SQL = with_cube(
     "HAVING sum(commit) <> 0 OR sum(disb) <> 0"
 ).replace("WITH ", _SINGLE_ROWS, 1)
 
+_REGIONAL = _in_list(rules.REGIONAL_RECIPIENT_REGIONS)
+SPREAD_REGIONAL_MONEY_SQL = with_cube(
+    "flows_by_kind AS (SELECT recipient_display_short AS name, year, nullif(recipient_region_display_complete_abb, '') AS region, "
+    f"CASE WHEN recipient_display_short IN ({_REGIONAL}) THEN 'regional' "
+    f"WHEN recipient_display_short IS NULL OR recipient_display_short IN ({_EXCLUDED}) THEN 'unspecified' ELSE 'country' END AS kind, "
+    f"{_sum('commit')} AS own FROM enriched WHERE year > 1999 GROUP BY ALL), "
+    "regional AS (SELECT year, region, sum(own) AS given FROM flows_by_kind WHERE kind = 'regional' GROUP BY ALL), "
+    "unspecified AS (SELECT year, sum(own) AS given FROM flows_by_kind WHERE kind = 'unspecified' GROUP BY ALL), "
+    "taking AS (SELECT year, region, sum(own) AS own FROM flows_by_kind WHERE kind = 'country' AND own > 0 GROUP BY ALL), "
+    "shares AS (SELECT f.*, "
+    "CASE WHEN f.own > 0 THEN CAST(f.own AS DOUBLE) * (SELECT given FROM regional r WHERE r.year = f.year AND r.region = f.region) "
+    "/ (SELECT own FROM taking t WHERE t.year = f.year AND t.region = f.region) END AS r, "
+    "CASE WHEN f.own > 0 THEN CAST(f.own AS DOUBLE) * (SELECT given FROM unspecified u WHERE u.year = f.year) "
+    "/ (SELECT sum(own) FROM taking t WHERE t.year = f.year) END AS u FROM flows_by_kind f WHERE kind = 'country') "
+    "SELECT name AS recipient_display_short, year, region, own, coalesce(r, 0) AS from_region, coalesce(u, 0) AS from_unspecified, "
+    "CAST(own AS DOUBLE) + coalesce(r, 0) + coalesce(u, 0) AS total FROM shares"
+).replace("WITH ", _SINGLE_ROWS, 1).replace(" flows_by_kind AS (", ", flows_by_kind AS (", 1)
+
 AGENCY_TOTALS_SQL = (
     f"WITH records AS ({_CURRENT.format('aid_transactions')}), "
     "names AS (SELECT DISTINCT cname_merge, coalesce(country_display_short, cname_merge) AS name FROM name_aliases) "
@@ -585,6 +603,7 @@ def reference_sql() -> dict[str, str]:
     return {
         "complete_country_years": COMPLETE_COUNTRY_YEARS_SQL,
         "build_reconciled_cube": BUILD_RECONCILED_CUBE_SQL,
+        "spread_regional_money": SPREAD_REGIONAL_MONEY_SQL,
         "agency_totals_by_donor": AGENCY_TOTALS_SQL,
         "project_word_trends": PROJECT_WORD_TRENDS_SQL,
         "cube_for_selection_shapes": REQUEST_REGION_MAPS_SQL,

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from flowcube import rules
 from flowcube.functions import money_label, money_sum, recode_region
 from flowcube.operators.cube import is_country
+from flowcube.operators.feed import latest_versions
+from flowcube.operators.spread import spread_regional_money as spread_op
+from flowcube.plans.build import single_rows
 from flowcube.plans.frames import CubeFrames, cube_frames
 from flowcube.plans.serving import open_cube
 from flowcube.schemas import MONEY
@@ -421,3 +424,10 @@ def sector_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("rows"))
         .select("sector_code", sector_band("sector_code").alias("topsec"), "rows")
     )
+
+
+def spread_regional_money(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly commitments of each country with its share of regional and unspecified money, each record counted once."""
+    inputs = load_inputs(spark, tables_dir)
+    enriched = cube_frames(single_rows(inputs, latest_versions(inputs.transactions))).enriched
+    return spread_op(enriched.filter(F.col("year") > rules.YEAR_FLOOR))

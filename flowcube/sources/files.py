@@ -76,6 +76,15 @@ def create_text(spark: SparkSession, path: str, text: str) -> bool:
     return True
 
 
+def rename(spark: SparkSession, path: str, name: str) -> str:
+    """Give a file another name in its folder; returns its new path."""
+    own, system = _open(spark, path)
+    new = f"{path.rpartition('/')[0]}/{name}"
+    if not system.rename(own, _open(spark, new)[0]):
+        raise OSError(f"{path} could not be renamed to {name}")
+    return new
+
+
 def remove(spark: SparkSession, path: str) -> None:
     """Remove a file or folder; callers only pass what they made themselves in the same run."""
     own, system = _open(spark, path)

@@ -19,6 +19,7 @@ QUERIES = {
     "build_reconciled_cube": build.build_reconciled_cube,
     "complete_country_years": build.complete_country_years,
     "agency_totals_by_donor": feed.agency_totals_by_donor,
+    "spread_regional_money": reports.spread_regional_money,
     "project_word_trends": feed.project_word_trends,
     "cube_for_selection_shapes": dashboard.cube_for_selection_shapes,
     "geo_crosswalk": build.geo_crosswalk,
