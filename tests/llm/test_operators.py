@@ -8,6 +8,7 @@ import re
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -169,6 +170,21 @@ def test_neighbours_match_brute_force(spark):
     assert neighbours.nearest(df.limit(0), F.lit(True)).count() == 0
 
 
+def test_cells_out_of_reach_are_not_searched():
+    rng = np.random.default_rng(13)
+    pivots = rng.normal(size=(40, 8)) * 10
+    members = pivots[:, None] + rng.normal(size=(40, 30, 8)) * 0.2
+    radius = np.linalg.norm(members - pivots[:, None], axis=2).max(axis=1)
+    queries, home = members[:, 0], np.arange(40)
+    needed = np.sort(np.einsum("qd,qnd->qn", queries, members), axis=1)[:, -5]
+    others = neighbours._other_cells({8: pivots}, {8: radius}, 1.0).func
+    got = others(pd.Series(list(queries)), pd.Series(home), pd.Series(needed))
+    best = np.einsum("qd,cnd->qcn", queries, members).max(axis=2)
+    for q, cells in enumerate(got):
+        assert {c for c in range(40) if c != q and best[q, c] >= needed[q]} <= {*cells} <= {*range(40)} - {q}
+    assert sum(map(len, got)) < 40 * 39 / 4
+
+
 def test_equal_products_go_to_the_smaller_id(spark):
     rng = np.random.default_rng(11)
     vectors = rng.integers(0, 2, size=(1500, 12)).astype(float)
@@ -181,14 +197,15 @@ def test_equal_products_go_to_the_smaller_id(spark):
         assert found[q] == sorted((i for i in range(1500) if i != q), key=lambda i: (-exact[q, i], i))[:20]
 
 
-def test_neighbours_are_found_at_the_default_relax(spark):
+@pytest.mark.parametrize("shard_rows", [neighbours.SHARD_ROWS, 500])
+def test_neighbours_are_found_at_the_default_relax(spark, shard_rows):
     rng = np.random.default_rng(12)
     vectors = rng.normal(size=(6000, 64)).astype(np.float32)
     df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
     exact, hits = vectors.astype(float) @ vectors[::20].astype(float).T, 0
     exact[np.arange(0, 6000, 20), np.arange(300)] = -np.inf
     best = [{*np.argsort(-exact[:, i])[:20]} for i in range(300)]
-    for r in neighbours.nearest(df, F.col("vec_id") % 20 == 0).collect():
+    for r in neighbours.nearest(df, F.col("vec_id") % 20 == 0, shard_rows=shard_rows).collect():
         hits += r.vec_id in best[r.query_id // 20]
     assert hits / 6000 >= 0.9
 
