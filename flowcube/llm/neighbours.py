@@ -88,7 +88,12 @@ class _Search:
         self.visit(node.near, who[~inside & open_still])
 
     def _compare(self, rows: np.ndarray, who: np.ndarray) -> None:
-        product = np.hstack([self.product[who], self.queries[who] @ self.points[rows].T])
+        fresh = self.queries[who] @ self.points[rows].T
+        # Only queries for which a row reaches the last place, with room for rounding, need sorting.
+        last = np.maximum(self.product[who, -1], self.needed[who]) - 1e-9 * self.squares[who]
+        reached = fresh.max(axis=1) >= last
+        who, fresh = who[reached], fresh[reached]
+        product = np.hstack([self.product[who], fresh])
         row = np.hstack([self.row[who], np.broadcast_to(rows, (len(who), len(rows)))])
         best = np.lexsort((self.first_id[row], -product), axis=1)[:, : self.product.shape[1]]
         self.product[who] = np.take_along_axis(product, best, axis=1)
