@@ -556,7 +556,8 @@ BUILD_RECONCILED_CUBE_SQL = with_cube(
 ).replace("WITH ", _SINGLE_ROWS, 1)
 
 _REGIONAL = _in_list(rules.REGIONAL_RECIPIENT_REGIONS)
-SPREAD_REGIONAL_MONEY_SQL = with_cube(
+SPREAD_REGIONAL_MONEY_SQL = (
+    f"WITH {CUBE_STAGES_SQL}, "
     "flows_by_kind AS (SELECT recipient_display_short AS name, year, nullif(recipient_region_display_complete_abb, '') AS region, "
     f"CASE WHEN recipient_display_short IN ({_REGIONAL}) THEN 'regional' "
     f"WHEN recipient_display_short IS NULL OR recipient_display_short IN ({_EXCLUDED}) THEN 'unspecified' ELSE 'country' END AS kind, "
@@ -571,7 +572,7 @@ SPREAD_REGIONAL_MONEY_SQL = with_cube(
     "/ (SELECT sum(own) FROM taking t WHERE t.year = f.year) END AS u FROM flows_by_kind f WHERE kind = 'country') "
     "SELECT name AS recipient_display_short, year, region, own, coalesce(r, 0) AS from_region, coalesce(u, 0) AS from_unspecified, "
     "CAST(own AS DOUBLE) + coalesce(r, 0) + coalesce(u, 0) AS total FROM shares"
-).replace("WITH ", _SINGLE_ROWS, 1).replace(" flows_by_kind AS (", ", flows_by_kind AS (", 1)
+).replace("WITH ", _SINGLE_ROWS, 1)
 
 AGENCY_TOTALS_SQL = (
     f"WITH records AS ({_CURRENT.format('aid_transactions')}), "
