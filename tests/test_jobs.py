@@ -303,3 +303,9 @@ def test_concentration_and_payout_by_hand(spark):
     assert got == {"A": ("x", 0.75, 0.625), "B": (None, None, None), "C": ("x", 0.5, 0.5)}
     totals = spark.createDataFrame([("x", 2001, 4, 5), ("y", 2001, 0, 5)], "funder string, year int, commit int, disb int")
     assert {r[0]: r[2] for r in reports.payout_ratio(totals).collect()} == {"x": 1.25, "y": None}
+
+
+def test_csv_files_do_not_grow_with_the_table(spark, tmp_path):
+    csv_io.write_csv(spark.range(0, 600_000, 1, 1), f"{tmp_path}/csv")
+    assert len(list((tmp_path / "csv").glob("*.csv"))) == 3
+    assert csv_io.read_csv_text(spark, f"{tmp_path}/csv").distinct().count() == 600_000
