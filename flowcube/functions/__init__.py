@@ -4,7 +4,7 @@ Each function returns a native Spark `Column`, so it runs inside whole-stage cod
 generation on any table it is applied to.
 """
 
-from flowcube.functions.amounts import cents_sum, money_sum, scale_amount, scaled_cents
+from flowcube.functions.amounts import cents_sum, money_parts, money_sum, parts_sum, scale_amount, scaled_cents
 from flowcube.functions.classes import (
     bilateral_flag,
     class_flag,
@@ -24,8 +24,10 @@ __all__ = [
     "eu_flag",
     "interval_label",
     "money_label",
+    "money_parts",
     "money_sum",
     "override_region",
+    "parts_sum",
     "plain_number",
     "private_flag",
     "recode_region",

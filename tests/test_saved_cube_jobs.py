@@ -293,3 +293,14 @@ def test_projects_are_listed_by_word(spark):
     feed.save_word_index(projects.withColumn("reported_at", F.current_timestamp()), folder)
     assert sorted(r.record_id for r in feed.projects_with(spark, folder, "EAU").collect()) == [1, 2]
     assert {r.word for r in spark.read.parquet(folder).collect()} == {"eau", "potable", "l", "e\u0301cole"}
+
+
+@pytest.mark.parametrize("match_null_codes", [True, False])
+def test_breaks_of_totals_are_those_of_the_drawn_maps(spark, match_null_codes):
+    shapes = spark.createDataFrame([("AA", "A"), ("BB", "B"), ("BB", "B2"), (None, "C"), (None, "D"), ("EE", "E")], "iso_a2 string, name_long string")
+    rows = [("m", "AA", 10), ("m", "BB", 25), ("m", None, 7), ("m", "ZZ", 900), ("n", None, 5), ("o", "ZZ", 1)]
+    totals = spark.createDataFrame(rows, "map_id string, recipient_isocc string, totalaid long").withColumn("totalaid", F.col("totalaid").cast("decimal(24,2)"))
+    drawn = maps.shape_maps(totals, totals.select("map_id"), shapes, ["map_id"], match_null_codes=match_null_codes)
+    found = maps.total_breaks(totals, shapes, ["map_id"], match_null_codes)
+    assert sorted(found.collect()) == sorted(maps.map_breaks(drawn, ["map_id"]).collect())
+    assert found.count() == (2 if match_null_codes else 1)
