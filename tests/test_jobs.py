@@ -83,6 +83,22 @@ def test_saved_cube_prunes_year_partitions(spark, sf0001):
     assert "PartitionFilters: [isnotnull(year" in plan and "= 2010" in plan
 
 
+def test_cube_rows_are_summed_and_saved_where_their_flows_are(spark, monkeypatch):
+    plans, save = {}, store.save_years
+
+    def noted(df, folder, table, gathered=False):
+        if table == store.CUBE:
+            df.collect()  # the plan is final once it has run
+            plans[table] = df._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0], gathered
+        return save(df, folder, table, gathered)
+
+    monkeypatch.setattr(store, "save_years", noted)
+    build.run_build(spark, golden.inputs(spark), _folder(spark, "gathered"))
+    plan, gathered = plans[store.CUBE]
+    assert gathered and "rangepartitioning(year" in plan
+    assert not [line for line in plan.splitlines() if "hashpartitioning" in line and "sectorcode" in line]
+
+
 def _chains_by_hand(pairs):
     links = defaultdict(set)
     for src, dst in pairs:
