@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from flowcube.operators.clean import aggregate_flows, regroup_flows, with_cents
+from flowcube.operators.clean import aggregate_flows, gather_flows, regroup_flows, with_cents
 from flowcube.sources import cube_store as store
 
 SUMS = "delivered_sums"
@@ -49,7 +49,7 @@ def merge_batch(transactions: DataFrame, batch_id: int, folder: str, checkpoint:
     try:
         years = store.year_list(new)
         old = store.read_years(spark, folder, SUMS, {y: v for y, v in before.items() if y in years}, new.schema)
-        saved = store.save_years(regroup_flows(old.unionByName(new)), folder, SUMS)
+        saved = store.save_years(regroup_flows(gather_flows(old.unionByName(new))), folder, SUMS, gathered=True)
     finally:
         new.unpersist()
     sums = store.read_years(spark, folder, SUMS, saved, new.schema)

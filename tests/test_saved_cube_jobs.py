@@ -160,6 +160,18 @@ def test_a_replayed_delivery_counts_once(spark, sf0001):
     assert sums(saved()) == sums(expected)
 
 
+def test_running_sums_are_saved_where_they_are_added(spark, monkeypatch):
+    saved, save = [], store.save_years
+
+    def noted(df, folder, table, gathered=False):
+        saved.append((table, gathered))
+        return save(df, folder, table, gathered)
+
+    monkeypatch.setattr(store, "save_years", noted)
+    deltas.merge_batch(golden.inputs(spark).transactions, 0, run_folder(spark, "sums"), "a")
+    assert saved == [(deltas.SUMS, True)]
+
+
 def test_saved_states_are_cleaned_up_but_for_readers(spark):
     inputs, folder = golden.inputs(spark), run_folder(spark, "clean-up")
     build.run_build(spark, inputs, folder)
