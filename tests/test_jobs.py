@@ -99,6 +99,13 @@ def test_cube_rows_are_summed_and_saved_where_their_flows_are(spark, monkeypatch
     assert not [line for line in plan.splitlines() if "hashpartitioning" in line and "sectorcode" in line]
 
 
+def test_single_flows_are_not_gathered_with_the_sums_of_their_groups(spark):
+    inputs = golden.inputs(spark)
+    cube = build.cube_from_flows(clean.clean_flows(inputs.transactions, inputs.aliases), inputs)
+    plan = cube._jdf.queryExecution().optimizedPlan().toString()
+    assert "Union" in plan and "struct(commit" not in plan and "lambdafunction" not in plan
+
+
 def _chains_by_hand(pairs):
     links = defaultdict(set)
     for src, dst in pairs:
