@@ -9,7 +9,7 @@ import pytest
 from compare import rows_of_spark
 from pyspark.sql import functions as F
 
-from flowcube.operators import clean, maps, names
+from flowcube.operators import clean, maps, names, selections
 from flowcube.operators.joins import spread_join
 from flowcube.operators.selections import Selection, country_map, yearly_trend
 from flowcube.plans import build, dashboard, exchange, feed, publish, serving
@@ -316,3 +316,16 @@ def test_breaks_of_totals_are_those_of_the_drawn_maps(spark, match_null_codes):
     found = maps.total_breaks(totals, shapes, ["map_id"], match_null_codes)
     assert sorted(found.collect()) == sorted(maps.map_breaks(drawn, ["map_id"]).collect())
     assert found.count() == (2 if match_null_codes else 1)
+
+
+def test_a_map_selection_meets_two_running_sums_for_each_code(spark):
+    # Made-up cells: one donor, a code with a cell for every year, and one without cells from 2002 to 2008.
+    rows = [("A", "x", y, "grant", 0, 5) for y in range(2000, 2010)] + [("A", "y", y, "grant", 0, 7) for y in (2001, 2009)]
+    cells = spark.createDataFrame(rows, "donor_display_short string, recipient_isocc string, year int, chosen string, __high long, __low long")
+    asked = [("long", "A", 2001, 2008, "grant"), ("gap", "A", 2002, 2008, "grant"), ("all", "A", 1990, 2050, "grant"), ("other", "A", 2000, 2009, "loan")]
+    picked = spark.createDataFrame(asked, "map_id string, funder string, year_from int, year_to int, chosen string")
+    sums = selections._range_sums(cells, (2000, 2009), picked, ["chosen"])
+    found = {(r[0], r[1]): tuple(r[2:]) for r in sums.groupBy("map_id", "recipient_isocc").agg(F.sum("__low"), F.sum("n"), F.count("*")).collect()}
+    assert found == {
+        ("long", "x"): (40, 8, 2), ("long", "y"): (7, 1, 1), ("gap", "x"): (35, 7, 2), ("gap", "y"): (0, 0, 2), ("all", "x"): (50, 10, 1), ("all", "y"): (14, 2, 1),
+    }
