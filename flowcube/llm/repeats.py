@@ -25,6 +25,7 @@ from flowcube.llm.textbytes import Texts, chunks, mix, powers, prefix_hashes, sp
 
 SPAN = 200
 CORE = 48
+HASHED_BYTES = 1 << 17  # what is hashed at once stays in the processor's cache
 SORT_ROWS = 20_000
 CROWD_ROWS = 100_000
 
@@ -33,13 +34,13 @@ _REPEATED, _OPEN, _SEEN, _CROWD_OPEN, _CROWD_SEEN = range(5)
 
 
 def _sliding(values: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
-    """The best of each `width` neighbouring values, by running bests from both ends of blocks."""
-    n = len(values) - width + 1
-    blocks = -(-len(values) // width)
-    padded = np.concatenate([values, np.full(blocks * width - len(values), values[-1], values.dtype)]).reshape(blocks, width)
-    ahead = best.accumulate(padded, axis=1).ravel()
-    behind = best.accumulate(padded[:, ::-1], axis=1)[:, ::-1].ravel()
-    return best(behind[:n], ahead[width - 1 : width - 1 + n])
+    """The best of each `width` neighbouring values, from those of half as many, and so on."""
+    reach = 1
+    while reach < width:
+        step = min(reach, width - reach)
+        values = best(values[:-step], values[step:])
+        reach += step
+    return values
 
 
 def anchors(texts: Texts, span: int, core: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -70,7 +71,7 @@ def _occurrences(docs: DataFrame, span: int, core: int) -> DataFrame:
     columns = ["anchor", "around", "doc", "place", "mark"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in chunks(batches):
+        for texts in chunks(batches, size=HASHED_BYTES):
             at, anchor, prefix = anchors(texts, span, core)
             doc = np.searchsorted(texts.offsets, at, "right") - 1
             begin, end = texts.offsets[doc], texts.offsets[doc + 1]

@@ -26,8 +26,8 @@ class Texts:
         return len(self.offsets) - 1
 
 
-def chunks(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[Texts]:
-    """Cut batches into runs of whole texts of about CHUNK_BYTES; a longer text comes alone. NULL reads as empty."""
+def chunks(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = CHUNK_BYTES) -> Iterator[Texts]:
+    """Cut batches into runs of whole texts of about `size` bytes; a longer text comes alone. NULL reads as empty."""
     for batch in batches:
         column = batch.column(text).fill_null("").cast(pa.large_binary())
         if not len(column):
@@ -37,7 +37,7 @@ def chunks(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[Te
         data = np.frombuffer(raw, np.uint8) if raw is not None and raw.size else np.zeros(0, np.uint8)
         first = 0
         while first < len(column):
-            last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + CHUNK_BYTES, "right")) - 1)
+            last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1)
             own = offsets[first : last + 1]
             yield Texts(batch.slice(first, last - first), data[own[0] : own[-1]], own - own[0])
             first = last

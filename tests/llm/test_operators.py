@@ -9,10 +9,11 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from flowcube.llm import chat, decontaminate, language, licenses, mixing, neardup, neighbours, quality, repeats, suffixsort, toxicity
+from flowcube.llm import chat, decontaminate, language, licenses, mixing, neardup, neighbours, quality, repeats, suffixsort, textbytes, toxicity
 
 DOCS = "doc_id long, text string, source string, size string, root int, tokens string, kept string"
 ODD = [None, "", " \n\t ", "ÄÖ ß é", "one", "a" * 700, "x y " * 300]
@@ -256,6 +257,28 @@ def test_repeats_match_brute_force(spark, crowd_rows):
     assert repeats.remove_repeats(table(spark, texts).limit(0)).count() == 0
 
 
+def test_anchors_do_not_depend_on_how_much_is_hashed_at_once():
+    rng = random.Random(21)
+    texts = [words(rng, rng.randint(0, 400)) for _ in range(40)]  # made up for the test
+    rows = pa.RecordBatch.from_pydict({"text": texts})
+
+    def found(size):
+        parts = list(textbytes.chunks(iter([rows]), size=size))
+        assert all(len(part) == 1 or len(part.data) <= size for part in parts)
+        return len(parts), [h for part in parts for h in repeats.anchors(part, repeats.SPAN, repeats.CORE)[1].tolist()]
+
+    (few, whole), (many, pieces) = found(1 << 20), found(2_000)
+    assert few == 1 < many and whole == pieces != []
+
+
+@pytest.mark.parametrize("width", [1, 2, 7, 153])
+def test_sliding_best_matches_a_search_of_each_window(width):
+    values = np.random.default_rng(3).integers(0, 1000, 500).astype(np.uint32)
+    windows = np.lib.stride_tricks.sliding_window_view(values, width)
+    assert (repeats._sliding(values, width, np.minimum) == windows.min(axis=1)).all()
+    assert (repeats._sliding(values, width, np.maximum) == windows.max(axis=1)).all()
+
+
 def test_passages_below_the_span_stay_however_common(spark):
     rng = random.Random(12)
     letters = "abcdefghijklmnopqrstuvwxyz"
