@@ -33,6 +33,16 @@ class Merged:
     since: store.Manifest
 
 
+def batch_sums(transactions: DataFrame) -> DataFrame:
+    """A micro-batch summed by the flow keys, in one partition for each core at most.
+
+    Rows keep their partitions when they are cached, and each use of a small micro-batch would
+    start a tiny task for every shuffle partition.
+    """
+    cores = transactions.sparkSession.sparkContext.defaultParallelism
+    return aggregate_flows(with_cents(transactions), drop_zero=False).coalesce(cores)
+
+
 def merge_batch(transactions: DataFrame, batch_id: int, folder: str, checkpoint: str) -> Merged | None:
     """Add a micro-batch to the saved sums; None if the saved state has it already.
 
@@ -45,7 +55,7 @@ def merge_batch(transactions: DataFrame, batch_id: int, folder: str, checkpoint:
     if owner == checkpoint and int(last) >= batch_id:
         return None
     before = state.get(SUMS, {}) if owner == checkpoint else {}
-    new = aggregate_flows(with_cents(transactions), drop_zero=False).persist()
+    new = batch_sums(transactions).persist()
     try:
         years = store.year_list(new)
         old = store.read_years(spark, folder, SUMS, {y: v for y, v in before.items() if y in years}, new.schema)

@@ -329,3 +329,17 @@ def test_a_map_selection_meets_two_running_sums_for_each_code(spark):
     assert found == {
         ("long", "x"): (40, 8, 2), ("long", "y"): (7, 1, 1), ("gap", "x"): (35, 7, 2), ("gap", "y"): (0, 0, 2), ("all", "x"): (50, 10, 1), ("all", "y"): (14, 2, 1),
     }
+
+
+def test_a_micro_batch_is_not_cached_in_more_partitions_than_cores(spark):
+    cores, old = spark.sparkContext.defaultParallelism, spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(4 * cores))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        transactions = golden.inputs(spark).transactions
+        sums = deltas.batch_sums(transactions)
+        assert sums.rdd.getNumPartitions() <= cores
+        assert rows_of_spark(sums) == rows_of_spark(clean.aggregate_flows(clean.with_cents(transactions), drop_zero=False))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+        spark.conf.set("spark.sql.shuffle.partitions", old)
